@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.text import clean_text
 from reviewprep.jobs import _inputs as inputs
+from reviewprep.jobs import _sql
 from reviewprep.operators.features import (
     add_day_of_week,
     encode_yes_no,
@@ -98,3 +99,44 @@ def unknown_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         unknown = counts.join(ids, counts["key_value"] == ids["__id"], "left_anti")
         parts.append(unknown.select("split", F.lit(lookup).alias("lookup"), "key_value", "n_rows"))
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB) for the jobs above.
+LOOKUP_JOIN_SQL = (
+    "SELECT r._c0, r.product_category_id, c.product_category, r.marketplace_id, m.marketplace "
+    f"FROM reviews r JOIN {_sql.CATEGORY_LOOKUP} c ON c.id = r.product_category_id "
+    f"JOIN {_sql.MARKETPLACE_LOOKUP} m ON m.id = r.marketplace_id"
+)
+ENCODE_YES_NO_SQL = (
+    f"SELECT _c0, {_sql.yes_no('vine')} AS vine, "
+    f"{_sql.yes_no('verified_purchase')} AS verified_purchase FROM reviews"
+)
+DAY_OF_WEEK_SQL = f"SELECT _c0, review_date, {_sql.weekday()} AS review_date_day_of_week FROM reviews"
+_LENGTHS = (
+    f"(SELECT split, _c0, length({_sql.clean('review_headline')}) AS h, "
+    f"length({_sql.clean('review_body')}) AS b FROM {_sql.ROUTED})"
+)
+LENGTH_RATIO_SQL = (
+    "SELECT l.split, l._c0, "
+    "CASE WHEN l.h > p.ph THEN 1.0 ELSE l.h / nullif(p.ph, 0) END AS review_headline_length, "
+    "CASE WHEN l.b > p.pb THEN 1.0 ELSE l.b / nullif(p.pb, 0) END AS review_body_length "
+    f"FROM {_LENGTHS} l JOIN (SELECT split, quantile_cont(h, 0.95) AS ph, "
+    f"quantile_cont(b, 0.95) AS pb FROM {_LENGTHS} GROUP BY split) p ON p.split = l.split"
+)
+_WEEKDAYS = f"(SELECT split, _c0, {_sql.weekday()} AS w FROM {_sql.ROUTED})"
+WEEKDAY_MODE_FILL_SQL = (
+    "SELECT r.split, r._c0, coalesce(r.w, m.v) AS review_date_day_of_week "
+    f"FROM {_WEEKDAYS} r LEFT JOIN {_sql.mode_of(_WEEKDAYS, 'w', 'split')} m ON m.split = r.split"
+)
+MARKETPLACE_NAME_FILL_SQL = (
+    "SELECT r._c0, r.marketplace_id, coalesce(nullif(m.marketplace, ''), 'UNDEFINED') AS marketplace "
+    f"FROM reviews r LEFT JOIN {_sql.MARKETPLACE_LOOKUP} m ON m.id = r.marketplace_id"
+)
+UNKNOWN_LOOKUP_KEYS_SQL = (
+    "SELECT split, 'category' AS lookup, product_category_id AS key_value, count(*) AS n_rows "
+    f"FROM {_sql.ROUTED} r WHERE product_category_id IS NULL OR product_category_id NOT IN "
+    f"(SELECT id FROM {_sql.CATEGORY_LOOKUP}) GROUP BY 1, 2, 3 UNION ALL "
+    "SELECT split, 'marketplace', marketplace_id, count(*) "
+    f"FROM {_sql.ROUTED} r WHERE marketplace_id IS NULL OR marketplace_id NOT IN "
+    f"(SELECT id FROM {_sql.MARKETPLACE_LOOKUP}) GROUP BY 1, 2, 3"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewprep.jobs import _inputs as inputs
+from reviewprep.jobs import _sql
 from reviewprep.sources.shards import (
     SHARD_SCHEMA,
     load_splits,
@@ -64,3 +65,28 @@ def load_splits_folder(spark: SparkSession, input_dir: str) -> DataFrame:
     cols = [c for c in REVIEW_COLUMNS if c != "source_file"]
     return loaded.reviews.select("split", *cols)
 
+
+# Reference SQL (DuckDB) for the jobs above.
+SCAN_JSON_RECORDS_SQL = f"SELECT * FROM {_sql.CATEGORY_LOOKUP}"
+SCAN_JSON_COLUMNS_SQL = f"SELECT * FROM {_sql.MARKETPLACE_LOOKUP}"
+# Rows read back from CSV: "" reads as NULL.
+WRITE_SPLITS_CSV_SQL = (
+    "SELECT split, _c0, nullif(review_id, '') AS review_id, nullif(product_title, '') AS product_title, "
+    "nullif(review_headline, '') AS review_headline, nullif(review_body, '') AS review_body, "
+    f"nullif(review_date, '') AS review_date FROM {_sql.ROUTED}"
+)
+LOAD_SPLITS_SQL = f"SELECT * FROM {_sql.ROUTED}"
+STACK_SHARDS_SQL = (
+    f"SELECT {_sql.split_of()} AS split, source_file, _c0 FROM reviews "
+    f"WHERE {_sql.split_of()} IS NOT NULL"
+)
+_STRING_COLUMNS = {f.name for f in SHARD_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
+# Rows read from CSV with the default reader: "" reads as NULL.
+SCAN_CSV_SQL = (
+    "SELECT _c0, nullif(source_file, '') AS source_file, ingested_at, "
+    + ", ".join(
+        f"nullif({c}, '') AS {c}" if c in _STRING_COLUMNS else c
+        for c in REVIEW_COLUMNS[3:]
+    )
+    + " FROM reviews"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.text import clean_text
 from reviewprep.jobs import _inputs as inputs
+from reviewprep.jobs import _sql
 from reviewprep.operators.group import group_mode, impute_group_mode
 from reviewprep.operators.missing import (
     drop_missing,
@@ -23,9 +24,26 @@ UNKNOWN_PARENT = -1
 VOTE_COLUMNS = ("helpful_votes", "total_votes")
 
 
+# Columns returned by the empty-string job: the id, every string column and one integer key.
+EMPTY_TO_NULL_COLUMNS = (
+    "_c0",
+    "source_file",
+    "review_id",
+    "product_id",
+    "product_title",
+    "vine",
+    "verified_purchase",
+    "review_headline",
+    "review_body",
+    "review_date",
+    "marketplace_id",
+)
+
+
 def empty_to_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every string column of the raw reviews with "" turned into NULL."""
-    return empty_to_null(inputs.reviews(spark, data_dir))
+    """The raw string columns with "" turned into NULL (whitespace stays)."""
+    df = inputs.reviews(spark, data_dir).select(*EMPTY_TO_NULL_COLUMNS)
+    return empty_to_null(df)
 
 
 def drop_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +117,79 @@ def missing_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per split and raw column: family, missing count and the split's row count."""
     return missing_report(_raw_routed(spark, data_dir), by=["split"])
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_STRINGS = ("source_file", "review_id", "product_id", "product_title", "vine",
+            "verified_purchase", "review_headline", "review_body", "review_date")
+EMPTY_TO_NULL_SQL = (
+    "SELECT _c0, "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in _STRINGS)
+    + ", marketplace_id FROM reviews"
+)
+DROP_MISSING_SQL = (
+    "SELECT _c0, product_title, review_body, review_date FROM reviews "
+    "WHERE product_title IS NOT NULL AND review_body IS NOT NULL AND review_date IS NOT NULL"
+)
+IMPUTE_CONSTANT_SQL = (
+    "SELECT _c0, "
+    + ", ".join(f"coalesce(nullif({c}, ''), '') AS {c}" for c in TEXT_COLUMNS)
+    + " FROM reviews"
+)
+IMPUTE_MODE_SQL = (
+    "SELECT r.split, r._c0, "
+    + ", ".join(f"coalesce(r.{c}, m{i}.v) AS {c}" for i, c in enumerate(MODE_COLUMNS))
+    + f" FROM {_sql.ROUTED} r "
+    + " ".join(
+        f"LEFT JOIN {_sql.mode_of(_sql.ROUTED, c, 'split')} m{i} ON m{i}.split = r.split"
+        for i, c in enumerate(MODE_COLUMNS)
+    )
+)
+IMPUTE_MEAN_SQL = (
+    "SELECT r.split, r._c0, "
+    + ", ".join(f"coalesce(CAST(r.{c} AS DOUBLE), m.{c}) AS {c}" for c in VOTE_COLUMNS)
+    + f" FROM {_sql.ROUTED} r LEFT JOIN (SELECT split, "
+    + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}" for c in VOTE_COLUMNS)
+    + f" FROM {_sql.ROUTED} GROUP BY split) m ON m.split = r.split"
+)
+GROUP_MODE_SQL = (
+    "SELECT product_id, product_parent, n_reviews FROM (SELECT product_id, product_parent, "
+    "count(*) AS n_reviews, row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, "
+    "product_parent) AS rn FROM reviews WHERE product_id IS NOT NULL AND product_parent IS NOT NULL "
+    "GROUP BY product_id, product_parent) WHERE rn = 1"
+)
+IMPUTE_GROUP_MODE_SQL = (
+    "SELECT r._c0, r.product_id, CAST(coalesce(r.product_parent, g.product_parent, -1) AS INTEGER) "
+    f"AS product_parent FROM reviews r LEFT JOIN ({GROUP_MODE_SQL}) g ON g.product_id = r.product_id"
+)
+FILL_CATEGORY_FROM_PRODUCT_SQL = (
+    "SELECT r._c0, r.product_id, coalesce(r.product_category_id, g.v) AS product_category_id "
+    f"FROM reviews r LEFT JOIN {_sql.mode_of('reviews', 'product_category_id', 'product_id')} g "
+    "ON g.product_id = r.product_id"
+)
+_CLEAN_TITLES = f"(SELECT _c0, product_id, nullif({_sql.clean('product_title')}, '') AS t FROM reviews)"
+FILL_TITLE_FROM_PRODUCT_SQL = (
+    "SELECT r._c0, r.product_id, coalesce(r.t, g.v, '') AS product_title "
+    f"FROM {_CLEAN_TITLES} r LEFT JOIN {_sql.mode_of(_CLEAN_TITLES, 't', 'product_id')} g "
+    "ON g.product_id = r.product_id"
+)
+_NUMERIC = ("_c0", "product_parent", "marketplace_id", "product_category_id", "helpful_votes", "total_votes")
+_CATEGORICAL = ("source_file", "ingested_at", "review_id", "product_id", "product_title", "vine",
+                "verified_purchase", "review_headline", "review_body", "review_date")
+MISSING_NUMERIC_SQL = (
+    "SELECT split, "
+    + ", ".join(f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_{c}" for c in _NUMERIC)
+    + f" FROM {_sql.ROUTED} GROUP BY split"
+)
+MISSING_CATEGORICAL_SQL = (
+    "SELECT split, "
+    + ", ".join(f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_{c}" for c in _CATEGORICAL)
+    + f" FROM (SELECT {_sql.split_of()} AS split, * FROM reviews) WHERE split IS NOT NULL GROUP BY split"
+)
+MISSING_VALUE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT split, '{fam}' AS family, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_missing, count(*) AS n_rows "
+    f"FROM {_sql.ROUTED} GROUP BY split"
+    for fam, cols in (("numeric", _NUMERIC), ("categorical", tuple(c for c in _CATEGORICAL if c != "source_file")))
+    for c in cols
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.jobs import _inputs as inputs
+from reviewprep.jobs import _sql
 from reviewprep.operators._stats import attach_stats
 from reviewprep.operators.features import ratio
 from reviewprep.operators.lookup import key_known, lookup_join
@@ -174,3 +175,106 @@ def row_loss_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(c).cast("bigint").alias(c) for c in ("n_loaded", "n_after_drop", "n_after_category", "n_output")],
         F.coalesce(F.col("n_unrouted"), F.lit(0)).cast("bigint").alias("n_unrouted"),
     )
+
+
+def _preprocess_sql(
+    fit_on_train: bool = False, keep_unknown: bool = False, stage: str = "features"
+) -> str:
+    """DuckDB SQL restating the preprocessing, for comparison in tests."""
+    texts = ", ".join(
+        f"nullif({_sql.clean(c)}, '') AS {c}"
+        for c in ("product_title", "review_headline", "review_body")
+    )
+    r1 = (
+        "SELECT split, _c0, nullif(product_id, '') AS product_id, " + texts + ", "
+        "nullif(vine, '') AS vine, nullif(verified_purchase, '') AS verified_purchase, "
+        "nullif(review_date, '') AS review_date, marketplace_id, product_category_id "
+        f"FROM {_sql.ROUTED}"
+    )
+    if fit_on_train:
+        fit, key, on = "(SELECT 1 AS k, * FROM r1 WHERE split = 'train')", "k", "m{i}.k = 1"
+    else:
+        fit, key, on = "(SELECT * FROM r1 WHERE split <> 'train')", "split", "m{i}.split = r1.split"
+    modes = ", ".join(f"m{i} AS {_sql.mode_of(fit, c, key)}" for i, c in enumerate(MODE_COLUMNS))
+    filled = ", ".join(
+        f"CASE WHEN r1.split <> 'train' THEN coalesce(r1.{c}, m{i}.v) ELSE r1.{c} END AS {c}"
+        for i, c in enumerate(MODE_COLUMNS)
+    )
+    joins = " ".join(
+        f"LEFT JOIN m{i} ON " + on.format(i=i) for i in range(len(MODE_COLUMNS))
+    )
+    r2 = (
+        "SELECT r1.split, r1._c0, r1.product_id, r1.product_title, r1.review_headline, "
+        f"r1.review_body, r1.review_date, {filled} FROM r1 {joins}"
+    )
+    r3 = (
+        "SELECT * REPLACE (coalesce(product_title, '') AS product_title, "
+        "coalesce(review_headline, '') AS review_headline, coalesce(review_body, '') AS review_body) "
+        "FROM r2 WHERE NOT (split = 'train' AND (product_title IS NULL OR review_body IS NULL "
+        "OR review_date IS NULL))"
+    )
+    how = "LEFT JOIN" if keep_unknown else "JOIN"
+    r4 = (
+        "SELECT r3.*, c.product_category, coalesce(nullif(m.marketplace, ''), 'UNDEFINED') AS marketplace "
+        f"FROM r3 {how} {_sql.CATEGORY_LOOKUP} c ON c.id = r3.product_category_id "
+        f"{how} {_sql.MARKETPLACE_LOOKUP} m ON m.id = r3.marketplace_id"
+    )
+    r5 = (
+        f"SELECT *, {_sql.weekday()} AS w, length(review_headline) AS nh, length(review_body) AS nb "
+        "FROM r4"
+    )
+    if fit_on_train:
+        stats_src, skey, son = "(SELECT 1 AS k, * FROM r5 WHERE split = 'train')", "k", "s.k = 1"
+    else:
+        stats_src, skey, son = "r5", "split", "s.split = r5.split"
+    stats = (
+        f"SELECT q.{skey}, wm.v AS wmode, q.ph, q.pb FROM (SELECT {skey}, "
+        f"quantile_cont(nh, 0.95) AS ph, quantile_cont(nb, 0.95) AS pb FROM {stats_src} "
+        f"GROUP BY {skey}) q LEFT JOIN {_sql.mode_of(stats_src, 'w', skey)} wm ON wm.{skey} = q.{skey}"
+    )
+    extra = ", r5.product_category, r5.marketplace" if keep_unknown else ""
+    final = (
+        "SELECT r5.split, r5._c0, r5.product_id, r5.product_title, r5.review_headline, "
+        "r5.review_body, r5.marketplace_id, r5.product_category_id, "
+        f"{_sql.yes_no('r5.verified_purchase')} AS verified_purchase, {_sql.yes_no('r5.vine')} AS vine, "
+        "CAST(coalesce(r5.w, s.wmode) AS INTEGER) AS review_date_day_of_week, "
+        "CASE WHEN r5.nh > s.ph THEN 1.0 ELSE r5.nh / nullif(s.ph, 0) END AS review_headline_length, "
+        "CASE WHEN r5.nb > s.pb THEN 1.0 ELSE r5.nb / nullif(s.pb, 0) END AS review_body_length"
+        f"{extra} FROM r5 LEFT JOIN s ON {son}"
+    )
+    ctes = f"WITH r1 AS ({r1}), {modes}, r2 AS ({r2}), r3 AS ({r3}), r4 AS ({r4}), r5 AS ({r5}), s AS ({stats})"
+    if stage == "policy":
+        return (
+            f"{ctes} SELECT split, _c0, product_title, review_headline, review_body, review_date, "
+            "marketplace_id, product_category_id, verified_purchase, vine FROM r3"
+        )
+    return f"{ctes} {final}"
+
+
+# Reference SQL (DuckDB) for the jobs above.
+PREPROCESS_SQL = _preprocess_sql()
+FIT_ON_TRAIN_PREPROCESS_SQL = _preprocess_sql(fit_on_train=True)
+PREPROCESS_KEEP_UNKNOWN_KEYS_SQL = _preprocess_sql(keep_unknown=True)
+SPLIT_MISSING_POLICY_SQL = _preprocess_sql(stage="policy")
+CATEGORY_REVIEW_COUNTS_SQL = (
+    "SELECT f.split, c.product_category, count(*) AS n_reviews, CAST(sum(f.vine) AS BIGINT) AS n_vine, "
+    f"avg(f.review_body_length) AS mean_body_ratio FROM ({PREPROCESS_SQL}) f "
+    f"JOIN {_sql.CATEGORY_LOOKUP} c ON c.id = f.product_category_id GROUP BY 1, 2"
+)
+REVIEWS_BY_WEEKDAY_SQL = (
+    "SELECT split, marketplace_id, review_date_day_of_week, count(*) AS n_reviews, "
+    "avg(review_body_length) AS mean_body_ratio, CAST(sum(verified_purchase) AS BIGINT) AS n_verified "
+    f"FROM ({PREPROCESS_SQL}) GROUP BY 1, 2, 3"
+)
+_TRAIN_USABLE = (
+    f"SELECT _c0, {_sql.weekday()} AS review_date_day_of_week, length(b) AS n FROM ("
+    f"SELECT _c0, review_date, product_category_id, marketplace_id, nullif({_sql.clean('product_title')}, '') AS t, "
+    f"nullif({_sql.clean('review_body')}, '') AS b FROM {_sql.ROUTED} WHERE split = 'train' "
+    "AND nullif(review_date, '') IS NOT NULL) "
+    f"WHERE t IS NOT NULL AND b IS NOT NULL AND product_category_id IN (SELECT id FROM {_sql.CATEGORY_LOOKUP}) "
+    f"AND marketplace_id IN (SELECT id FROM {_sql.MARKETPLACE_LOOKUP})"
+)
+TRAIN_WEEKDAY_BODY_RATIO_SQL = (
+    "SELECT u._c0, u.review_date_day_of_week, CASE WHEN u.n > p.p THEN 1.0 ELSE u.n / nullif(p.p, 0) END "
+    f"AS review_body_length FROM ({_TRAIN_USABLE}) u, (SELECT quantile_cont(n, 0.95) AS p FROM ({_TRAIN_USABLE})) p"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.text import clean_text, strip_emoji, strip_html, strip_symbols
 from reviewprep.jobs import _inputs as inputs
+from reviewprep.jobs import _sql
 from reviewprep.plans.preprocess import TEXT_COLUMNS
 
 # The cap on deleted symbol runs that reproduces the original job's cleaning exactly.
@@ -156,3 +157,42 @@ def approx_length_quantiles(
         ]
     )
     return wide.select("split", F.explode(entries).alias("e")).select("split", "e.*")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+STRIP_HTML_SQL = (
+    "SELECT _c0, "
+    + ", ".join(f"{_sql.html(c)} AS {c}" for c in TEXT_COLUMNS)
+    + " FROM reviews"
+)
+STRIP_EMOJI_SQL = (
+    "SELECT _c0, "
+    + ", ".join(f"{_sql.emoji(c)} AS {c}" for c in TEXT_COLUMNS)
+    + " FROM reviews"
+)
+STRIP_SYMBOLS_SQL = (
+    "SELECT _c0, "
+    + ", ".join(f"{_sql.symbols(c)} AS {c}" for c in TEXT_COLUMNS)
+    + " FROM reviews"
+)
+CLEAN_TEXT_COLUMNS_SQL = (
+    "SELECT _c0, "
+    + ", ".join(f"{_sql.clean(c)} AS {c}" for c in TEXT_COLUMNS)
+    + " FROM reviews"
+)
+TEXT_CLEANING_IMPACT_SQL = " UNION ALL ".join(
+    f"SELECT split, '{c}' AS column_name, count(*) AS n_rows, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {_sql.clean(c)} <> {c}) AS BIGINT) AS n_changed, "
+    f"CAST(count(*) FILTER (WHERE {c} <> '' AND {_sql.clean(c)} = '') AS BIGINT) AS n_emptied, "
+    f"CAST(coalesce(sum(length({c}) - length({_sql.clean(c)})), 0) AS BIGINT) AS chars_removed "
+    f"FROM {_sql.ROUTED} GROUP BY split"
+    for c in TEXT_COLUMNS
+)
+TEXT_LENGTH_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT split, '{c}' AS column_name, count(n) AS n_values, CAST(min(n) AS INTEGER) AS min_len, "
+    f"CAST(max(n) AS INTEGER) AS max_len, avg(n) AS mean_len, "
+    f"quantile_cont(n, 0.5) AS p50, quantile_cont(n, 0.95) AS p95 "
+    f"FROM (SELECT split, length({_sql.clean(c)}) AS n FROM {_sql.ROUTED}) GROUP BY split"
+    for c in TEXT_COLUMNS
+)

@@ -60,15 +60,18 @@ def read_csv_shards(
     paths: Sequence[str],
     schema: T.StructType = SHARD_SCHEMA,
     multi_line: bool = True,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Stack CSV shards with a known schema in one scan; each path is read exactly once.
 
     Columns bind by position to ``schema`` (every shard shares the layout), so no type is
-    inferred. ``source_file`` is the name of the file a row came from.
+    inferred. ``source_file`` is the name of the file a row came from. With ``keep_empty`` a
+    quoted empty field reads as "" and only an unquoted empty field as NULL.
     """
     if not paths:
         raise ValueError("no CSV shard to read")
-    df = spark.read.schema(schema).options(**csv_options(multi_line)).csv(list(paths))
+    opts = csv_options(multi_line, keep_empty)
+    df = spark.read.schema(schema).options(**opts).csv(list(paths))
     return spread(df.withColumn("source_file", F.col("_metadata.file_name")))
 
 
@@ -132,7 +135,7 @@ def load_splits(
 ) -> LoadedInput:
     """Load an input folder: every shard of the three splits and both lookups.
 
-    Raises ``ValueError`` naming the split or lookup for which no file was found.
+    Values are kept as written: "" stays "" and only an empty unquoted field is NULL. Raises ``ValueError`` naming the split or lookup for which no file was found.
     """
     files = route_input_files(spark, input_dir)
     empty = [s for s in SPLITS if not files.shards[s]]
@@ -142,7 +145,7 @@ def load_splits(
         if not getattr(files, role):
             raise ValueError(f"no {role} lookup file in {input_dir}")
     paths = [p for s in SPLITS for p in files.shards[s]]
-    reviews = read_csv_shards(spark, paths, schema, multi_line)
+    reviews = read_csv_shards(spark, paths, schema, multi_line, keep_empty=True)
     reviews = reviews.withColumn("split", split_of_file("source_file"))
     categories = read_category_json(spark, files.category[0])
     marketplaces = read_marketplace_json(spark, files.marketplace[0])
