@@ -9,6 +9,7 @@ from reviewprep.functions.dates import parse_review_date
 from reviewprep.functions.flags import yes_no
 from reviewprep.functions.routing import split_of_file
 from reviewprep.jobs import _inputs as inputs
+from reviewprep.jobs import _sql
 from reviewprep.operators._stats import attach_stats
 from reviewprep.operators.dedupe import dedupe_rows, latest_versions
 from reviewprep.operators.validate import quarantine, rule_columns, violation_counts
@@ -214,3 +215,87 @@ def product_parent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(parent.isNull(), F.col("__n")).otherwise(0)).cast("bigint").alias("n_null_parent"),
     )
     return per_product.where(F.col("n_parents") >= 2)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_UTC_DAY = "CAST(timezone('UTC', ingested_at) AS DATE)"
+FLAG_VALUE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT split, '{c}' AS column_name, {c} AS raw_value, count(*) AS n_rows, "
+    f"{_sql.yes_no(c)} AS encoded FROM {_sql.ROUTED} GROUP BY split, {c}"
+    for c in FLAG_COLUMNS
+)
+DATE_FORMAT_AUDIT_SQL = (
+    "SELECT split, count(*) AS n_rows, "
+    "CAST(count(*) FILTER (WHERE review_date IS NULL OR review_date = '') AS BIGINT) AS n_missing, "
+    "CAST(count(*) FILTER (WHERE d IS NOT NULL) AS BIGINT) AS n_valid, "
+    "CAST(count(*) FILTER (WHERE NOT (review_date IS NULL OR review_date = '') AND d IS NULL) AS BIGINT) "
+    "AS n_malformed, min(d) AS min_date, max(d) AS max_date "
+    f"FROM (SELECT split, review_date, {_sql.review_date()} AS d FROM {_sql.ROUTED}) GROUP BY split"
+)
+_REASONS = (
+    f"SELECT _c0, source_file, review_id, {_sql.split_of()} AS split, list_sort(list_filter([" 
+    "CASE WHEN review_date IS NOT NULL AND review_date <> '' AND "
+    f"{_sql.review_date()} IS NULL THEN 'bad_date' END, "
+    "CASE WHEN (vine IS NOT NULL AND vine NOT IN ('', 'Y', 'N')) OR (verified_purchase IS NOT NULL "
+    "AND verified_purchase NOT IN ('', 'Y', 'N')) THEN 'bad_flag' END, "
+    "CASE WHEN review_date IS NULL OR review_date = '' THEN 'missing_date' END, "
+    "CASE WHEN product_id IS NULL THEN 'missing_product' END, "
+    "CASE WHEN product_category_id IS NOT NULL AND product_category_id NOT IN "
+    f"(SELECT id FROM {_sql.CATEGORY_LOOKUP}) THEN 'unknown_category' END, "
+    "CASE WHEN marketplace_id IS NOT NULL AND marketplace_id NOT IN "
+    f"(SELECT id FROM {_sql.MARKETPLACE_LOOKUP}) THEN 'unknown_marketplace' END, "
+    f"CASE WHEN {_sql.split_of()} IS NULL THEN 'unrouted' END], lambda x: x IS NOT NULL)) AS reasons "
+    "FROM reviews"
+)
+VALIDATE_REVIEW_ROWS_SQL = (
+    f"SELECT split, reason, count(*) AS n_rows FROM (SELECT split, unnest(reasons) AS reason "
+    f"FROM ({_REASONS})) GROUP BY split, reason"
+)
+QUARANTINE_BAD_REVIEWS_SQL = (
+    f"SELECT _c0, source_file, review_id, reasons FROM ({_REASONS}) WHERE len(reasons) > 0"
+)
+DEDUPE_REVIEW_ROWS_SQL = "SELECT DISTINCT * FROM reviews"
+LATEST_REVIEW_VERSIONS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY "
+    "ingested_at DESC, _c0 DESC) AS rn FROM reviews WHERE review_id IS NOT NULL) WHERE rn = 1"
+)
+SHARD_INVENTORY_SQL = (
+    f"SELECT a.source_file, {_sql.split_of('a.source_file')} AS split, a.n_rows, b.n_distinct, "
+    "a.first_ingested_at, a.last_ingested_at FROM (SELECT source_file, count(*) AS n_rows, "
+    "min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at FROM reviews "
+    "GROUP BY source_file) a JOIN (SELECT source_file, count(*) AS n_distinct FROM "
+    "(SELECT DISTINCT * FROM reviews) GROUP BY source_file) b ON a.source_file = b.source_file"
+)
+LATE_ARRIVAL_REPORT_SQL = (
+    "SELECT split, landing_month, count(*) AS n_rows, "
+    f"CAST(count(*) FILTER (WHERE delay > {LATE_AFTER_DAYS}) AS BIGINT) AS n_late, "
+    "CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS n_early, CAST(max(delay) AS INTEGER) AS max_delay_days "
+    f"FROM (SELECT split, CAST(date_trunc('month', {_UTC_DAY}) AS DATE) AS landing_month, "
+    f"{_UTC_DAY} - {_sql.review_date()} AS delay FROM {_sql.ROUTED}) WHERE delay IS NOT NULL "
+    "GROUP BY split, landing_month"
+)
+REPEAT_DELIVERY_REPORT_SQL = (
+    "SELECT a.split, a.n_rows, b.n_distinct_rows, coalesce(c.n_review_ids, 0) AS n_review_ids, "
+    "coalesce(c.n_redelivered, 0) AS n_redelivered, a.n_null_review_id FROM "
+    "(SELECT split, count(*) AS n_rows, CAST(count(*) FILTER (WHERE review_id IS NULL) AS BIGINT) "
+    f"AS n_null_review_id FROM {_sql.ROUTED} GROUP BY split) a "
+    f"JOIN (SELECT split, count(*) AS n_distinct_rows FROM (SELECT DISTINCT * FROM {_sql.ROUTED}) "
+    "GROUP BY split) b ON a.split = b.split LEFT JOIN (SELECT split, count(*) AS n_review_ids, "
+    "CAST(count(*) FILTER (WHERE v >= 2) AS BIGINT) AS n_redelivered FROM (SELECT split, review_id, "
+    f"count(*) AS v FROM (SELECT DISTINCT * FROM {_sql.ROUTED}) WHERE review_id IS NOT NULL "
+    "GROUP BY split, review_id) GROUP BY split) c ON a.split = c.split"
+)
+SPLIT_LEAKAGE_REPORT_SQL = (
+    "SELECT kind, value, list_sort(list_distinct(list(split))) AS splits, count(*) AS n_rows FROM ("
+    f"SELECT 'review_id' AS kind, review_id AS value, split FROM {_sql.ROUTED} WHERE review_id IS NOT NULL "
+    f"UNION ALL SELECT 'product_id', product_id, split FROM {_sql.ROUTED} WHERE product_id IS NOT NULL) "
+    "GROUP BY kind, value HAVING count(DISTINCT split) >= 2"
+)
+PRODUCT_PARENT_CONFLICTS_SQL = (
+    "SELECT p.product_id, CAST(count(DISTINCT p.product_parent) AS INTEGER) AS n_parents, "
+    "list_sort(list_distinct(list(p.product_parent))) AS parents, any_value(g.v) AS mode_parent, "
+    "CAST(count(*) FILTER (WHERE p.product_parent IS NULL) AS BIGINT) AS n_null_parent "
+    f"FROM reviews p LEFT JOIN {_sql.mode_of('reviews', 'product_parent', 'product_id')} g "
+    "ON g.product_id = p.product_id WHERE p.product_id IS NOT NULL GROUP BY p.product_id "
+    "HAVING count(DISTINCT p.product_parent) >= 2"
+)

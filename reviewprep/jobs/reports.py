@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewprep.functions.dates import parse_review_date
 from reviewprep.functions.text import clean_text
 from reviewprep.jobs import _inputs as inputs
+from reviewprep.jobs import _sql
 from reviewprep.operators.dedupe import latest_versions
 from reviewprep.operators.sketches import approx_distinct, heavy_hitters
 from reviewprep.plans.preprocess import route_splits
@@ -102,3 +103,37 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", "product_id", "est_rows"
     )
 
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_LATEST = (
+    "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY "
+    "ingested_at DESC, _c0 DESC) AS rn FROM reviews WHERE review_id IS NOT NULL) WHERE rn = 1)"
+)
+PRODUCT_REVIEW_STATS_SQL = (
+    "SELECT product_id, count(*) AS n_reviews, CAST(count(*) FILTER (WHERE vine = 'Y') AS BIGINT) AS n_vine, "
+    "CAST(count(*) FILTER (WHERE verified_purchase = 'Y') AS BIGINT) AS n_verified, "
+    "CAST(coalesce(sum(helpful_votes), 0) AS BIGINT) AS helpful_votes, "
+    "CAST(coalesce(sum(total_votes), 0) AS BIGINT) AS total_votes, "
+    f"avg(length({_sql.clean('review_body')})) AS mean_body_len, "
+    f"min({_sql.review_date()}) AS first_date, max({_sql.review_date()}) AS last_date "
+    f"FROM {_LATEST} WHERE product_id IS NOT NULL GROUP BY product_id"
+)
+TOP_PRODUCTS_SQL = (
+    "SELECT split, product_id, n_reviews, CAST(rnk AS INTEGER) AS rank FROM (SELECT split, product_id, "
+    "count(*) AS n_reviews, rank() OVER (PARTITION BY split ORDER BY count(*) DESC) AS rnk FROM "
+    f"(SELECT {_sql.split_of()} AS split, product_id FROM {_LATEST}) WHERE split IS NOT NULL "
+    "AND product_id IS NOT NULL GROUP BY split, product_id) WHERE rnk <= 10"
+)
+DAILY_REVIEW_COUNTS_SQL = (
+    "SELECT review_day, marketplace_id, count(*) AS n_rows, count(DISTINCT review_id) AS n_reviews "
+    f"FROM (SELECT {_sql.review_date()} AS review_day, marketplace_id, review_id FROM reviews) "
+    "WHERE review_day IS NOT NULL GROUP BY review_day, marketplace_id"
+)
+MONTHLY_HELPFULNESS_SQL = (
+    "SELECT month, marketplace_id, count(*) AS n_reviews, CAST(coalesce(sum(helpful_votes), 0) AS BIGINT) "
+    "AS helpful_votes, CAST(coalesce(sum(total_votes), 0) AS BIGINT) AS total_votes, "
+    "coalesce(sum(helpful_votes), 0) / nullif(coalesce(sum(total_votes), 0), 0) AS helpful_share "
+    f"FROM (SELECT CAST(date_trunc('month', {_sql.review_date()}) AS DATE) AS month, marketplace_id, "
+    f"helpful_votes, total_votes FROM {_LATEST}) WHERE month IS NOT NULL GROUP BY month, marketplace_id"
+)
