@@ -56,31 +56,45 @@ def missing_counts(
     )
 
 
-def missing_report(df: DataFrame, by: Sequence[str] = ("split",)) -> DataFrame:
-    """Long report: one row per group and profiled column with family, n_missing and n_rows.
-
-    Counts are computed in one wide aggregation and only its small result is reshaped, so the
-    input is never exploded per column.
-    """
+def missing_wide(df: DataFrame, by: Sequence[str] = ("split",)) -> DataFrame:
+    """One row per group: ``n_rows`` and ``m__<column>`` missing counts of every profiled
+    column. A plain grouped aggregation, so it also runs as a streaming aggregation."""
     cols = profiled_columns(df, None, exclude=by)
-    wide = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[_missing_count(df.schema[c].dataType, c).alias(f"__m_{i}") for i, c in enumerate(cols)],
+    return df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[_missing_count(df.schema[c].dataType, c).alias(f"m__{c}") for c in cols],
     )
+
+
+def missing_long(wide: DataFrame, families: dict[str, str], by: Sequence[str] = ("split",)) -> DataFrame:
+    """Reshape :func:`missing_wide` output into one row per group and column.
+
+    ``families`` maps each profiled column to its family, in report order.
+    """
     entries = F.array(
         *[
             F.struct(
-                F.lit(column_family(df.schema[c].dataType)).alias("family"),
+                F.lit(fam).alias("family"),
                 F.lit(c).alias("column_name"),
-                F.col(f"__m_{i}").cast("bigint").alias("n_missing"),
+                F.col(f"m__{c}").cast("bigint").alias("n_missing"),
             )
-            for i, c in enumerate(cols)
+            for c, fam in families.items()
         ]
     )
-    return wide.select(*by, F.col("__rows").alias("n_rows"), F.explode(entries).alias("e")).select(
-        *by,
-        "e.family",
-        "e.column_name",
-        "e.n_missing",
-        F.col("n_rows").cast("bigint").alias("n_rows"),
+    return wide.select(*by, F.col("n_rows").cast("bigint").alias("n_rows"), F.explode(entries).alias("e")).select(
+        *by, "e.family", "e.column_name", "e.n_missing", "n_rows"
     )
+
+
+def column_families(df: DataFrame, by: Sequence[str] = ("split",)) -> dict[str, str]:
+    """Profiled columns of ``df`` (outside ``by``) with their families, in column order."""
+    return {c: column_family(df.schema[c].dataType) for c in profiled_columns(df, None, exclude=by)}
+
+
+def missing_report(df: DataFrame, by: Sequence[str] = ("split",)) -> DataFrame:
+    """Long report: one row per group and profiled column with family, n_missing and n_rows.
+
+    Counts are computed in one wide aggregation and only its small result is reshaped, so the
+    input is never exploded per column.
+    """
+    return missing_long(missing_wide(df, by), column_families(df, by), by)

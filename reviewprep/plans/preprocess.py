@@ -163,8 +163,30 @@ def preprocess(
     ``keep_unknown_keys`` keeps rows whose keys are NULL or unknown and adds both names.
     ``keep`` passes further input columns through; ``max_runs`` caps the symbol deletion.
     """
-    df = initial_stage(routed, max_runs)
-    df = missing_policy(df, fit_on_train)
+    return preprocess_initial(
+        initial_stage(routed, max_runs),
+        categories,
+        marketplaces,
+        fit_on_train=fit_on_train,
+        keep_unknown_keys=keep_unknown_keys,
+        keep=keep,
+    )
+
+
+def preprocess_initial(
+    initial: DataFrame,
+    categories: DataFrame,
+    marketplaces: DataFrame,
+    fit_on_train: bool = False,
+    keep_unknown_keys: bool = False,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Steps 3-11 over rows that already went through :func:`initial_stage`.
+
+    Cleaning depends on nothing but the row itself, so incremental jobs clean each batch once
+    and run only these steps over everything cleaned so far.
+    """
+    df = missing_policy(initial, fit_on_train)
     df = join_lookups(df, categories, marketplaces, "left" if keep_unknown_keys else "inner")
     df = fill_marketplace_name(df)
     df = add_features(df, fit_on_train)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,3 +33,8 @@ def job_dir(spark: SparkSession, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A folder unique to this run, under the job's folder."""
     return f"{job_dir(spark, name)}/run-{uuid.uuid4().hex}"
+
+
+def input_key(path: str) -> str:
+    """A short stable name for an input folder, to keep state of different inputs apart."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
