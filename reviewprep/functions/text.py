@@ -55,3 +55,19 @@ def strip_symbols(c: Column | str, max_runs: int | None = None) -> Column:
 def clean_text(c: Column | str, max_runs: int | None = None) -> Column:
     """Tags, then emoji, then symbols, in that order."""
     return strip_symbols(strip_emoji(strip_html(c)), max_runs=max_runs)
+
+
+# A character that survives cleaning once tags are gone: kept by the symbol step and outside
+# the emoji ranges (class intersection of the two).
+SURVIVOR_PATTERN = (
+    "[" + KEEP_CHARS + r"&&[^\x{24C2}-\x{1F251}\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}]]"
+)
+
+
+def cleans_to_empty(c: Column | str) -> Column:
+    """Whether :func:`clean_text` turns a non-NULL value into "" (NULL for NULL).
+
+    Equivalent to ``clean_text(c) == ""`` but cheaper: after tags are removed, one regex
+    search for a surviving character, which usually stops at the first character.
+    """
+    return ~strip_html(c).rlike(SURVIVOR_PATTERN)

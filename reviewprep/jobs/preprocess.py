@@ -10,15 +10,16 @@ from reviewprep.jobs import _sql
 from reviewprep.operators._stats import attach_stats
 from reviewprep.operators.features import ratio
 from reviewprep.operators.lookup import key_known, lookup_join
-from reviewprep.operators.missing import drop_missing, impute_mode
+from reviewprep.operators.missing import empty_to_null, impute_mode
 from reviewprep.operators.profile import missing_report
 from reviewprep.functions.dates import day_of_week
 from reviewprep.functions.routing import split_of_file
 from reviewprep.plans.preprocess import (
     MODE_COLUMNS,
-    REQUIRED_COLUMNS,
     TRAIN,
+    drop_incomplete_train,
     fill_marketplace_name,
+    incomplete_after_cleaning,
     initial_stage,
     join_lookups,
     missing_policy,
@@ -62,7 +63,8 @@ def preprocess_keep_unknown_keys(spark: SparkSession, data_dir: str) -> DataFram
 
 def split_missing_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows after the split-dependent policy: train drops, test and validation impute."""
-    df = missing_policy(initial_stage(inputs.routed(spark, data_dir)))
+    routed = drop_incomplete_train(inputs.routed(spark, data_dir))
+    df = missing_policy(initial_stage(routed), drop=False)
     return df.select(
         "split",
         "_c0",
@@ -83,8 +85,8 @@ def train_weekday_body_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     Train rows are cleaned, rows lacking a title, body or date are dropped and rows with unknown
     keys are joined away; the weekday is not filled.
     """
-    df = initial_stage(inputs.routed(spark, data_dir).where(F.col("split") == TRAIN))
-    df = drop_missing(df, REQUIRED_COLUMNS)
+    train = inputs.routed(spark, data_dir).where(F.col("split") == TRAIN)
+    df = initial_stage(drop_incomplete_train(train))
     df = join_lookups(df, inputs.categories(spark, data_dir), inputs.marketplaces(spark, data_dir))
     df = df.withColumn("review_date_day_of_week", day_of_week("review_date"))
     p = df.agg(F.percentile(F.length("review_body"), F.lit(0.95)).alias("__p"))
@@ -122,8 +124,9 @@ def reviews_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing-value counts per split and column at four checkpoints of the preprocessing."""
-    initial = initial_stage(inputs.routed(spark, data_dir))
-    cleaned = missing_policy(initial)
+    routed = inputs.routed(spark, data_dir)
+    initial = initial_stage(routed)
+    cleaned = missing_policy(initial_stage(drop_incomplete_train(routed)), drop=False)
     joined = join_lookups(
         cleaned, inputs.categories(spark, data_dir), inputs.marketplaces(spark, data_dir)
     )
@@ -154,13 +157,14 @@ def row_loss_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
         raw.where(split_of_file("source_file").isNull())
         .agg(F.count(F.lit(1)).alias("n_unrouted"))
     )
-    df = initial_stage(inputs.routed(spark, data_dir))
+    df = inputs.routed(spark, data_dir).select(
+        "split", "product_title", "review_body", "review_date", *MODE_COLUMNS
+    )
+    df = df.withColumn("__incomplete", incomplete_after_cleaning())
+    df = empty_to_null(df, ["verified_purchase", "vine"])
     outside_train = F.col("split") != TRAIN
     df = impute_mode(df, MODE_COLUMNS, by=["split"], where=outside_train, fit=df.where(outside_train))
-    missing = F.lit(False)
-    for c in REQUIRED_COLUMNS:
-        missing = missing | F.col(c).isNull()
-    df = df.withColumn("__kept", ~((F.col("split") == TRAIN) & missing))
+    df = df.withColumn("__kept", ~((F.col("split") == TRAIN) & F.col("__incomplete")))
     df = key_known(df, inputs.categories(spark, data_dir), "product_category_id", "__cat")
     df = key_known(df, inputs.marketplaces(spark, data_dir), "marketplace_id", "__mkt")
     counts = df.groupBy("split").agg(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.dates import day_of_week
 from reviewprep.functions.routing import split_of_file
-from reviewprep.functions.text import clean_text
+from reviewprep.functions.text import clean_text, cleans_to_empty
 from reviewprep.operators._stats import attach_stats
 from reviewprep.operators.features import encode_yes_no, ratio
 from reviewprep.operators.lookup import lookup_join
@@ -92,15 +92,44 @@ def initial_stage(routed: DataFrame, max_runs: int | None = None) -> DataFrame:
     return empty_to_null(clean_texts(routed, max_runs=max_runs))
 
 
-def missing_policy(df: DataFrame, fit_on_train: bool = False) -> DataFrame:
-    """Steps 3-5: impute outside train, drop incomplete train rows, fill texts with ""."""
+def incomplete_after_cleaning(max_runs: int | None = None) -> Column:
+    """Whether a raw row will lack product_title, review_body or review_date once cleaned and
+    once "" is NULL; evaluated on the raw columns, before any cleaning."""
+    missing = F.lit(False)
+    for c in REQUIRED_COLUMNS:
+        raw = F.col(c)
+        if c in TEXT_COLUMNS:
+            empty = cleans_to_empty(raw) if max_runs is None else clean_text(raw, max_runs) == ""
+        else:
+            empty = raw == ""
+        missing = missing | raw.isNull() | empty
+    return missing
+
+
+def drop_incomplete_train(routed: DataFrame, max_runs: int | None = None) -> DataFrame:
+    """Step 4 applied to raw rows: the same rows go, but before the texts are cleaned.
+
+    Cleaning works row by row, so dropping first changes no result and spares the cleaning of
+    dropped rows; it also keeps the drop's predicate from being evaluated again inside the
+    cleaning projection.
+    """
+    train = F.coalesce(F.col("split") == TRAIN, F.lit(False))
+    return routed.where(~(train & incomplete_after_cleaning(max_runs)))
+
+
+def missing_policy(df: DataFrame, fit_on_train: bool = False, drop: bool = True) -> DataFrame:
+    """Steps 3-5: impute outside train, drop incomplete train rows, fill texts with "".
+
+    ``drop=False`` skips the drop for rows already passed through :func:`drop_incomplete_train`.
+    """
     split = F.col("split")
     outside_train = split != TRAIN
     if fit_on_train:
         df = impute_mode(df, MODE_COLUMNS, by=(), where=outside_train, fit=df.where(split == TRAIN))
     else:
         df = impute_mode(df, MODE_COLUMNS, by=["split"], where=outside_train, fit=df.where(outside_train))
-    df = drop_missing(df, REQUIRED_COLUMNS, where=split == TRAIN)
+    if drop:
+        df = drop_missing(df, REQUIRED_COLUMNS, where=split == TRAIN)
     return impute_constant(df, TEXT_COLUMNS, "")
 
 
@@ -164,12 +193,13 @@ def preprocess(
     ``keep`` passes further input columns through; ``max_runs`` caps the symbol deletion.
     """
     return preprocess_initial(
-        initial_stage(routed, max_runs),
+        initial_stage(drop_incomplete_train(routed, max_runs), max_runs),
         categories,
         marketplaces,
         fit_on_train=fit_on_train,
         keep_unknown_keys=keep_unknown_keys,
         keep=keep,
+        dropped=True,
     )
 
 
@@ -180,13 +210,15 @@ def preprocess_initial(
     fit_on_train: bool = False,
     keep_unknown_keys: bool = False,
     keep: Sequence[str] = (),
+    dropped: bool = False,
 ) -> DataFrame:
     """Steps 3-11 over rows that already went through :func:`initial_stage`.
 
     Cleaning depends on nothing but the row itself, so incremental jobs clean each batch once
-    and run only these steps over everything cleaned so far.
+    and run only these steps over everything cleaned so far. ``dropped`` says the incomplete
+    train rows are already gone.
     """
-    df = missing_policy(initial, fit_on_train)
+    df = missing_policy(initial, fit_on_train, drop=not dropped)
     df = join_lookups(df, categories, marketplaces, "left" if keep_unknown_keys else "inner")
     df = fill_marketplace_name(df)
     df = add_features(df, fit_on_train)
