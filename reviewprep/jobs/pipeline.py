@@ -7,11 +7,12 @@ one CSV folder per split, replacing earlier output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewprep.operators.profile import missing_report
-from reviewprep.plans.preprocess import FEATURE_COLUMNS, preprocess
+from reviewprep.plans.preprocess import FEATURE_COLUMNS, cleaned_rows, features_from_cleaned
 from reviewprep.sources.shards import load_splits
 from reviewprep.sources.sinks import read_splits_csv, write_splits_csv
 from reviewprep.sources.tables import REVIEW_COLUMNS
@@ -51,8 +52,14 @@ def preprocess_folder(spark: SparkSession, input_dir: str, output_dir: str) -> D
     Returns the written rows as read back ("" stays "", so the rows equal what was written).
     """
     loaded = load_splits(spark, input_dir)
-    features = preprocess(_routed_columns(loaded.reviews), loaded.categories, loaded.marketplaces)
-    write_splits_csv(features, output_dir)
+    cleaned = cleaned_rows(_routed_columns(loaded.reviews), loaded.categories, loaded.marketplaces)
+    # Statistics and output both read the cleaned rows: keep them for the write, so each text is
+    # cleaned once; lost cached blocks are recomputed from the input.
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_splits_csv(features_from_cleaned(cleaned), output_dir)
+    finally:
+        cleaned.unpersist()
     return read_splits_csv(spark, output_dir, FEATURE_SCHEMA, keep_empty=True).select(
         *FEATURE_COLUMNS
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,26 +125,31 @@ def reviews_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing-value counts per split and column at four checkpoints of the preprocessing."""
-    routed = inputs.routed(spark, data_dir)
-    initial = initial_stage(routed)
-    cleaned = missing_policy(initial_stage(drop_incomplete_train(routed)), drop=False)
-    joined = join_lookups(
-        cleaned, inputs.categories(spark, data_dir), inputs.marketplaces(spark, data_dir)
-    )
-    filled = fill_marketplace_name(joined)
-    stages = [
-        ("initial", initial),
-        ("after_cleaning", cleaned),
-        ("after_joining", joined),
-        ("after_marketplace", filled),
-    ]
-    reports = [
-        missing_report(df).select(F.lit(name).alias("stage"), "*") for name, df in stages
-    ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.select("stage", "split", "column_name", "n_missing", "n_rows")
+    # Every stage starts from the cleaned rows; they are cleaned once and kept while the four
+    # small reports (one row per stage, split and column) are computed, then released.
+    initial = initial_stage(inputs.routed(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cleaned = missing_policy(initial)
+        joined = join_lookups(
+            cleaned, inputs.categories(spark, data_dir), inputs.marketplaces(spark, data_dir)
+        )
+        filled = fill_marketplace_name(joined)
+        stages = [
+            ("initial", initial),
+            ("after_cleaning", cleaned),
+            ("after_joining", joined),
+            ("after_marketplace", filled),
+        ]
+        reports = [
+            missing_report(df).select(F.lit(name).alias("stage"), "*") for name, df in stages
+        ]
+        out = reports[0]
+        for r in reports[1:]:
+            out = out.unionByName(r)
+        out = out.select("stage", "split", "column_name", "n_missing", "n_rows")
+        return spark.createDataFrame(out.collect(), out.schema)
+    finally:
+        initial.unpersist()
 
 
 def row_loss_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,6 +176,37 @@ def select_features(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*FEATURE_COLUMNS, *keep)
 
 
+def cleaned_rows(
+    routed: DataFrame,
+    categories: DataFrame,
+    marketplaces: DataFrame,
+    fit_on_train: bool = False,
+    keep_unknown_keys: bool = False,
+    max_runs: int | None = None,
+) -> DataFrame:
+    """Steps 1-7: cleaned, imputed rows with both lookup names, before any feature.
+
+    Both the feature statistics and the output read these rows, so a job that writes its output
+    can persist them to clean every text once (see :func:`features_from_cleaned`).
+    """
+    initial = initial_stage(drop_incomplete_train(routed, max_runs), max_runs)
+    df = missing_policy(initial, fit_on_train, drop=False)
+    df = join_lookups(df, categories, marketplaces, "left" if keep_unknown_keys else "inner")
+    return fill_marketplace_name(df)
+
+
+def features_from_cleaned(
+    df: DataFrame,
+    fit_on_train: bool = False,
+    keep_unknown_keys: bool = False,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Steps 8-11 over :func:`cleaned_rows`."""
+    df = add_features(df, fit_on_train)
+    extra = ("product_category", "marketplace") if keep_unknown_keys else ()
+    return select_features(df, (*keep, *extra))
+
+
 def preprocess(
     routed: DataFrame,
     categories: DataFrame,
@@ -192,15 +223,8 @@ def preprocess(
     ``keep_unknown_keys`` keeps rows whose keys are NULL or unknown and adds both names.
     ``keep`` passes further input columns through; ``max_runs`` caps the symbol deletion.
     """
-    return preprocess_initial(
-        initial_stage(drop_incomplete_train(routed, max_runs), max_runs),
-        categories,
-        marketplaces,
-        fit_on_train=fit_on_train,
-        keep_unknown_keys=keep_unknown_keys,
-        keep=keep,
-        dropped=True,
-    )
+    cleaned = cleaned_rows(routed, categories, marketplaces, fit_on_train, keep_unknown_keys, max_runs)
+    return features_from_cleaned(cleaned, fit_on_train, keep_unknown_keys, keep)
 
 
 def preprocess_initial(
