@@ -14,7 +14,7 @@ from reviewprep.operators.features import (
     length_ratio,
     weekday_mode_fill,
 )
-from reviewprep.operators.lookup import bounded_broadcast, lookup_join
+from reviewprep.operators.lookup import lookup_join
 from reviewprep.plans.preprocess import (
     FLAG_COLUMNS,
     LENGTH_COLUMNS,
@@ -95,7 +95,7 @@ def unknown_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = df.groupBy("split", F.col(key).alias("key_value")).agg(
             F.count(F.lit(1)).alias("n_rows")
         )
-        ids = bounded_broadcast(table.select(F.col("id").alias("__id")).distinct())
+        ids = table.select(F.col("id").alias("__id")).distinct()
         unknown = counts.join(ids, counts["key_value"] == ids["__id"], "left_anti")
         parts.append(unknown.select("split", F.lit(lookup).alias("lookup"), "key_value", "n_rows"))
     return parts[0].unionByName(parts[1])
