@@ -47,9 +47,11 @@ def flag_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: missing, valid and malformed review dates and the range of the valid ones."""
-    df = inputs.routed(spark, data_dir)
+    df = inputs.routed(spark, data_dir).select(
+        "split", "review_date", parse_review_date("review_date").alias("__date")
+    )
     raw = F.col("review_date")
-    date = parse_review_date(raw)
+    date = F.col("__date")
     missing = raw.isNull() | (raw == "")
     return df.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -31,9 +31,16 @@ def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Partial aggregation reduces each product map-side, so a product with a large share of the
     reviews does not concentrate rows in one task.
     """
-    df = _latest(spark, data_dir).where(F.col("product_id").isNotNull())
-    date = parse_review_date("review_date")
-    body = F.length(clean_text("review_body"))
+    df = _latest(spark, data_dir).where(F.col("product_id").isNotNull()).select(
+        "product_id",
+        "vine",
+        "verified_purchase",
+        "helpful_votes",
+        "total_votes",
+        F.length(clean_text("review_body")).alias("__body_len"),
+        parse_review_date("review_date").alias("__date"),
+    )
+    date, body = F.col("__date"), F.col("__body_len")
     return df.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count_if(F.col("vine") == "Y").alias("n_vine"),

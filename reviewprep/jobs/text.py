@@ -67,11 +67,14 @@ def text_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One wide aggregation over the rows; only its three-row result is reshaped.
     """
-    df = inputs.routed(spark, data_dir)
+    # Each value is cleaned once, in a projection, before the aggregation reads it four times.
+    df = inputs.routed(spark, data_dir).select(
+        "split", *TEXT_COLUMNS, *[clean_text(c).alias(f"__clean_{c}") for c in TEXT_COLUMNS]
+    )
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for c in TEXT_COLUMNS:
         raw = F.col(c)
-        cleaned = clean_text(raw)
+        cleaned = F.col(f"__clean_{c}")
         aggs += [
             F.count_if(raw.isNull()).alias(f"n_null__{c}"),
             F.count_if(raw.isNotNull() & (cleaned != raw)).alias(f"n_changed__{c}"),
@@ -99,10 +102,13 @@ def text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact percentiles keep one counter per distinct length, a number bounded by the longest
     text rather than by the row count.
     """
-    df = inputs.routed(spark, data_dir)
+    # Lengths are computed once, in a projection, before the aggregation reads them five times.
+    df = inputs.routed(spark, data_dir).select(
+        "split", *[F.length(clean_text(c)).alias(f"__n_{c}") for c in TEXT_COLUMNS]
+    )
     aggs: list[Column] = []
     for c in TEXT_COLUMNS:
-        n = F.length(clean_text(c))
+        n = F.col(f"__n_{c}")
         aggs += [
             F.count(n).alias(f"n_values__{c}"),
             F.min(n).alias(f"min_len__{c}"),

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from reviewprep.operators.dedupe import latest_versions
 
 BATCH_ID = "batch_id"
+# A keyed table compacts itself once this many segments were committed after its snapshot.
+COMPACT_AFTER_SEGMENTS = 32
 
 
 class BatchLog:
@@ -115,6 +117,13 @@ class KeyedTable(BatchLog):
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch: store its latest row per key as a segment, then commit it."""
         self.write(latest_versions(rows, self.key, self.order), batch_id)
+        self._compact_if_long()
+
+    def _compact_if_long(self) -> None:
+        snap = self._snapshot()
+        pending = [s for s, held in self.commits().items() if snap is None or min(held) > snap]
+        if len(pending) >= COMPACT_AFTER_SEGMENTS:
+            self.compact()
 
     def merge_many(self, rows: DataFrame, batch_col: str) -> list[int]:
         """Merge every batch of ``rows`` (one per value of ``batch_col``) after the last commit.
@@ -128,6 +137,7 @@ class KeyedTable(BatchLog):
         pending = sorted(int(r[0]) for r in todo.select(batch_col).distinct().collect())
         if pending:
             self.write_segment(self._latest_per_batch(todo, batch_col), pending)
+            self._compact_if_long()
         return pending
 
     def _snapshot(self) -> int | None:

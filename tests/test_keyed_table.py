@@ -41,3 +41,15 @@ def test_uncommitted_batches_are_invisible(spark, tmp_dir):
     log.write(spark.createDataFrame([(1,)], "x int"), 5)
     assert log.committed() == [5]
     assert [r.x for r in log.read_batches().collect()] == [1]
+
+
+def test_many_batches_compact_and_keep_the_latest(spark, tmp_dir, monkeypatch):
+    from reviewprep.sources import keyed_table
+
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_SEGMENTS", 3)
+    table = KeyedTable(spark, tmp_dir, "review_id", ("ingested_at", "_c0"))
+    for i in range(7):
+        table.merge(_rows(spark, [("r1", T0 + dt.timedelta(days=i), i, f"v{i}"), (f"k{i}", T0, i, "x")]), i)
+    assert table._snapshot() is not None
+    got = {r.review_id: r.body for r in table.read().collect()}
+    assert got["r1"] == "v6" and len(got) == 8
