@@ -288,3 +288,28 @@ TRAIN_WEEKDAY_BODY_RATIO_SQL = (
     "SELECT u._c0, u.review_date_day_of_week, CASE WHEN u.n > p.p THEN 1.0 ELSE u.n / nullif(p.p, 0) END "
     f"AS review_body_length FROM ({_TRAIN_USABLE}) u, (SELECT quantile_cont(n, 0.95) AS p FROM ({_TRAIN_USABLE})) p"
 )
+_FLAGS = (
+    f"SELECT {_sql.split_of()} AS split, "
+    f"({_sql.split_of()} = 'train' AND (nullif({_sql.clean('product_title')}, '') IS NULL "
+    f"OR nullif({_sql.clean('review_body')}, '') IS NULL OR nullif(review_date, '') IS NULL)) AS dropped, "
+    "product_category_id, marketplace_id FROM reviews"
+)
+_FLAGS_OUTSIDE_TRAIN = f"(SELECT * FROM ({_FLAGS}) WHERE split <> 'train')"
+_FLAGS_IMPUTED = (
+    "SELECT f.split, f.dropped, "
+    "CASE WHEN f.split <> 'train' THEN coalesce(f.product_category_id, c.v) ELSE f.product_category_id END AS cat, "
+    "CASE WHEN f.split <> 'train' THEN coalesce(f.marketplace_id, m.v) ELSE f.marketplace_id END AS mkt "
+    f"FROM ({_FLAGS}) f "
+    f"LEFT JOIN {_sql.mode_of(_FLAGS_OUTSIDE_TRAIN, 'product_category_id', 'split')} c ON c.split = f.split "
+    f"LEFT JOIN {_sql.mode_of(_FLAGS_OUTSIDE_TRAIN, 'marketplace_id', 'split')} m ON m.split = f.split "
+    "WHERE f.split IS NOT NULL"
+)
+ROW_LOSS_BY_STAGE_SQL = (
+    "SELECT split, count(*) AS n_loaded, CAST(count(*) FILTER (WHERE NOT dropped) AS BIGINT) AS n_after_drop, "
+    f"CAST(count(*) FILTER (WHERE NOT dropped AND cat IN (SELECT id FROM {_sql.CATEGORY_LOOKUP})) AS BIGINT) "
+    "AS n_after_category, "
+    f"CAST(count(*) FILTER (WHERE NOT dropped AND cat IN (SELECT id FROM {_sql.CATEGORY_LOOKUP}) "
+    f"AND mkt IN (SELECT id FROM {_sql.MARKETPLACE_LOOKUP})) AS BIGINT) AS n_output, "
+    f"(SELECT count(*) FROM reviews WHERE {_sql.split_of()} IS NULL) AS n_unrouted "
+    f"FROM ({_FLAGS_IMPUTED}) GROUP BY split"
+)
