@@ -103,22 +103,23 @@ def late_flags(rows: DataFrame, prior_max: F.Column) -> DataFrame:
     """Add ``late``: the review day is more than 30 days before the greatest review day among
     rows landed strictly earlier (earlier micro-batches give ``prior_max``).
 
-    Within the batch, the greatest earlier day is the running maximum over earlier landing days
-    (a small per-day table) combined with a running maximum inside each landing day, a window
-    partitioned by that day; no step orders the whole batch in one task.
+    Within the batch, the greatest earlier day is the running maximum over earlier landing hours
+    (a small table with one row per landing hour) combined with a running maximum inside each
+    landing hour, a window partitioned by that hour; no step orders the whole batch in one task,
+    and even a day holding a large share of the rows is split by hour.
     """
     micros = F.unix_micros("ingested_at")
-    rows = rows.withColumn("__day", F.floor(micros / F.lit(86_400_000_000))).withColumn("__us", micros)
-    per_day = rows.groupBy("__day").agg(F.max("review_day").alias("__day_max"))
-    # One row per landing day of the batch, so ordering this table whole is cheap.
-    before = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select("__day", F.max("__day_max").over(before).alias("__earlier_days_max"))
-    within = Window.partitionBy("__day").orderBy("__us").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("__hour", F.floor(micros / F.lit(3_600_000_000))).withColumn("__us", micros)
+    per_hour = rows.groupBy("__hour").agg(F.max("review_day").alias("__hour_max"))
+    # One row per landing hour of the batch, so ordering this table whole is cheap.
+    before = Window.orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = per_hour.select("__hour", F.max("__hour_max").over(before).alias("__earlier_max"))
+    within = Window.partitionBy("__hour").orderBy("__us").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("__within_max", F.max("review_day").over(within))
-    rows = rows.join(F.broadcast(per_day), "__day", "left")
-    seen = F.greatest(prior_max, F.col("__earlier_days_max"), F.col("__within_max"))
+    rows = rows.join(F.broadcast(per_hour), "__hour", "left")
+    seen = F.greatest(prior_max, F.col("__earlier_max"), F.col("__within_max"))
     late = F.coalesce(F.datediff(seen, F.col("review_day")) > LATE_AFTER_DAYS, F.lit(False))
-    return rows.withColumn("late", late).drop("__day", "__us", "__earlier_days_max", "__within_max")
+    return rows.withColumn("late", late).drop("__hour", "__us", "__earlier_max", "__within_max")
 
 
 def start_daily_counts(

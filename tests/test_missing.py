@@ -68,3 +68,18 @@ def test_group_mode_and_fill(spark):
 def test_group_mode_tie_goes_to_smallest_string(spark):
     df = spark.createDataFrame([("p", "b"), ("p", "a"), ("p", "b"), ("p", "a")], "k string, v string")
     assert group_mode(df, "k", "v").collect()[0].v == "a"
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from reviewprep.operators.skew import hot_key_join
+
+    # Made-up rows: one key holds most rows, others are rare, some keys are NULL or unmatched.
+    left = spark.createDataFrame(
+        [(i, "hot" if i % 4 else f"k{i % 7}") for i in range(400)] + [(1000, None), (1001, "zz")],
+        "id int, k string",
+    )
+    right = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "rk string, v int")
+    for how in ("left", "inner"):
+        got = hot_key_join(left, right, "k", "rk", how, hot_share=0.05)
+        want = left.join(right, left["k"] == right["rk"], how)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
