@@ -9,7 +9,8 @@ from reviewprep.jobs import _inputs as inputs
 from reviewprep.jobs import _sql
 from reviewprep.plans.preprocess import clean_texts
 from reviewprep.sources.keyed_table import KeyedTable
-from reviewprep.storage import input_key, job_dir
+from reviewprep.sources.tables import input_signature, table_path
+from reviewprep.storage import job_dir
 
 # Columns of the merged table.
 MERGED_COLUMNS = (
@@ -41,13 +42,15 @@ def review_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the routed, cleaned review rows into the keyed table, one landing day per batch.
 
-    Each UTC landing day is its own batch folder, committed in the table's log; a rerun
-    resumes after the last committed day. Returns the table: one row per review id.
+    Each UTC landing day is its own batch, committed in the table's log; a rerun over the same
+    input resumes after the last committed day (changed input files start a new table).
+    Returns the table: one row per review id.
     """
     rows = clean_texts(inputs.routed(spark, data_dir)).select(
         *MERGED_COLUMNS, landing_day().alias("__landing_day")
     )
-    table = review_table(spark, f"{job_dir(spark, 'merge_review_batches')}/{input_key(data_dir)}/table")
+    key = input_signature(spark, table_path(data_dir, "reviews"))
+    table = review_table(spark, f"{job_dir(spark, 'merge_review_batches')}/{key}/table")
     table.merge_many(rows, "__landing_day")
     return table.read().select(*MERGED_COLUMNS)
 

@@ -10,7 +10,8 @@ from reviewprep.jobs import _inputs as inputs
 from reviewprep.ml import helpfulness, language
 from reviewprep.operators.lookup import key_known
 from reviewprep.plans.preprocess import TRAIN, clean_texts, preprocess
-from reviewprep.storage import input_key, job_dir
+from reviewprep.sources.tables import input_signature, table_path
+from reviewprep.storage import job_dir
 
 VOTES = ("helpful_votes", "total_votes")
 # Share of rows with a known marketplace held out to measure the inference's accuracy.
@@ -28,7 +29,10 @@ def _features_with_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{job_dir(spark, 'helpfulness_classifier')}/{input_key(data_dir)}/model"
+    key = input_signature(
+        spark, *[table_path(data_dir, t) for t in ("reviews", "categories", "marketplaces")]
+    )
+    return f"{job_dir(spark, 'helpfulness_classifier')}/{key}/model"
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

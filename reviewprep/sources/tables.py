@@ -54,6 +54,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
+def input_signature(spark: SparkSession, *paths: str) -> str:
+    """A short name that changes whenever a file under ``paths`` is added, removed or changed
+    (names, sizes and modification times; contents are not read)."""
+    parts = []
+    for path in paths:
+        files = (
+            spark.read.format("binaryFile")
+            .load(path)
+            .select("path", "length", "modificationTime")
+            .orderBy("path")
+            .collect()
+        )
+        parts.append(path + "|" + "|".join(f"{r.path}:{r.length}:{r.modificationTime}" for r in files))
+    return input_key("||".join(parts))
+
+
 # Tables already checked in this application: (application id, path, partitions) -> path read.
 _BALANCED: dict[tuple[str, str, int], str] = {}
 
@@ -76,15 +92,7 @@ def read_balanced(spark: SparkSession, path: str, min_partitions: int | None = N
     if df.rdd.getNumPartitions() >= target:
         _BALANCED[(spark.sparkContext.applicationId, path, target)] = path
         return df
-    files = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
-    )
-    signature = path + "|" + "|".join(f"{r.path}:{r.length}:{r.modificationTime}" for r in files)
-    copy = f"{shared_dir(spark)}/reviewprep/balanced/{input_key(signature)}-{target}"
+    copy = f"{shared_dir(spark)}/reviewprep/balanced/{input_signature(spark, path)}-{target}"
     try:
         out = spark.read.parquet(copy)
     except Exception as exc:
