@@ -313,3 +313,67 @@ ROW_LOSS_BY_STAGE_SQL = (
     f"(SELECT count(*) FROM reviews WHERE {_sql.split_of()} IS NULL) AS n_unrouted "
     f"FROM ({_FLAGS_IMPUTED}) GROUP BY split"
 )
+
+_STAGE_COLUMNS = (
+    "_c0", "ingested_at", "review_id", "product_id", "product_parent", "product_title", "vine",
+    "verified_purchase", "review_headline", "review_body", "review_date", "marketplace_id",
+    "product_category_id", "helpful_votes", "total_votes",
+)
+_STAGE_INITIAL = (
+    "SELECT split, _c0, ingested_at, nullif(review_id, '') AS review_id, "
+    "nullif(product_id, '') AS product_id, product_parent, "
+    f"nullif({_sql.clean('product_title')}, '') AS product_title, nullif(vine, '') AS vine, "
+    "nullif(verified_purchase, '') AS verified_purchase, "
+    f"nullif({_sql.clean('review_headline')}, '') AS review_headline, "
+    f"nullif({_sql.clean('review_body')}, '') AS review_body, nullif(review_date, '') AS review_date, "
+    f"marketplace_id, product_category_id, helpful_votes, total_votes FROM {_sql.ROUTED}"
+)
+_STAGE_OUTSIDE_TRAIN = "(SELECT * FROM s0 WHERE split <> 'train')"
+_STAGE_CLEANED = (
+    "SELECT s0.* REPLACE ("
+    + ", ".join(
+        f"CASE WHEN s0.split <> 'train' THEN coalesce(s0.{c}, m{i}.v) ELSE s0.{c} END AS {c}"
+        for i, c in enumerate(MODE_COLUMNS)
+    )
+    + ", coalesce(s0.product_title, '') AS product_title, "
+    "coalesce(s0.review_headline, '') AS review_headline, coalesce(s0.review_body, '') AS review_body) "
+    "FROM s0 "
+    + " ".join(
+        f"LEFT JOIN {_sql.mode_of(_STAGE_OUTSIDE_TRAIN, c, 'split')} m{i} ON m{i}.split = s0.split"
+        for i, c in enumerate(MODE_COLUMNS)
+    )
+    + " WHERE NOT (s0.split = 'train' AND (s0.product_title IS NULL OR s0.review_body IS NULL "
+    "OR s0.review_date IS NULL))"
+)
+_STAGE_JOINED = (
+    "SELECT s1.*, c.product_category, m.marketplace FROM s1 "
+    f"JOIN {_sql.CATEGORY_LOOKUP} c ON c.id = s1.product_category_id "
+    f"JOIN {_sql.MARKETPLACE_LOOKUP} m ON m.id = s1.marketplace_id"
+)
+_STAGE_FILLED = "SELECT * REPLACE (coalesce(nullif(marketplace, ''), 'UNDEFINED') AS marketplace) FROM s2"
+
+
+def _stage_report(stage: str, source: str, columns) -> str:
+    entries = ", ".join(
+        f"{{'column_name': '{c}', 'n_missing': CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT)}}"
+        for c in columns
+    )
+    return (
+        f"SELECT stage, split, unnest(l, recursive := true), n_rows FROM (SELECT '{stage}' AS stage, "
+        f"split, count(*) AS n_rows, [{entries}] AS l FROM {source} GROUP BY split)"
+    )
+
+
+MISSING_REPORT_BY_STAGE_SQL = (
+    f"WITH s0 AS ({_STAGE_INITIAL}), s1 AS ({_STAGE_CLEANED}), s2 AS ({_STAGE_JOINED}), "
+    f"s3 AS ({_STAGE_FILLED}) "
+    + " UNION ALL ".join(
+        _stage_report(stage, src, cols)
+        for stage, src, cols in (
+            ("initial", "s0", _STAGE_COLUMNS),
+            ("after_cleaning", "s1", _STAGE_COLUMNS),
+            ("after_joining", "s2", (*_STAGE_COLUMNS, "product_category", "marketplace")),
+            ("after_marketplace", "s3", (*_STAGE_COLUMNS, "product_category", "marketplace")),
+        )
+    )
+)

@@ -1,4 +1,4 @@
-"""Model jobs judged on held-out rows."""
+"""Model jobs evaluated on held-out rows."""
 
 import os
 

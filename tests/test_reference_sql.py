@@ -17,6 +17,7 @@ CASES = {
     "category_counts": (preprocess.category_review_counts, preprocess.CATEGORY_REVIEW_COUNTS_SQL),
     "by_weekday": (preprocess.reviews_by_weekday, preprocess.REVIEWS_BY_WEEKDAY_SQL),
     "row_loss": (preprocess.row_loss_by_stage, preprocess.ROW_LOSS_BY_STAGE_SQL),
+    "stage_report": (preprocess.missing_report_by_stage, preprocess.MISSING_REPORT_BY_STAGE_SQL),
     "json_records": (io.scan_json_records, io.SCAN_JSON_RECORDS_SQL),
     "json_columns": (io.scan_json_columns, io.SCAN_JSON_COLUMNS_SQL),
     "write_csv": (io.write_splits_csv_job, io.WRITE_SPLITS_CSV_SQL),
