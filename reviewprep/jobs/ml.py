@@ -25,6 +25,7 @@ def _features_with_votes(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.categories(spark, data_dir),
         inputs.marketplaces(spark, data_dir),
         keep=VOTES,
+        checkpoint=True,
     )
 
 

@@ -29,11 +29,15 @@ from reviewprep.plans.preprocess import (
 
 
 def preprocess_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-split feature table (split plus the twelve feature columns)."""
+    """The per-split feature table (split plus the twelve feature columns).
+
+    The cleaned rows are checkpointed to the shared folder, so texts are cleaned once.
+    """
     return preprocess(
         inputs.routed(spark, data_dir),
         inputs.categories(spark, data_dir),
         inputs.marketplaces(spark, data_dir),
+        checkpoint=True,
     )
 
 
@@ -49,6 +53,7 @@ def fit_on_train_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.categories(spark, data_dir),
         inputs.marketplaces(spark, data_dir),
         fit_on_train=True,
+        checkpoint=True,
     )
 
 
@@ -59,6 +64,7 @@ def preprocess_keep_unknown_keys(spark: SparkSession, data_dir: str) -> DataFram
         inputs.categories(spark, data_dir),
         inputs.marketplaces(spark, data_dir),
         keep_unknown_keys=True,
+        checkpoint=True,
     )
 
 

@@ -39,6 +39,7 @@ from reviewprep.operators.missing import (
     impute_constant,
     impute_mode,
 )
+from reviewprep.storage import shared_dir
 
 TRAIN = "train"
 TEXT_COLUMNS = ("product_title", "review_headline", "review_body")
@@ -215,6 +216,7 @@ def preprocess(
     keep_unknown_keys: bool = False,
     keep: Sequence[str] = (),
     max_runs: int | None = None,
+    checkpoint: bool = False,
 ) -> DataFrame:
     """The whole preprocessing over routed rows (``split`` plus the raw review columns).
 
@@ -222,8 +224,15 @@ def preprocess(
     ``fit_on_train`` takes every mode and percentile from train and applies them to all splits.
     ``keep_unknown_keys`` keeps rows whose keys are NULL or unknown and adds both names.
     ``keep`` passes further input columns through; ``max_runs`` caps the symbol deletion.
+
+    With ``checkpoint`` the cleaned rows are written once to the session's checkpoint folder
+    (an eager, reliable checkpoint) and both the statistics and the output read them there:
+    every text is cleaned once and the output's lineage starts at the checkpoint.
     """
     cleaned = cleaned_rows(routed, categories, marketplaces, fit_on_train, keep_unknown_keys, max_runs)
+    if checkpoint:
+        shared_dir(cleaned.sparkSession)
+        cleaned = cleaned.checkpoint(eager=True)
     return features_from_cleaned(cleaned, fit_on_train, keep_unknown_keys, keep)
 
 

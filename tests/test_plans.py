@@ -10,7 +10,17 @@ def _plan(df) -> str:
 
 
 def test_preprocess_plan_is_native_and_partitioned(spark, data_root):
-    plan = _plan(preprocess.preprocess_table(spark, os.path.join(data_root, "sf0.001")))
+    from reviewprep.jobs import _inputs as inputs
+    from reviewprep.plans.preprocess import preprocess as build
+
+    path = os.path.join(data_root, "sf0.001")
+    lazy = build(inputs.routed(spark, path), inputs.categories(spark, path), inputs.marketplaces(spark, path))
+    plan = _plan(lazy)
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "SinglePartition" not in plan
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    plan = _plan(preprocess.preprocess_table(spark, path))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
     assert "BroadcastHashJoin" in plan
