@@ -16,6 +16,7 @@ from reviewprep.plans.preprocess import FEATURE_COLUMNS, cleaned_rows, features_
 from reviewprep.sources.shards import load_splits
 from reviewprep.sources.sinks import read_splits_csv, write_splits_csv
 from reviewprep.sources.tables import REVIEW_COLUMNS
+from reviewprep.storage import shared_dir
 
 # Types of the written feature columns (the split comes from the folder names).
 FEATURE_SCHEMA = T.StructType(
@@ -40,21 +41,35 @@ def _routed_columns(reviews: DataFrame) -> DataFrame:
     return reviews.select("split", *[c for c in REVIEW_COLUMNS if c != "source_file"])
 
 
-def missing_report_folder(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The missing-value report of the raw, uncleaned splits of an input folder."""
+def load_routed(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Routed raw rows of an input folder, parsed once, and both lookups.
+
+    The rows are checkpointed to the session's checkpoint folder right after loading: CSV is
+    parsed once however many passes follow, and later passes read a splittable columnar copy.
+    """
     loaded = load_splits(spark, input_dir)
-    return missing_report(_routed_columns(loaded.reviews), by=["split"])
+    shared_dir(spark)
+    rows = _routed_columns(loaded.reviews).checkpoint(eager=True)
+    return rows, loaded.categories, loaded.marketplaces
 
 
-def preprocess_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Preprocess an input folder and write it as CSV under ``output_dir/split=<name>/``.
+def missing_report_folder(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The missing-value report of the raw, uncleaned splits of an input folder."""
+    rows, _, _ = load_routed(spark, input_dir)
+    return missing_report(rows, by=["split"])
 
-    Returns the written rows as read back ("" stays "", so the rows equal what was written).
-    """
-    loaded = load_splits(spark, input_dir)
-    cleaned = cleaned_rows(_routed_columns(loaded.reviews), loaded.categories, loaded.marketplaces)
+
+def preprocess_loaded(
+    spark: SparkSession,
+    rows: DataFrame,
+    categories: DataFrame,
+    marketplaces: DataFrame,
+    output_dir: str,
+) -> DataFrame:
+    """Preprocess routed raw rows and write them under ``output_dir/split=<name>/``."""
+    cleaned = cleaned_rows(rows, categories, marketplaces)
     # Statistics and output both read the cleaned rows: keep them for the write, so each text is
-    # cleaned once; lost cached blocks are recomputed from the input.
+    # cleaned once; lost cached blocks are recomputed from the checkpointed input.
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_splits_csv(features_from_cleaned(cleaned), output_dir)
@@ -65,10 +80,20 @@ def preprocess_folder(spark: SparkSession, input_dir: str, output_dir: str) -> D
     )
 
 
+def preprocess_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Preprocess an input folder and write it as CSV under ``output_dir/split=<name>/``.
+
+    Returns the written rows as read back ("" stays "", so the rows equal what was written).
+    """
+    rows, categories, marketplaces = load_routed(spark, input_dir)
+    return preprocess_loaded(spark, rows, categories, marketplaces, output_dir)
+
+
 def report_then_preprocess_folder(
     spark: SparkSession, input_dir: str, output_dir: str, report_dir: str
 ) -> DataFrame:
-    """Both entry points in order: the raw missing-value report (written as Parquet to
-    ``report_dir``), then the preprocessing written to ``output_dir``."""
-    missing_report_folder(spark, input_dir).write.mode("overwrite").parquet(report_dir)
-    return preprocess_folder(spark, input_dir, output_dir)
+    """Both entry points in order, over one load: the raw missing-value report (written as
+    Parquet to ``report_dir``), then the preprocessing written to ``output_dir``."""
+    rows, categories, marketplaces = load_routed(spark, input_dir)
+    missing_report(rows, by=["split"]).write.mode("overwrite").parquet(report_dir)
+    return preprocess_loaded(spark, rows, categories, marketplaces, output_dir)
