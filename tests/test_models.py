@@ -37,3 +37,18 @@ def test_stage_reports_agree_with_row_losses(spark, data_root):
             "after_marketplace": loss[r.split].n_output,
         }[r.stage]
         assert r.n_rows == expected and r.n_missing == 0
+
+
+def test_helpfulness_reports_cover_the_labelled_rows(spark, data_root):
+    from reviewprep.ml import helpfulness
+
+    path = os.path.join(data_root, "sf0.001")
+    trained = ml.helpfulness_classifier_train(spark, path).collect()
+    scored = {r.split: r for r in ml.helpfulness_classifier_score(spark, path).collect()}
+    labelled = helpfulness.with_label(ml._features_with_votes(spark, path))
+    counts = {r.split: r["count"] for r in labelled.groupBy("split").count().collect()}
+    assert [r.split for r in trained] == ["train"] and trained[0].n_rows == counts["train"]
+    assert set(scored) == {"test", "validation"}
+    for split, r in scored.items():
+        assert r.n_rows == counts[split]
+        assert 0.0 <= r.accuracy <= 1.0 and (r.auc is None or 0.0 <= r.auc <= 1.0)
