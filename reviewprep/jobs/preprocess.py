@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +11,14 @@ from reviewprep.operators._stats import attach_stats
 from reviewprep.operators.features import ratio
 from reviewprep.operators.lookup import key_known, lookup_join
 from reviewprep.operators.missing import empty_to_null, impute_mode
-from reviewprep.operators.profile import missing_report
 from reviewprep.functions.dates import day_of_week
 from reviewprep.functions.routing import split_of_file
 from reviewprep.plans.preprocess import (
     MODE_COLUMNS,
+    TEXT_COLUMNS,
     TRAIN,
+    UNDEFINED_MARKETPLACE,
     drop_incomplete_train,
-    fill_marketplace_name,
     incomplete_after_cleaning,
     initial_stage,
     join_lookups,
@@ -129,33 +128,71 @@ def reviews_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Checkpoints of the per-stage report, in order.
+STAGES = ("initial", "after_cleaning", "after_joining", "after_marketplace")
+NAME_COLUMNS = ("product_category", "marketplace")
+
+
 def missing_report_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing-value counts per split and column at four checkpoints of the preprocessing."""
-    # Every stage starts from the cleaned rows; they are cleaned once and kept while the four
-    # small reports (one row per stage, split and column) are computed, then released.
-    initial = initial_stage(inputs.routed(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cleaned = missing_policy(initial)
-        joined = join_lookups(
-            cleaned, inputs.categories(spark, data_dir), inputs.marketplaces(spark, data_dir)
-        )
-        filled = fill_marketplace_name(joined)
-        stages = [
-            ("initial", initial),
-            ("after_cleaning", cleaned),
-            ("after_joining", joined),
-            ("after_marketplace", filled),
-        ]
-        reports = [
-            missing_report(df).select(F.lit(name).alias("stage"), "*") for name, df in stages
+    """Missing-value counts per split and column at four checkpoints of the preprocessing.
+
+    One pass: each cleaned row carries its values as of the first checkpoint and as filled
+    afterwards, whether the train drop removes it, and whether both lookup keys are known
+    (left joins that keep every row); a single aggregation then counts every checkpoint and
+    column, and only that small result is reshaped.
+    """
+    initial = initial_stage(inputs.routed(spark, data_dir))
+    columns = [c for c in initial.columns if c != "split"]
+    df = initial.select("split", *columns, *[F.col(c).alias(f"__init_{c}") for c in columns])
+    outside_train = F.col("split") != TRAIN
+    df = impute_mode(df, MODE_COLUMNS, by=["split"], where=outside_train, fit=df.where(outside_train))
+    dropped = (F.col("split") == TRAIN) & (
+        F.col("product_title").isNull() | F.col("review_body").isNull() | F.col("review_date").isNull()
+    )
+    df = df.withColumn("__kept", ~dropped)
+    df = df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in TEXT_COLUMNS})
+    df = key_known(df, inputs.categories(spark, data_dir), "product_category_id", "__cat")
+    df = key_known(df, inputs.marketplaces(spark, data_dir), "marketplace_id", "__mkt")
+    df = lookup_join(df, inputs.categories(spark, data_dir), "product_category_id", how="left")
+    df = lookup_join(df, inputs.marketplaces(spark, data_dir), "marketplace_id", how="left")
+    kept, joined = F.col("__kept"), F.col("__kept") & F.col("__cat") & F.col("__mkt")
+    filled_name = F.coalesce(F.nullif("marketplace", F.lit("")), F.lit(UNDEFINED_MARKETPLACE))
+    aggs = [
+        F.count(F.lit(1)).alias("r__initial"),
+        F.count_if(kept).alias("r__after_cleaning"),
+        F.count_if(joined).alias("r__after_joining"),
+    ]
+    for c in columns:
+        aggs += [
+            F.count_if(F.col(f"__init_{c}").isNull()).alias(f"m__initial__{c}"),
+            F.count_if(kept & F.col(c).isNull()).alias(f"m__after_cleaning__{c}"),
+            F.count_if(joined & F.col(c).isNull()).alias(f"m__after_joining__{c}"),
         ]
-        out = reports[0]
-        for r in reports[1:]:
-            out = out.unionByName(r)
-        out = out.select("stage", "split", "column_name", "n_missing", "n_rows")
-        return spark.createDataFrame(out.collect(), out.schema)
-    finally:
-        initial.unpersist()
+    for c in NAME_COLUMNS:
+        aggs.append(F.count_if(joined & F.col(c).isNull()).alias(f"m__after_joining__{c}"))
+    aggs.append(F.count_if(joined & filled_name.isNull()).alias("m__after_marketplace__marketplace"))
+    wide = df.groupBy("split").agg(*aggs)
+
+    def entry(stage: str, rows: str, column: str, missing: str) -> F.Column:
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            F.lit(column).alias("column_name"),
+            F.col(missing).cast("bigint").alias("n_missing"),
+            F.col(rows).cast("bigint").alias("n_rows"),
+        )
+
+    entries = []
+    for stage in STAGES:
+        rows = "r__after_joining" if stage == "after_marketplace" else f"r__{stage}"
+        stage_columns = [*columns, *(NAME_COLUMNS if stage in STAGES[2:] else ())]
+        for c in stage_columns:
+            source = "after_joining" if stage == "after_marketplace" else stage
+            if stage == "after_marketplace" and c == "marketplace":
+                source = "after_marketplace"
+            entries.append(entry(stage, rows, c, f"m__{source}__{c}"))
+    return wide.select("split", F.explode(F.array(*entries)).alias("e")).select(
+        "e.stage", "split", "e.column_name", "e.n_missing", "e.n_rows"
+    )
 
 
 def row_loss_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
