@@ -2,7 +2,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import types as T
 
 from reviewprep.sources.lookups import read_category_json, read_marketplace_json
