@@ -12,10 +12,16 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
-    On a cluster this must be set to a folder every executor can reach. A local session
-    without one gets a fresh folder of its own, which is also registered as its checkpoint dir.
+    On a cluster this must be set to a folder every executor can reach; the context's
+    checkpoint folder is set to it when missing. A local session without one gets a fresh
+    folder of its own, which is also registered as its checkpoint dir.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d and not sc.getCheckpointDir():
+        # Set on the session after the context started: make DataFrame.checkpoint use it too.
+        sc.setCheckpointDir(d)
+    d = d or sc.getCheckpointDir()
     if d:
         return d.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
