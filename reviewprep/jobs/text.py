@@ -10,7 +10,7 @@ from reviewprep.jobs import _inputs as inputs
 from reviewprep.jobs import _sql
 from reviewprep.plans.preprocess import TEXT_COLUMNS
 
-# The cap on deleted symbol runs that reproduces the original job's cleaning exactly.
+# The number of symbol runs the capped cleaning variant deletes from each value.
 ORIGINAL_SYMBOL_RUN_CAP = 32
 # Quantiles reported by the approximate length profile.
 LENGTH_QUANTILES = (0.5, 0.9, 0.95, 0.99)
