@@ -21,8 +21,15 @@ DISTINCT_RSD = 0.02
 HEAVY_SUPPORT = 0.0075
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_versions(inputs.reviews(spark, data_dir))
+def _latest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Latest version of each review, keeping only ``columns`` (plus the key and ordering).
+
+    The whole kept row travels through the per-review aggregation, and Spark cannot prune
+    fields inside it, so unneeded columns (long texts above all) are dropped before it.
+    """
+    fixed = ("review_id", "ingested_at", "_c0")
+    keep = [*fixed, *[c for c in columns if c not in fixed]]
+    return latest_versions(inputs.reviews(spark, data_dir).select(*keep))
 
 
 def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +38,11 @@ def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Partial aggregation reduces each product map-side, so a product with a large share of the
     reviews does not concentrate rows in one task.
     """
-    df = _latest(spark, data_dir).where(F.col("product_id").isNotNull()).select(
+    latest = _latest(
+        spark, data_dir, "product_id", "vine", "verified_purchase", "helpful_votes",
+        "total_votes", "review_body", "review_date",
+    )
+    df = latest.where(F.col("product_id").isNotNull()).select(
         "product_id",
         "vine",
         "verified_purchase",
@@ -59,7 +70,9 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rank() <= 10`` lets Spark insert a per-partition group limit before the window's shuffle,
     so only candidate products per partition reach the final ranking.
     """
-    df = route_splits(_latest(spark, data_dir)).where(F.col("product_id").isNotNull())
+    df = route_splits(_latest(spark, data_dir, "source_file", "product_id")).where(
+        F.col("product_id").isNotNull()
+    )
     counts = df.groupBy("split", "product_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     w = Window.partitionBy("split").orderBy(F.col("n_reviews").desc())
     ranked = counts.withColumn("rank", F.rank().over(w).cast("int"))
@@ -79,7 +92,9 @@ def daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review month and marketplace over the latest versions: votes and helpful share."""
-    df = _latest(spark, data_dir).select(
+    df = _latest(
+        spark, data_dir, "review_date", "marketplace_id", "helpful_votes", "total_votes"
+    ).select(
         F.trunc(parse_review_date("review_date"), "month").alias("month"),
         "marketplace_id",
         "helpful_votes",
