@@ -32,6 +32,15 @@ def symbols(c: str) -> str:
     return f"regexp_replace({c}, '{SYMBOL_RE}', '', 'g')"
 
 
+KEEP_CLASS = r"\p{L}\p{N}\p{Z}\x08-\x0D\x1C-\x1F\x85_''.,;()"
+
+
+def symbols_capped(c: str, runs: int) -> str:
+    """Delete only the first ``runs`` runs: the prefix spanning them is cleaned, the rest kept."""
+    head = f"regexp_extract({c}, '^(?:[{KEEP_CLASS}]*[^{KEEP_CLASS}]+){{0,{runs}}}')"
+    return f"(regexp_replace({head}, '{SYMBOL_RE}', '', 'g') || substr({c}, length({head}) + 1))"
+
+
 def clean(c: str) -> str:
     return symbols(emoji(html(c)))
 

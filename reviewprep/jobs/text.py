@@ -181,6 +181,13 @@ STRIP_SYMBOLS_SQL = (
     + ", ".join(f"{_sql.symbols(c)} AS {c}" for c in TEXT_COLUMNS)
     + " FROM reviews"
 )
+STRIP_SYMBOLS_CAPPED_SQL = (
+    "SELECT _c0, "
+    + ", ".join(
+        f"{_sql.symbols_capped(c, ORIGINAL_SYMBOL_RUN_CAP)} AS {c}" for c in TEXT_COLUMNS
+    )
+    + " FROM reviews"
+)
 CLEAN_TEXT_COLUMNS_SQL = (
     "SELECT _c0, "
     + ", ".join(f"{_sql.clean(c)} AS {c}" for c in TEXT_COLUMNS)

@@ -24,6 +24,7 @@ CASES = {
     "html": (text.strip_html_job, text.STRIP_HTML_SQL),
     "emoji": (text.strip_emoji_job, text.STRIP_EMOJI_SQL),
     "symbols": (text.strip_symbols_job, text.STRIP_SYMBOLS_SQL),
+    "symbols_capped": (text.strip_symbols_capped_job, text.STRIP_SYMBOLS_CAPPED_SQL),
     "clean": (text.clean_text_columns, text.CLEAN_TEXT_COLUMNS_SQL),
     "cleaning_impact": (text.text_cleaning_impact, text.TEXT_CLEANING_IMPACT_SQL),
     "length_profile": (text.text_length_profile, text.TEXT_LENGTH_PROFILE_SQL),
