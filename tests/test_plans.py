@@ -37,3 +37,15 @@ def test_top_products_limits_before_the_shuffle(spark, data_root):
     df = reports.top_products(spark, os.path.join(data_root, "sf0.001"))
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_group_mode_fill_broadcasts_hot_keys(spark):
+    from reviewprep.operators.group import impute_group_mode
+
+    # Made-up rows: one product holds most of the reviews.
+    rows = [(i, "hot" if i % 3 else f"p{i}", None if i % 5 == 0 else i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "_c0 int, product_id string, product_parent int")
+    filled = impute_group_mode(df, "product_id", "product_parent", fallback=-1)
+    plan = _plan(filled)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "LeftAnti" in plan
+    assert filled.count() == 60 and filled.where("product_parent IS NULL").count() == 0
