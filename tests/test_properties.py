@@ -23,3 +23,20 @@ def test_imputation_and_ratios(spark, data):
     assert all(r.t_length is None or 0.0 <= r.t_length <= 1.0 for r in ratios)
     again = length_ratio(df.repartition(3), ["t"]).collect()
     assert sorted(map(str, ratios)) == sorted(map(str, again))
+
+
+# Characters that exercise every cleaning rule: tag brackets, line breaks, emoji, CJK, kept
+# letters, digits, spaces and punctuation, and deleted symbols.
+TEXT_ALPHABET = ["<", ">", "\n", "\r", "a", "é", "7", " ", "\xa0", "_", "'", ".", "!", "$", "😀", "🤔", "日", "★"]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=14), min_size=1, max_size=40))
+def test_emptiness_shortcut_matches_cleaning(spark, values):
+    from pyspark.sql import functions as F
+
+    from reviewprep.functions.text import clean_text, cleans_to_empty
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    rows = df.select((clean_text("s") == F.lit("")).alias("a"), cleans_to_empty("s").alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
