@@ -38,3 +38,9 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iter
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def rows_of(table: pa.Table, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a collected table in parts with about a megabyte of text."""
+    for batch in table.to_batches():
+        yield from slices(batch, column)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewprep.llm._tables import slices
+from reviewprep.llm._tables import rows_of, slices
 from reviewprep.llm.words import mix, span_hashes, text_bytes, windows, word_spans
 
 _BYTES = np.arange(256)
@@ -140,8 +140,9 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality").toArrow()
     if not rows.num_rows:
         return LineModel(np.zeros(line_features(pa.array([""]))[0].shape[1]), np.zeros((2, 2)))
-    features, _, bounds = line_features(rows["text"].combine_chunks())
-    return LineModel.fit(features, bounds, rows["quality"].to_numpy())
+    parts = [line_features(part["text"]) for part in rows_of(rows, "text")]
+    lines = np.concatenate([np.diff(bounds) for _, _, bounds in parts])
+    return LineModel.fit(np.concatenate([features for features, _, _ in parts]), np.concatenate([[0], np.cumsum(lines)]), rows["quality"].to_numpy())
 
 
 def with_score(docs: DataFrame, model: LineModel) -> DataFrame:

@@ -8,7 +8,7 @@ squares over the whole corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from reviewprep.llm._tables import slices, stored
+from reviewprep.llm._tables import rows_of, slices, stored
 from reviewprep.llm.line_quality import line_features
 from reviewprep.llm.words import mix, word_hashes
 
@@ -54,11 +54,10 @@ class DomainModel:
     def __init__(self, words: np.ndarray, word_weights: np.ndarray, line_weights: np.ndarray):
         self.words, self.word_weights, self.line_weights = words, word_weights, line_weights
 
-    def _known(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, text, count = _word_features(texts)
+    def _known(self, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
         hit = self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
-        return at[hit], text[hit], count
+        return at[hit], text[hit]
 
     def _posteriors(self, at: np.ndarray, text: np.ndarray, lines: np.ndarray) -> np.ndarray:
         scores = lines @ self.line_weights
@@ -69,20 +68,27 @@ class DomainModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each domain for each text, and the texts' numbers of words."""
-        at, text, count = self._known(texts)
-        return self._posteriors(at, text, _line_means(texts)), count
+        hashes, text, count = _word_features(texts)
+        return self._posteriors(*self._known(hashes, text), _line_means(texts)), count
 
     @classmethod
-    def fit(cls, texts: pa.Array, domain: np.ndarray, domains: int, steps: int = 200, decay: float = 1e-4) -> DomainModel:
-        hashes, _, _ = _word_features(texts)
+    def fit(cls, parts: Iterable[pa.Array], domain: np.ndarray, domains: int, steps: int = 200, decay: float = 1e-4) -> DomainModel:
+        """Fit by maximum likelihood with a squared penalty to texts, given in parts."""
+        hashes, text, lines, n = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [_line_means(pa.array([], pa.string()))], 0
+        for texts in parts:
+            found, which, _ = _word_features(texts)
+            hashes.append(found)
+            text.append(which + n)
+            lines.append(_line_means(texts))
+            n += len(texts)
+        hashes, text, lines = map(np.concatenate, (hashes, text, lines))
         words, documents = np.unique(hashes, return_counts=True)
         words = words[documents >= LEAST_DOCUMENTS]
-        lines = _line_means(texts)
         model = cls(words, np.zeros((len(words), domains)), np.zeros((lines.shape[1], domains)))
-        at, text, _ = model._known(texts)
+        at, text = model._known(hashes, text)
         moments = np.zeros((2, len(words) + lines.shape[1], domains))
         for step in range(1, steps + 1):
-            missing = (np.eye(domains)[domain] - model._posteriors(at, text, lines)) / max(1, len(texts))
+            missing = (np.eye(domains)[domain] - model._posteriors(at, text, lines)) / max(1, n)
             by_word = np.stack([np.bincount(at, missing[text, d], len(words)) for d in range(domains)], axis=1)
             gradient = np.concatenate([by_word - decay * model.word_weights, lines.T @ missing - decay * model.line_weights])
             moments = np.array([0.9, 0.99]).reshape(2, 1, 1) * moments + np.array([0.1, 0.01]).reshape(2, 1, 1) * np.stack([gradient, gradient**2])
@@ -97,8 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, domain: Column, domains: int, docu
     chosen = labels.select("doc_id", domain.cast("int").alias("domain")).where("domain is not null")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain").toArrow()
-    texts = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())
-    return DomainModel.fit(texts, rows["domain"].to_numpy(), domains)
+    return DomainModel.fit((part["text"] for part in rows_of(rows, "text")), rows["domain"].to_numpy(), domains)
 
 
 def rates(posteriors: np.ndarray, pulls: list[np.ndarray]) -> np.ndarray:

@@ -22,13 +22,16 @@ from reviewprep.llm.words import mix, windows, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: A pair at the least similarity shares a band of 4 samples with probability 0.41, so at least one
-#: of 16 bands with 0.9998.
-BANDS, BAND_SAMPLES = 16, 4
-#: A word in more than this share of documents counts as common and gets a lower weight.
-COMMON = 0.02
+#: A pair at the least similarity shares a band of 5 samples with probability 0.33, so at least one of
+#: 20 bands with 0.9997.
+BANDS, BAND_SAMPLES = 20, 5
+#: Comparing goes on while at least this share of a round's pairs is similar.
+LEAST_YIELD = 0.001
+#: A word in more than this share of documents counts as common and gets a lower weight. A lower bound
+#: would also mark the words of a large group of copies, and a copy's changes would then outweigh them.
+COMMON = 0.2
 #: The weight of a word that every document has; others rise to 1 as words become rarer.
-LEAST_WEIGHT = 0.5
+LEAST_WEIGHT = 0.7
 _SLOTS = 1 << 16
 
 
@@ -116,12 +119,19 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray) ->
         return out
     log_weight, start = np.log(weights).astype(np.float32), bounds[full]
     picks = np.empty((BANDS * BAND_SAMPLES, len(full)), np.uint64)
-    slots = [(shingles >> np.uint64(16 * i)).astype(np.uint16) for i in range(4)]
-    for i, (r, log_c, beta) in enumerate(zip(*_draws())):
-        slot = slots[i % 4]
-        r, beta = r[slot], beta[slot]
-        least = log_c[slot] - r * (np.floor(log_weight / r + beta) - beta + 1)
-        picks[i] = np.minimum.reduceat(least, start).view(np.uint32)
+    slots = [(shingles >> np.uint64(16 * i)).astype(np.uint16).astype(np.intp) for i in range(4)]
+    r, log_c, beta, t = np.empty((4, len(shingles)), np.float32)
+    for i, draws in enumerate(zip(*_draws())):
+        for values, drawn in zip((r, log_c, beta), draws):
+            np.take(drawn, slots[i % 4], out=values, mode="clip")
+        np.divide(log_weight, r, out=t)
+        t += beta
+        np.floor(t, out=t)
+        t -= beta
+        t += 1
+        t *= r
+        log_c -= t
+        picks[i] = np.minimum.reduceat(log_c, start).view(np.uint32)
     for band in range(BANDS):
         key = np.full(len(full), band + 1, np.uint64)
         for pick in picks[band * BAND_SAMPLES : (band + 1) * BAND_SAMPLES]:
@@ -162,10 +172,11 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     named by its smallest doc_id. Equal texts are one node of that graph. Texts without a word, null
     ones too, are classes of their own. A null doc_id is not allowed.
 
-    In each band the members of a bucket are compared with hubs, not with each other. A hub is a
-    member that shares most buckets with others, which near copies of one text do with that text.
-    Members that are not yet in a class with the whole bucket meet twice as many hubs in the next
-    round, until none are left to compare.
+    In each band the members of a bucket are compared with a hub, not with each other. The hub is the
+    member that shares most buckets with others, as the original of many copies does. Buckets that
+    still hold several classes then get another hub. This ends when a round finds next to nothing
+    (`LEAST_YIELD`): what is left are texts with a common core that are less alike than ``least``, and
+    comparing all of them with each other would grow with the square of their number.
     """
     weights = common_words(docs)
 
@@ -185,33 +196,31 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     shared = members.groupBy("bucket").count().where("count > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     degree = members.groupBy("node").agg(F.sum("count").alias("degree"))
-    members = stored(members.select("bucket", "node").join(degree, "node"), "bucket-members")
+    members = stored(members.select("bucket", "node").join(degree, "node").withColumn("root", F.col("node")), "bucket-members")
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(degree.select("node"), "node"), "candidate-texts")
 
-    links, roots, hubs = None, None, 1
+    roots = nodes.select("node", F.col("node").alias("root"))
+    links = None
     while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("node", F.lit(hubs)), F.lit(hubs)).alias("slot")
-        chosen = members.groupBy("bucket", slot).agg(F.max(F.struct("degree", "node")).alias("hub")).select("bucket", F.col("hub.node").alias("hub"))
-        chosen = stored(chosen, "hubs")
-        labelled = members if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        root = "node" if roots is None else "root"
-        of_hub = chosen if roots is None else chosen.join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left").withColumn("hub_root", F.coalesce("hub_root", "hub"))
-        hub_root = "hub" if roots is None else "hub_root"
-        pairs = labelled.join(of_hub, "bucket").where(F.col(root) != F.col(hub_root))
-        pairs = stored(pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "candidate-pairs")
+        hubs = members.groupBy("bucket").agg(F.max(F.struct("degree", "node", "root")).alias("hub"))
+        hubs = stored(hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")), "hubs")
+        pairs = members.join(hubs, "bucket").where("root <> hub_root").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        pairs = stored(pairs.distinct(), "candidate-pairs")
         found = stored(_similar(pairs, texts, weights, least), "links")
         links = found if links is None else links.union(found)
-        if not links.isEmpty():
+        n_found = found.count()
+        if n_found:
             roots = components(links)
-        # Hubs have met their whole bucket; buckets that lie in one class are done.
-        members = members.join(chosen.withColumnRenamed("hub", "node"), ["bucket", "node"], "left_anti")
-        labelled = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
-        members, hubs = stored(members.join(mixed, "bucket"), "bucket-members"), 2 * hubs
+        if n_found < LEAST_YIELD * pairs.count():
+            break
+        # A hub has met its whole bucket, and a bucket that lies in one class is done.
+        left = members.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti").drop("root")
+        left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
+        members = stored(left.join(mixed, "bucket"), "bucket-members")
 
     node_of = signed.select("doc_id", "h", "g", some.alias("some")).join(nodes.select("h", "g", "node"), ["h", "g"], "left")
-    if roots is not None:
-        node_of = node_of.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    node_of = node_of.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
     return node_of.select("doc_id", F.coalesce("node", "doc_id").alias("class_id"))
 
 
