@@ -118,8 +118,8 @@ _LENGTHS = (
 )
 LENGTH_RATIO_SQL = (
     "SELECT l.split, l._c0, "
-    "CASE WHEN l.h > p.ph THEN 1.0 ELSE l.h / nullif(p.ph, 0) END AS review_headline_length, "
-    "CASE WHEN l.b > p.pb THEN 1.0 ELSE l.b / nullif(p.pb, 0) END AS review_body_length "
+    "CASE WHEN p.ph = 0 THEN NULL WHEN l.h > p.ph THEN 1.0 ELSE l.h / nullif(p.ph, 0) END AS review_headline_length, "
+    "CASE WHEN p.pb = 0 THEN NULL WHEN l.b > p.pb THEN 1.0 ELSE l.b / nullif(p.pb, 0) END AS review_body_length "
     f"FROM {_LENGTHS} l JOIN (SELECT split, quantile_cont(h, 0.95) AS ph, "
     f"quantile_cont(b, 0.95) AS pb FROM {_LENGTHS} GROUP BY split) p ON p.split = l.split"
 )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.jobs import _inputs as inputs
@@ -88,7 +88,7 @@ def helpfulness_classifier_score(spark: SparkSession, data_dir: str) -> DataFram
 
 def _language_input(spark: SparkSession, data_dir: str) -> DataFrame:
     df = clean_texts(inputs.routed(spark, data_dir)).select(
-        "split", "_c0", "marketplace_id", "product_title", "review_headline", "review_body"
+        "split", "_c0", "review_id", "marketplace_id", "product_title", "review_headline", "review_body"
     )
     return key_known(df, inputs.marketplaces(spark, data_dir), "marketplace_id", "__known")
 
@@ -113,14 +113,22 @@ def marketplace_from_language(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """Whether a review belongs to the held-out share."""
+    key = F.coalesce("review_id", F.col("_c0").cast("string"))
+    return F.pmod(F.xxhash64(key, F.lit(HOLDOUT_SEED)), F.lit(1000)) < HOLDOUT_SHARE * 1000
+
+
 def marketplace_language_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the marketplace inference per split, against the mode baseline.
 
-    A seeded fifth of the rows with a known marketplace is held out of training. Columns:
+    A fifth of the reviews with a known marketplace is held out of training, chosen by a hash of
+    the review id (of ``_c0`` where it is missing), so all deliveries of a review fall on one side.
+    Columns:
     split, n_holdout, accuracy, mode_accuracy (always guessing the split's most frequent id).
     """
     df = _language_input(spark, data_dir).where(F.col("__known"))
-    df = df.withColumn("__holdout", F.rand(HOLDOUT_SEED) < HOLDOUT_SHARE).persist()
+    df = df.withColumn("__holdout", held_out())
     model = language.train(df.where(~F.col("__holdout")))
     held = language.predict(model, df.where(F.col("__holdout")))
     modes = (

@@ -291,8 +291,8 @@ def _preprocess_sql(
         "r5.review_body, r5.marketplace_id, r5.product_category_id, "
         f"{_sql.yes_no('r5.verified_purchase')} AS verified_purchase, {_sql.yes_no('r5.vine')} AS vine, "
         "CAST(coalesce(r5.w, s.wmode) AS INTEGER) AS review_date_day_of_week, "
-        "CASE WHEN r5.nh > s.ph THEN 1.0 ELSE r5.nh / nullif(s.ph, 0) END AS review_headline_length, "
-        "CASE WHEN r5.nb > s.pb THEN 1.0 ELSE r5.nb / nullif(s.pb, 0) END AS review_body_length"
+        "CASE WHEN s.ph = 0 THEN NULL WHEN r5.nh > s.ph THEN 1.0 ELSE r5.nh / nullif(s.ph, 0) END AS review_headline_length, "
+        "CASE WHEN s.pb = 0 THEN NULL WHEN r5.nb > s.pb THEN 1.0 ELSE r5.nb / nullif(s.pb, 0) END AS review_body_length"
         f"{extra} FROM r5 LEFT JOIN s ON {son}"
     )
     ctes = f"WITH r1 AS ({r1}), {modes}, r2 AS ({r2}), r3 AS ({r3}), r4 AS ({r4}), r5 AS ({r5}), s AS ({stats})"
@@ -328,7 +328,7 @@ _TRAIN_USABLE = (
     f"AND marketplace_id IN (SELECT id FROM {_sql.MARKETPLACE_LOOKUP})"
 )
 TRAIN_WEEKDAY_BODY_RATIO_SQL = (
-    "SELECT u._c0, u.review_date_day_of_week, CASE WHEN u.n > p.p THEN 1.0 ELSE u.n / nullif(p.p, 0) END "
+    "SELECT u._c0, u.review_date_day_of_week, CASE WHEN p.p = 0 THEN NULL WHEN u.n > p.p THEN 1.0 ELSE u.n / nullif(p.p, 0) END "
     f"AS review_body_length FROM ({_TRAIN_USABLE}) u, (SELECT quantile_cont(n, 0.95) AS p FROM ({_TRAIN_USABLE})) p"
 )
 _FLAGS = (

@@ -44,7 +44,7 @@ def with_label(features: DataFrame) -> DataFrame:
     return features.withColumn(LABEL, helpful_label()).where(F.col(LABEL).isNotNull())
 
 
-def build_pipeline(max_iter: int = 10, reg_param: float = 0.01) -> Pipeline:
+def build_pipeline(max_iter: int = 500, reg_param: float = 0.01) -> Pipeline:
     keys = [f"__{c}" for c in CATEGORICAL_FEATURES]
     onehot = [f"__{c}_oh" for c in CATEGORICAL_FEATURES]
     return Pipeline(
@@ -75,7 +75,7 @@ def model_input(df: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame, max_iter: int = 10, reg_param: float = 0.01) -> PipelineModel:
+def train(labelled: DataFrame, max_iter: int = 500, reg_param: float = 0.01) -> PipelineModel:
     """Fit the pipeline on labelled feature rows; the input is cached across iterations."""
     data = model_input(labelled).persist()
     try:

@@ -34,7 +34,7 @@ def weekday_mode_fill(
 def ratio(n: Column, p: Column) -> Column:
     """``n / p`` capped at 1: 1 when ``n > p``; NULL when ``n`` or ``p`` is NULL or ``p`` is 0."""
     return (
-        F.when(n.isNull() | p.isNull(), F.lit(None).cast("double"))
+        F.when(n.isNull() | p.isNull() | (p == 0), F.lit(None).cast("double"))
         .when(n > p, F.lit(1.0))
         .otherwise(F.try_divide(n.cast("double"), p))
     )

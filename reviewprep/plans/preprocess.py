@@ -118,15 +118,18 @@ def drop_incomplete_train(routed: DataFrame, max_runs: int | None = None) -> Dat
     return routed.where(~(train & incomplete_after_cleaning(max_runs)))
 
 
-def missing_policy(df: DataFrame, fit_on_train: bool = False, drop: bool = True) -> DataFrame:
+def missing_policy(
+    df: DataFrame, fit_on_train: bool = False, drop: bool = True, train: DataFrame | None = None
+) -> DataFrame:
     """Steps 3-5: impute outside train, drop incomplete train rows, fill texts with "".
 
-    ``drop=False`` skips the drop for rows already passed through :func:`drop_incomplete_train`.
+    ``drop=False`` skips the drop for rows already passed through :func:`drop_incomplete_train`;
+    ``train`` then has all train rows, which the modes of ``fit_on_train`` are taken from.
     """
     split = F.col("split")
     outside_train = split != TRAIN
     if fit_on_train:
-        df = impute_mode(df, MODE_COLUMNS, by=(), where=outside_train, fit=df.where(split == TRAIN))
+        df = impute_mode(df, MODE_COLUMNS, by=(), where=outside_train, fit=df.where(split == TRAIN) if train is None else train)
     else:
         df = impute_mode(df, MODE_COLUMNS, by=["split"], where=outside_train, fit=df.where(outside_train))
     if drop:
@@ -191,7 +194,9 @@ def cleaned_rows(
     can persist them to clean every text once (see :func:`features_from_cleaned`).
     """
     initial = initial_stage(drop_incomplete_train(routed, max_runs), max_runs)
-    df = missing_policy(initial, fit_on_train, drop=False)
+    # The filled columns are keys and flags, so the rows they are fitted on need no text cleaning.
+    train = empty_to_null(routed.where(F.col("split") == TRAIN).select(*MODE_COLUMNS))
+    df = missing_policy(initial, fit_on_train, drop=False, train=train)
     df = join_lookups(df, categories, marketplaces, "left" if keep_unknown_keys else "inner")
     return fill_marketplace_name(df)
 

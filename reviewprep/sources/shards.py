@@ -9,7 +9,9 @@ paths, and each row's split comes from the name of the file it was read from.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,24 +57,51 @@ def csv_options(multi_line: bool = True, keep_empty: bool = False) -> dict[str,
     return opts
 
 
+def shard_headers(
+    spark: SparkSession, paths: Sequence[str], multi_line: bool = True
+) -> dict[tuple[str, ...], list[str]]:
+    """The shards of each header: column names in file order -> paths. Reads first lines only."""
+    opts = csv_options(multi_line)
+    with ThreadPoolExecutor(8) as pool:
+        headers = list(pool.map(lambda p: tuple(spark.read.options(**opts).csv(p).columns), paths))
+    out: dict[tuple[str, ...], list[str]] = {}
+    for header, path in zip(headers, paths):
+        out.setdefault(header, []).append(path)
+    return out
+
+
 def read_csv_shards(
     spark: SparkSession,
     paths: Sequence[str],
-    schema: T.StructType = SHARD_SCHEMA,
+    schema: T.StructType | None = SHARD_SCHEMA,
     multi_line: bool = True,
     keep_empty: bool = False,
 ) -> DataFrame:
-    """Stack CSV shards with a known schema in one scan; each path is read exactly once.
+    """Stack CSV shards by column name; each path is read exactly once.
 
-    Columns bind by position to ``schema`` (every shard shares the layout), so no type is
-    inferred. ``source_file`` is the name of the file a row came from. With ``keep_empty`` a
-    quoted empty field reads as "" and only an unquoted empty field as NULL.
+    Shards may order their columns as they like. With a ``schema`` the result has its columns and
+    types: columns that a shard lacks are NULL and others are left out. Without one, all columns of
+    all shards are kept and their types inferred. ``source_file`` is the name of the file a row came
+    from. With ``keep_empty`` a quoted empty field reads as "" and only an unquoted one as NULL.
     """
     if not paths:
         raise ValueError("no CSV shard to read")
     opts = csv_options(multi_line, keep_empty)
-    df = spark.read.schema(schema).options(**opts).csv(list(paths))
-    return spread(df.withColumn("source_file", F.col("_metadata.file_name")))
+    parts = []
+    for header, files in shard_headers(spark, paths, multi_line).items():
+        reader = spark.read.options(**opts)
+        if schema is None:
+            part = reader.option("inferSchema", "true").csv(files)
+        else:
+            types = {f.name: f.dataType for f in schema.fields}
+            own = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+            part = reader.schema(own).csv(files)
+        part = part.withColumn("source_file", F.col("_metadata.file_name"))
+        if schema is not None:
+            missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in header}
+            part = part.withColumns(missing).select(*schema.names, "source_file")
+        parts.append(part)
+    return spread(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
 
 
 def list_input_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -142,8 +171,8 @@ def load_splits(
     if empty:
         raise ValueError(f"no shard for split(s) {', '.join(empty)} in {input_dir}")
     for role in LOOKUP_ROLES:
-        if not getattr(files, role):
-            raise ValueError(f"no {role} lookup file in {input_dir}")
+        if len(getattr(files, role)) != 1:
+            raise ValueError(f"expected one {role} lookup file in {input_dir}, found {len(getattr(files, role))}")
     paths = [p for s in SPLITS for p in files.shards[s]]
     reviews = read_csv_shards(spark, paths, schema, multi_line, keep_empty=True)
     reviews = reviews.withColumn("split", split_of_file("source_file"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reviewprep.storage import input_key, shared_dir
+from reviewprep.storage import input_key
 
 # The raw review columns, in the order a review export holds them.
 REVIEW_SCHEMA = T.StructType(
@@ -70,44 +70,9 @@ def input_signature(spark: SparkSession, *paths: str) -> str:
     return input_key("||".join(parts))
 
 
-# Tables already checked in this application: (application id, path, partitions) -> path read.
-_BALANCED: dict[tuple[str, str, int], str] = {}
-
-
-def read_balanced(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """The Parquet table at ``path``, from a copy split into enough files when it has too few.
-
-    A table of one large row group is scanned by a single task, and Catalyst pushes filters
-    (text cleaning included) into that scan. When the scan yields fewer partitions than
-    ``min_partitions`` (default: the session's parallelism), the table is rewritten once into
-    that many files under the shared folder, keyed by the input's path, size and modification
-    time, and later reads use the copy. Tables of many files are read directly. The choice is
-    remembered for the rest of the application, so the input is listed once.
-    """
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    known = _BALANCED.get((spark.sparkContext.applicationId, path, target))
-    if known is not None:
-        return spark.read.parquet(known)
-    df = spark.read.parquet(path)
-    if df.rdd.getNumPartitions() >= target:
-        _BALANCED[(spark.sparkContext.applicationId, path, target)] = path
-        return df
-    copy = f"{shared_dir(spark)}/reviewprep/balanced/{input_signature(spark, path)}-{target}"
-    try:
-        out = spark.read.parquet(copy)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        df.repartition(target).write.mode("overwrite").parquet(copy)
-        out = spark.read.parquet(copy)
-    _BALANCED[(spark.sparkContext.applicationId, path, target)] = copy
-    return out
-
-
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw review rows (one per delivered CSV line) of ``<data_dir>/reviews.parquet``,
-    read from a balanced copy when the file has too few row groups to scan in parallel."""
-    return read_balanced(spark, table_path(data_dir, "reviews"))
+    """The raw review rows (one per delivered CSV line) of ``<data_dir>/reviews.parquet``."""
+    return read_table(spark, data_dir, "reviews")
 
 
 def read_categories(spark: SparkSession, data_dir: str) -> DataFrame:

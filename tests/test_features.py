@@ -50,3 +50,11 @@ def test_missing_counts_by_family(spark):
     assert (num.n_d, num.n_b, cat.n_s) == (2, 1, 1)
     report = {(r.family, r.column_name): (r.n_missing, r.n_rows) for r in missing_report(df, by=[]).collect()}
     assert report == {("numeric", "d"): (2, 3), ("numeric", "b"): (1, 3), ("categorical", "s"): (1, 3)}
+
+
+def test_ratio_to_zero_is_null(spark):
+    from pyspark.sql import functions as F
+
+    from reviewprep.operators.features import ratio
+
+    assert spark.range(1).select(ratio(F.lit(3), F.lit(0.0))).first()[0] is None

@@ -82,3 +82,25 @@ def test_missing_split_fails_clearly(spark, tmp_dir):
 def test_read_csv_shards_needs_paths(spark):
     with pytest.raises(ValueError):
         read_csv_shards(spark, [])
+
+
+def test_shards_stack_by_column_name(spark, tmp_dir):
+    # Made-up shards: columns in another order, and one without some of them but with an extra one.
+    for name, text in {"a.csv": "_c0,body\n1,x\n", "b.csv": "body,_c0\ny,2\n", "c.csv": ",more\n3,z\n"}.items():
+        with open(os.path.join(tmp_dir, name), "w") as f:
+            f.write(text)
+    paths = [os.path.join(tmp_dir, n) for n in ("a.csv", "b.csv", "c.csv")]
+    got = read_csv_shards(spark, paths, SCHEMA).orderBy("_c0").collect()
+    assert [tuple(r) for r in got] == [(1, "x", "a.csv"), (2, "y", "b.csv"), (3, None, "c.csv")]
+    inferred = read_csv_shards(spark, paths, None)
+    assert dict(inferred.dtypes)["_c0"] == "int" and set(inferred.columns) == {"_c0", "body", "more", "source_file"}
+
+
+def test_rows_added_to_a_table_are_seen(spark, tmp_dir):
+    from reviewprep.sources.tables import read_reviews
+
+    path = os.path.join(tmp_dir, "reviews.parquet")
+    spark.range(3).write.parquet(path)
+    assert read_reviews(spark, tmp_dir).count() == 3
+    spark.range(5).write.mode("append").parquet(path)
+    assert read_reviews(spark, tmp_dir).count() == 8
