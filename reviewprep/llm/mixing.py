@@ -174,7 +174,7 @@ def mix_documents(docs: DataFrame, labels: DataFrame, domains: dict[str, str], t
     scores = [StructField("n_tokens", LongType()), StructField("posteriors", ArrayType(DoubleType()))]
     scored = stored(docs.select("text").mapInArrow(score(None, []), StructType(scores)), "posteriors")
     wanted = np.array([targets[name] for name in domains])
-    first = scored.agg(F.sum(F.col("n_tokens") * F.col("posteriors")[0]) / F.sum("n_tokens")).first()[0] or 0.0
+    first = scored.agg(F.try_divide(F.sum(F.col("n_tokens") * F.col("posteriors")[0]), F.sum("n_tokens"))).first()[0] or 0.0
     pulls = fit_rates(scored, wanted * first / wanted[0])
     return docs.mapInArrow(score(pulls, docs.columns), StructType([*docs.schema.fields, *scores, StructField("rate", DoubleType())]))
 

@@ -20,10 +20,10 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Measures of a document, and the least distance from the usual range that counts as far, so that
 #: groups in which nearly all documents agree reject nothing for a trifle.
 MEASURES = {
-    "symbol_share": (F.col("n_symbols") / F.col("word_chars"), 0.05),
-    "dup_line_share": (F.col("n_dup_lines") / F.col("n_lines"), 0.3),
-    "repeat_share": (F.col("n_repeat_words") / F.col("n_words"), 0.2),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 3.0),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.05),
+    "dup_line_share": ("try_divide(n_dup_lines, n_lines)", 0.3),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.2),
+    "word_length": ("try_divide(word_chars, n_words)", 3.0),
 }
 #: Interquartile ranges above the upper or below the lower quartile that are still usual.
 REACH = 3.0
@@ -76,7 +76,7 @@ def with_verdict(counted: DataFrame) -> DataFrame:
     ranges. A null language or source is a group of its own.
     """
     rows = counted.withColumn("base_failed", base_failed())
-    sketches = [F.kll_sketch_agg_double(value).alias(name) for name, (value, _) in MEASURES.items()]
+    sketches = [F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, _) in MEASURES.items()]
     own = rows.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches)
     own = stored(own, "quality-sketches")
     merged = own.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in MEASURES])
@@ -89,7 +89,7 @@ def with_verdict(counted: DataFrame) -> DataFrame:
         far = F.greatest(REACH * (high - low), F.lit(least))
         limits += [(low - far).alias(f"least_{name}"), (high + far).alias(f"most_{name}")]
     ranges = ranges.select("lang_", F.col("source").alias("source_"), *limits)
-    usual = [value.between(F.col(f"least_{name}"), F.col(f"most_{name}")) for name, (value, _) in MEASURES.items()]
+    usual = [F.expr(value).between(F.col(f"least_{name}"), F.col(f"most_{name}")) for name, (value, _) in MEASURES.items()]
     kept = ~F.col("base_failed")
     for inside in usual:
         kept = kept & F.coalesce(inside, F.lit(True))
