@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ import regex
 #: The split pattern of byte-level BPE.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters that versions of Unicode class differently; texts with them are encoded whole.
-UNSETTLED = regex.compile("[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7cb-\ua7ff\uab6c-\uab6f\U00010780-\U0001efff\U00020000-\U0010ffff]")
+UNSETTLED = re.compile("[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7cb-\ua7ff\uab6c-\uab6f\U00010780-\U0001efff\U00020000-\U0010ffff]")
 #: Pieces that a Python worker remembers, about 200 bytes each. It keeps those it met first, which
 #: are the frequent ones; further pieces are encoded whenever they occur.
 REMEMBERED = 500_000
@@ -66,12 +67,13 @@ def encoder(path: str) -> Callable[[Sequence[str | None]], list[bytes]]:
                 out += direct([text])
             else:
                 pieces = PIECES.findall(text)
-                new = [p for p in set(pieces) if p not in known]
-                ids = dict(zip(new, direct(new)))
-                if len(known) < REMEMBERED:
-                    known.update(ids)
-                    ids = known
-                out.append(b"".join([known.get(p) or ids[p] for p in pieces] if ids is not known and new else map(known.__getitem__, pieces)))
+                new = list(set(pieces).difference(known))
+                full = len(known) >= REMEMBERED
+                known.update(zip(new, direct(new)))
+                out.append(b"".join(map(known.__getitem__, pieces)))
+                if full:
+                    for piece in new:
+                        del known[piece]
         return out
 
     return encode
