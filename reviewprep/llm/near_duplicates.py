@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewprep.llm._tables import slices, stored
@@ -25,8 +25,8 @@ SIMILARITY = 0.8
 #: A pair at the least similarity shares a band of 5 samples with probability 0.33, so at least one of
 #: 20 bands with 0.9997.
 BANDS, BAND_SAMPLES = 20, 5
-#: Comparing goes on while at least this share of a round's pairs is similar.
-LEAST_YIELD = 0.001
+#: Texts meet by size in steps of this ratio; smaller steps make fewer needless pairs but more rows.
+SIZE_STEP = 1.03
 #: A word in more than this share of documents counts as common and gets a lower weight. A lower bound
 #: would also mark the words of a large group of copies, and a copy's changes would then outweigh them.
 COMMON = 0.2
@@ -165,6 +165,45 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: dict[int, float], leas
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def rare_shingle_buckets(texts: DataFrame, weights: dict[int, float], least: float) -> DataFrame:
+    """Buckets of ``texts`` (node, text) in which all pairs with a similarity of ``least`` meet.
+
+    Order every text's shingles from rare to frequent. Two texts of weights w and v can only be similar
+    if they share at least (w + v) least / (1 + least), so their rarest common shingle comes before
+    either text has less than that left. A text is thus listed under its first shingles only, and for
+    each under the sizes that a similar and not larger text can have there. It is ``own`` where that
+    size is its own; each similar pair meets in a bucket that one of the two owns. Texts with a common
+    core that differ too much never meet.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                shingles, weight, bounds = weighted_shingles(part["text"], weights)
+                node = np.repeat(part["node"].to_numpy(), np.diff(bounds))
+                yield pa.RecordBatch.from_pydict({"node": node, "shingle": shingles.view(np.int64), "weight": weight})
+
+    found = stored(texts.select("node", "text").mapInArrow(spread, "node long, shingle long, weight double"), "shingles")
+    ranked = found.join(found.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+    text = Window.partitionBy("node")
+    onward = text.orderBy("texts", "shingle").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ranked = ranked.select("node", "shingle", "texts", F.sum("weight").over(text).alias("size"), F.sum("weight").over(onward).alias("rest"))
+    # The tolerance covers sums that round differently.
+    largest = F.col("rest") * (1 + 1 / least) * (1 + 1e-6) - F.col("size")
+    step = lambda size: F.floor(F.log(size) / float(np.log(SIZE_STEP)))
+    smallest = F.col("size") * least * (1 - 1e-6)
+    listed = ranked.where("texts > 1").withColumn("largest", F.least("size", largest)).where(F.col("largest") >= smallest)
+    listed = listed.select("node", "shingle", step(F.col("size")).alias("own"), F.explode(F.sequence(step(smallest), step(F.col("largest")))).alias("step"))
+    return listed.select(F.xxhash64("shingle", "step").alias("bucket"), "node", (F.col("own") == F.col("step")).alias("own"))
+
+
+def _unfinished(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes and a text yet to be compared with the others."""
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("own").alias("own"))
+    return stored(members.join(mixed.where("own and low <> high").select("bucket"), "bucket"), "bucket-members")
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id and class_id.
 
@@ -173,10 +212,10 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ones too, are classes of their own. A null doc_id is not allowed.
 
     In each band the members of a bucket are compared with a hub, not with each other. The hub is the
-    member that shares most buckets with others, as the original of many copies does. Buckets that
-    still hold several classes then get another hub. This ends when a round finds next to nothing
-    (`LEAST_YIELD`): what is left are texts with a common core that are less alike than ``least``, and
-    comparing all of them with each other would grow with the square of their number.
+    member that shares most buckets with others, as the original of many copies does. Texts whose
+    buckets still hold several classes meet again in the buckets of `rare_shingle_buckets`, where few
+    pairs are in vain. There the number of hubs doubles from round to round, until every bucket is one
+    class or all its texts have been hubs.
     """
     weights = common_words(docs)
 
@@ -195,29 +234,31 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
-    degree = members.groupBy("node").agg(F.sum("count").alias("degree"))
-    members = stored(members.select("bucket", "node").join(degree, "node").withColumn("root", F.col("node")), "bucket-members")
+    degree = stored(members.groupBy("node").agg(F.sum("count").alias("degree")), "degrees")
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(degree.select("node"), "node"), "candidate-texts")
 
     roots = nodes.select("node", F.col("node").alias("root"))
-    links = None
+    members = _unfinished(members.select("bucket", "node", F.lit(True).alias("own")), roots)
+    links = compared = None
+    hubs_each = 0
     while not members.isEmpty():
-        hubs = members.groupBy("bucket").agg(F.max(F.struct("degree", "node", "root")).alias("hub"))
+        part = F.pmod(F.xxhash64("node"), F.lit(max(1, hubs_each)))
+        hubs = members.where("own").join(degree, "node").groupBy("bucket", part.alias("part")).agg(F.max(F.struct("degree", "node", "root")).alias("hub"))
         hubs = stored(hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")), "hubs")
-        pairs = members.join(hubs, "bucket").where("root <> hub_root").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        pairs = stored(pairs.distinct(), "candidate-pairs")
+        pairs = members.join(hubs, "bucket").where("root <> hub_root").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
+        compared = pairs if compared is None else compared.union(pairs)
         found = stored(_similar(pairs, texts, weights, least), "links")
         links = found if links is None else links.union(found)
-        n_found = found.count()
-        if n_found:
+        if not found.isEmpty():
             roots = components(links)
-        if n_found < LEAST_YIELD * pairs.count():
-            break
-        # A hub has met its whole bucket, and a bucket that lies in one class is done.
-        left = members.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti").drop("root")
-        left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
-        members = stored(left.join(mixed, "bucket"), "bucket-members")
+        # A hub has met its whole bucket.
+        members = members.drop("root").join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        if not hubs_each:
+            waiting = _unfinished(members, roots).select("node").distinct()
+            members = rare_shingle_buckets(texts.join(waiting, "node", "left_semi"), weights, least)
+        members = _unfinished(members, roots)
+        hubs_each = max(1, 2 * hubs_each)
 
     node_of = signed.select("doc_id", "h", "g", some.alias("some")).join(nodes.select("h", "g", "node"), ["h", "g"], "left")
     node_of = node_of.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
