@@ -186,7 +186,7 @@ def rare_shingle_buckets(texts: DataFrame, weights: dict[int, float], least: flo
     found = stored(texts.select("node", "text").mapInArrow(spread, "node long, shingle long, weight double"), "shingles")
     ranked = found.join(found.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
     text = Window.partitionBy("node")
-    onward = text.orderBy("texts", "shingle").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    onward = text.orderBy(F.desc("texts"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.select("node", "shingle", "texts", F.sum("weight").over(text).alias("size"), F.sum("weight").over(onward).alias("rest"))
     # The tolerance covers sums that round differently.
     largest = F.col("rest") * (1 + 1 / least) * (1 + 1e-6) - F.col("size")
@@ -198,10 +198,12 @@ def rare_shingle_buckets(texts: DataFrame, weights: dict[int, float], least: flo
 
 
 def _unfinished(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes and a text yet to be compared with the others."""
+    """The members of buckets that hold several classes and an owner, with the size of their class there."""
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("own").alias("own"))
-    return stored(members.join(mixed.where("own and low <> high").select("bucket"), "bucket"), "bucket-members")
+    classes = members.groupBy("bucket", "root").agg(F.count("*").alias("alike"), F.max("own").alias("owned"))
+    mixed = classes.groupBy("bucket").agg(F.count("*").alias("classes"), F.max("owned").alias("owned")).where("owned and classes > 1")
+    classes = classes.drop("owned").join(mixed.select("bucket"), "bucket")
+    return stored(members.join(classes, ["bucket", "root"]), "bucket-members")
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -214,8 +216,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     In each band the members of a bucket are compared with a hub, not with each other. The hub is the
     member that shares most buckets with others, as the original of many copies does. Texts whose
     buckets still hold several classes meet again in the buckets of `rare_shingle_buckets`, where few
-    pairs are in vain. There the number of hubs doubles from round to round, until every bucket is one
-    class or all its texts have been hubs.
+    pairs are in vain. Hubs then come from the smallest classes of a bucket, more from round to round,
+    until every bucket is one class or all its texts have been hubs.
     """
     weights = common_words(docs)
 
@@ -240,12 +242,14 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     roots = nodes.select("node", F.col("node").alias("root"))
     members = _unfinished(members.select("bucket", "node", F.lit(True).alias("own")), roots)
     links = compared = None
-    hubs_each = 0
+    hubs_each = 1
     while not members.isEmpty():
-        part = F.pmod(F.xxhash64("node"), F.lit(max(1, hubs_each)))
-        hubs = members.where("own").join(degree, "node").groupBy("bucket", part.alias("part")).agg(F.max(F.struct("degree", "node", "root")).alias("hub"))
-        hubs = stored(hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")), "hubs")
-        pairs = members.join(hubs, "bucket").where("root <> hub_root").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        part = F.pmod(F.xxhash64("node"), F.lit(hubs_each)).alias("part")
+        first = F.max(F.struct(-F.col("alike"), "degree", "node", "root", "own")).alias("hub")
+        hubs = members.join(degree, "node").groupBy("bucket", part).agg(first)
+        hubs = stored(hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root"), F.col("hub.own").alias("hub_own")), "hubs")
+        pairs = members.join(hubs, "bucket").where("root <> hub_root and (own or hub_own)")
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
         compared = pairs if compared is None else compared.union(pairs)
         found = stored(_similar(pairs, texts, weights, least), "links")
@@ -253,12 +257,12 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         if not found.isEmpty():
             roots = components(links)
         # A hub has met its whole bucket.
-        members = members.drop("root").join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-        if not hubs_each:
+        members = members.select("bucket", "node", "own").join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        if hubs_each == 1:
             waiting = _unfinished(members, roots).select("node").distinct()
             members = rare_shingle_buckets(texts.join(waiting, "node", "left_semi"), weights, least)
         members = _unfinished(members, roots)
-        hubs_each = max(1, 2 * hubs_each)
+        hubs_each *= 4
 
     node_of = signed.select("doc_id", "h", "g", some.alias("some")).join(nodes.select("h", "g", "node"), ["h", "g"], "left")
     node_of = node_of.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
