@@ -13,6 +13,7 @@ from reviewprep.operators.lookup import key_known, lookup_join
 from reviewprep.operators.missing import empty_to_null, impute_mode
 from reviewprep.functions.dates import day_of_week
 from reviewprep.functions.routing import split_of_file
+from reviewprep.functions.text import cleans_to_empty
 from reviewprep.plans.preprocess import (
     MODE_COLUMNS,
     TEXT_COLUMNS,
@@ -141,7 +142,9 @@ def missing_report_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     (left joins that keep every row); a single aggregation then counts every checkpoint and
     column, and only that small result is reshaped.
     """
-    initial = initial_stage(inputs.routed(spark, data_dir))
+    # Only whether a text is missing counts, so texts that survive cleaning need not be cleaned.
+    survives = {c: F.when(~cleans_to_empty(F.col(c)), F.lit("text")) for c in TEXT_COLUMNS}
+    initial = empty_to_null(inputs.routed(spark, data_dir).withColumns(survives))
     columns = [c for c in initial.columns if c != "split"]
     df = initial.select("split", *columns, *[F.col(c).alias(f"__init_{c}") for c in columns])
     outside_train = F.col("split") != TRAIN

@@ -13,7 +13,7 @@ from reviewprep.jobs import _sql
 from reviewprep.operators._stats import attach_stats
 from reviewprep.operators.dedupe import dedupe_rows, latest_versions
 from reviewprep.operators.validate import quarantine, rule_columns, violation_counts
-from reviewprep.plans.preprocess import FLAG_COLUMNS
+from reviewprep.plans.preprocess import FLAG_COLUMNS, TEXT_COLUMNS
 from reviewprep.storage import job_dir
 
 # Rows landing more than this many days after their review date count as late.
@@ -101,14 +101,22 @@ def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(inputs.reviews(spark, data_dir))
 
 
+def distinct_row_counts(df: DataFrame) -> DataFrame:
+    """One row for each distinct row of ``df``, texts hashed, with its multiplicity ``__n``.
+
+    Texts are compared by a 64-bit hash, beside all other columns as they are, so none is shuffled.
+    """
+    columns = [F.xxhash64(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in df.columns]
+    return df.select(*columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+
+
 def shard_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard file: its split, rows, distinct rows and first and last landing time.
 
     Identical rows are collapsed first, keeping their multiplicity, so one aggregation over
     the collapsed rows gives both row counts.
     """
-    df = inputs.reviews(spark, data_dir)
-    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    collapsed = distinct_row_counts(inputs.reviews(spark, data_dir))
     return collapsed.groupBy("source_file").agg(
         F.sum("__n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -148,8 +156,7 @@ def repeat_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Identical rows are collapsed once (with their count); every figure is derived from the
     collapsed rows and then from per-id counts, so no step handles a group of raw rows.
     """
-    df = inputs.routed(spark, data_dir)
-    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    collapsed = distinct_row_counts(inputs.routed(spark, data_dir))
     per_split = collapsed.groupBy("split").agg(
         F.sum("__n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewprep.operators.skew import hot_key_join
+from reviewprep.operators.skew import salted_join
 
 
 def group_mode(df: DataFrame, key: str, value: str, count_col: str = "n_reviews") -> DataFrame:
@@ -46,9 +46,9 @@ def impute_group_mode(
 
     A value is missing when it is NULL, or when ``missing_when`` (a function of the value
     column) holds. Only rows with a missing value go through the join with the per-key modes;
-    the others pass straight through, so the join shuffles a small fraction of the table. Keys
-    holding a large share of those rows are joined by broadcast (see
-    :func:`reviewprep.operators.skew.hot_key_join`).
+    the others pass straight through, so the join shuffles a small fraction of the table. The
+    join is salted, so a key holding most of those rows is spread over several tasks (see
+    :func:`reviewprep.operators.skew.salted_join`).
     ``fit`` supplies the rows the modes are taken from (default ``df``), after the same
     missing-value rule.
     """
@@ -62,7 +62,7 @@ def impute_group_mode(
     )
     present = df.where(~missing)
     absent = df.where(missing)
-    filled = hot_key_join(absent, modes, key, "__gm_key", "left")
+    filled = salted_join(absent, modes, key, "__gm_key", "left")
     dtype = df.schema[value].dataType
     fill_value = F.col("__gm_value")
     if fallback is not None:

@@ -5,53 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewprep.operators._stats import attach_stats
+# Tasks that the rows of one key are spread over.
+SALTS = 16
 
-# A key holding at least this share of the left side's rows counts as hot.
-HOT_SHARE = 0.01
 
-
-def hot_key_join(
+def salted_join(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
     right_key: str,
     how: str = "left",
-    hot_share: float = HOT_SHARE,
+    salts: int = SALTS,
 ) -> DataFrame:
-    """Join ``left`` to ``right`` (unique ``right_key``) with hot keys split off.
+    """Join ``left`` to ``right`` (unique ``right_key``) with every key spread over ``salts`` tasks.
 
-    Keys holding at least ``hot_share`` of the left rows are found by one aggregation; there
-    are at most ``1 / hot_share`` of them, so they and their ``right`` rows are broadcast and
-    their left rows join without a shuffle. The remaining keys go through an ordinary shuffle
-    join, in which no key holds more than ``hot_share`` of the rows. Rows with a NULL key
-    cannot match and skip the join. ``how`` is "left" or "inner".
+    Each left row takes a salt from a hash of all its columns and each right row is repeated once
+    per salt, so no search for hot keys is needed and both sides are read once. ``right`` should
+    be small beside ``left``, as a table with one row per key is. ``how`` is "left" or "inner".
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    key = F.col(left_key)
-    counts = left.where(key.isNotNull()).groupBy(left_key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n").alias("__total"))
-    hot = (
-        attach_stats(counts, total, by=())
-        .where(F.col("__n") >= F.col("__total") * F.lit(hot_share))
-        .select(F.col(left_key).alias("__hot_key"))
-    )
-    hot = F.broadcast(hot)
-    hot_right = F.broadcast(right.join(hot, right[right_key] == hot["__hot_key"], "left_semi"))
-
-    def join(side: DataFrame, other: DataFrame) -> DataFrame:
-        return side.join(other, side[left_key] == other[right_key], how)
-
-    hot_rows = left.join(hot, key == hot["__hot_key"], "left_semi")
-    cold_rows = left.where(key.isNotNull()).join(hot, key == hot["__hot_key"], "left_anti")
-    parts = [join(hot_rows, hot_right), join(cold_rows, right)]
-    if how == "left":
-        nulls = left.where(key.isNull())
-        for c in right.columns:
-            nulls = nulls.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-        parts.append(nulls)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    left = left.withColumn("__salt", F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int"))
+    right = right.withColumn("__right_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same = (left[left_key] == right[right_key]) & (left["__salt"] == right["__right_salt"])
+    return left.join(right, same, how).drop("__salt", "__right_salt")

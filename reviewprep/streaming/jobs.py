@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewprep.functions.dates import parse_review_date
 from reviewprep.jobs.pipeline import FEATURE_SCHEMA
-from reviewprep.operators._stats import attach_stats
 from reviewprep.operators.profile import column_families, missing_long, missing_wide
 from reviewprep.plans.preprocess import (
     FEATURE_COLUMNS,
@@ -99,27 +98,26 @@ def start_latest_versions(
     )
 
 
-def late_flags(rows: DataFrame, prior_max: F.Column) -> DataFrame:
-    """Add ``late``: the review day is more than 30 days before the greatest review day among
-    rows landed strictly earlier (earlier micro-batches give ``prior_max``).
+def first_seen_days(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The earliest ``ingested_at`` of each review day, over ``rows`` and those ``earlier`` found."""
+    seen = rows.select("review_day", F.col("ingested_at").alias("first_seen"))
+    if earlier is not None:
+        seen = seen.unionByName(earlier)
+    return seen.groupBy("review_day").agg(F.min("first_seen").alias("first_seen"))
 
-    Within the batch, the greatest earlier day is the running maximum over earlier landing hours
-    (a small table with one row per landing hour) combined with a running maximum inside each
-    landing hour, a window partitioned by that hour; no step orders the whole batch in one task,
-    and even a day holding a large share of the rows is split by hour.
+
+def late_flags(rows: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """Add ``late``: a review day more than 30 days after the row's own was seen strictly earlier.
+
+    ``first_seen`` (see :func:`first_seen_days`) covers every day of ``rows``. It has one row per
+    calendar day, so ordering it whole and broadcasting it is cheap however many rows land.
     """
-    micros = F.unix_micros("ingested_at")
-    rows = rows.withColumn("__hour", F.floor(micros / F.lit(3_600_000_000))).withColumn("__us", micros)
-    per_hour = rows.groupBy("__hour").agg(F.max("review_day").alias("__hour_max"))
-    # One row per landing hour of the batch, so ordering this table whole is cheap.
-    before = Window.orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
-    per_hour = per_hour.select("__hour", F.max("__hour_max").over(before).alias("__earlier_max"))
-    within = Window.partitionBy("__hour").orderBy("__us").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("__within_max", F.max("review_day").over(within))
-    rows = rows.join(F.broadcast(per_hour), "__hour", "left")
-    seen = F.greatest(prior_max, F.col("__earlier_max"), F.col("__within_max"))
-    late = F.coalesce(F.datediff(seen, F.col("review_day")) > LATE_AFTER_DAYS, F.lit(False))
-    return rows.withColumn("late", late).drop("__hour", "__us", "__earlier_max", "__within_max")
+    day = F.unix_date("review_day")
+    ahead = Window.orderBy(-day).rangeBetween(Window.unboundedPreceding, -LATE_AFTER_DAYS - 1)
+    closed = first_seen.select("review_day", F.min("first_seen").over(ahead).alias("__closed_at"))
+    rows = rows.join(F.broadcast(closed), "review_day", "left")
+    late = F.coalesce(F.col("__closed_at") < F.col("ingested_at"), F.lit(False))
+    return rows.withColumn("late", late).drop("__closed_at")
 
 
 def start_daily_counts(
@@ -129,33 +127,26 @@ def start_daily_counts(
 
     Per micro-batch, written under ``state_dir`` in folders keyed by the batch id (so a replay
     rewrites the same folders): ``counts`` (split, review_day, n_rows), ``late`` (the late rows
-    with _c0 and review date) and ``max_day`` (the greatest review day seen so far).
+    with _c0 and review date) and ``first_seen`` (when each review day was first seen so far).
     """
     counts = BatchLog(spark, f"{state_dir}/counts")
     late_rows = BatchLog(spark, f"{state_dir}/late")
-    max_day = BatchLog(spark, f"{state_dir}/max_day")
+    first_seen = BatchLog(spark, f"{state_dir}/first_seen")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = route_splits(batch).select(
             "split", "_c0", "ingested_at", "review_date",
             parse_review_date("review_date").alias("review_day"),
         ).where(F.col("review_day").isNotNull())
-        earlier = [i for i in max_day.committed() if i < batch_id]
-        prior = max_day.read_batches(earlier[-1:]) if earlier else None
-        if prior is not None:
-            rows = attach_stats(rows, prior.select(F.col("max_day").alias("__prior")), by=())
-        else:
-            rows = rows.withColumn("__prior", F.lit(None).cast("date"))
-        flagged = late_flags(rows, F.col("__prior"))
-        flagged = flagged.persist()
+        earlier = [i for i in first_seen.committed() if i < batch_id]
+        prior = first_seen.read_batches(earlier[-1:]) if earlier else None
+        first_seen.write(first_seen_days(rows, prior), batch_id)
+        flagged = late_flags(rows, first_seen.read_batches([batch_id])).persist()
         counts.write(
             flagged.where(~F.col("late")).groupBy("split", "review_day").agg(F.count(F.lit(1)).alias("n_rows")),
             batch_id,
         )
         late_rows.write(flagged.where(F.col("late")).select("split", "_c0", "review_date", "review_day"), batch_id)
-        max_day.write(
-            flagged.agg(F.greatest(F.max("review_day"), F.max("__prior")).alias("max_day")), batch_id
-        )
         flagged.unpersist()
 
     return (

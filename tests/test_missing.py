@@ -70,8 +70,8 @@ def test_group_mode_tie_goes_to_smallest_string(spark):
     assert group_mode(df, "k", "v").collect()[0].v == "a"
 
 
-def test_hot_key_join_matches_plain_join(spark):
-    from reviewprep.operators.skew import hot_key_join
+def test_salted_join_matches_plain_join(spark):
+    from reviewprep.operators.skew import salted_join
 
     # Made-up rows: one key holds most rows, others are rare, some keys are NULL or unmatched.
     left = spark.createDataFrame(
@@ -80,6 +80,6 @@ def test_hot_key_join_matches_plain_join(spark):
     )
     right = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "rk string, v int")
     for how in ("left", "inner"):
-        got = hot_key_join(left, right, "k", "rk", how, hot_share=0.05)
+        got = salted_join(left, right, "k", "rk", how, salts=5)
         want = left.join(right, left["k"] == right["rk"], how)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -39,13 +39,21 @@ def test_top_products_limits_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in _plan(df)
 
 
-def test_group_mode_fill_broadcasts_hot_keys(spark):
+def test_group_mode_fill_reads_its_input_three_times(spark, tmp_dir):
     from reviewprep.operators.group import impute_group_mode
 
-    # Made-up rows: one product holds most of the reviews.
-    rows = [(i, "hot" if i % 3 else f"p{i}", None if i % 5 == 0 else i % 2) for i in range(60)]
-    df = spark.createDataFrame(rows, "_c0 int, product_id string, product_parent int")
-    filled = impute_group_mode(df, "product_id", "product_parent", fallback=-1)
-    plan = _plan(filled)
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "LeftAnti" in plan
-    assert filled.count() == 60 and filled.where("product_parent IS NULL").count() == 0
+    # Made-up rows: one product holds most of the reviews, and its usual parent is 1.
+    rows = [(i, "hot" if i % 3 else f"p{i}", None if i % 5 == 0 else int(i % 4 > 0)) for i in range(60)]
+    spark.createDataFrame(rows, "_c0 int, product_id string, product_parent int").write.parquet(f"{tmp_dir}/t")
+    filled = impute_group_mode(spark.read.parquet(f"{tmp_dir}/t"), "product_id", "product_parent", fallback=-1)
+    assert _plan(filled).count("FileScan") == 3
+    got = {r._c0: r.product_parent for r in filled.collect()}
+    assert got == {i: (1 if p == "hot" else -1) if v is None else v for i, p, v in rows}
+
+
+def test_counts_of_distinct_rows_shuffle_no_text(spark, data_root):
+    from reviewprep.jobs import quality
+
+    for job in (quality.shard_inventory, quality.repeat_delivery_report):
+        plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert "xxhash64(review_body" in plan and "hashpartitioning" in plan
