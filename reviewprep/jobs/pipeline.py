@@ -16,7 +16,7 @@ from reviewprep.plans.preprocess import FEATURE_COLUMNS, cleaned_rows, features_
 from reviewprep.sources.shards import load_splits
 from reviewprep.sources.sinks import read_splits_csv, write_splits_csv
 from reviewprep.sources.tables import REVIEW_COLUMNS
-from reviewprep.storage import shared_dir
+from reviewprep.storage import stored
 
 # Types of the written feature columns (the split comes from the folder names).
 FEATURE_SCHEMA = T.StructType(
@@ -44,19 +44,17 @@ def _routed_columns(reviews: DataFrame) -> DataFrame:
 def load_routed(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Routed raw rows of an input folder, parsed once, and both lookups.
 
-    The rows are checkpointed to the session's checkpoint folder right after loading: CSV is
-    parsed once however many passes follow, and later passes read a splittable columnar copy.
+    The rows are written as Parquet to the shared folder right after loading: CSV is parsed once
+    however many passes follow, and later passes read only the columns they need.
     """
     loaded = load_splits(spark, input_dir)
-    shared_dir(spark)
-    rows = _routed_columns(loaded.reviews).checkpoint(eager=True)
+    rows = stored(_routed_columns(loaded.reviews), "loaded-rows")
     return rows, loaded.categories, loaded.marketplaces
 
 
 def missing_report_folder(spark: SparkSession, input_dir: str) -> DataFrame:
     """The missing-value report of the raw, uncleaned splits of an input folder."""
-    rows, _, _ = load_routed(spark, input_dir)
-    return missing_report(rows, by=["split"])
+    return missing_report(_routed_columns(load_splits(spark, input_dir).reviews), by=["split"])
 
 
 def preprocess_loaded(
@@ -69,7 +67,7 @@ def preprocess_loaded(
     """Preprocess routed raw rows and write them under ``output_dir/split=<name>/``."""
     cleaned = cleaned_rows(rows, categories, marketplaces)
     # Statistics and output both read the cleaned rows: keep them for the write, so each text is
-    # cleaned once; lost cached blocks are recomputed from the checkpointed input.
+    # cleaned once; lost cached blocks are recomputed from the stored input.
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_splits_csv(features_from_cleaned(cleaned), output_dir)

@@ -25,6 +25,7 @@ from reviewprep.plans.preprocess import (
     join_lookups,
     missing_policy,
     preprocess,
+    preprocess_without_texts,
 )
 
 
@@ -105,9 +106,18 @@ def train_weekday_body_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def features_without_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-split feature table without its three texts."""
+    return preprocess_without_texts(
+        inputs.routed(spark, data_dir),
+        inputs.categories(spark, data_dir),
+        inputs.marketplaces(spark, data_dir),
+    )
+
+
 def category_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocessed reviews per split and category name, with their mean relative body length."""
-    features = preprocess_table(spark, data_dir)
+    features = features_without_texts(spark, data_dir)
     named = lookup_join(features, inputs.categories(spark, data_dir), "product_category_id")
     return named.groupBy("split", "product_category").agg(
         F.count(F.lit(1)).alias("n_reviews"),
@@ -119,7 +129,7 @@ def category_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocessed reviews per split, marketplace and weekday."""
     return (
-        preprocess_table(spark, data_dir)
+        features_without_texts(spark, data_dir)
         .groupBy("split", "marketplace_id", "review_date_day_of_week")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),

@@ -39,7 +39,7 @@ from reviewprep.operators.missing import (
     impute_constant,
     impute_mode,
 )
-from reviewprep.storage import shared_dir
+from reviewprep.storage import stored
 
 TRAIN = "train"
 TEXT_COLUMNS = ("product_title", "review_headline", "review_body")
@@ -150,11 +150,16 @@ def fill_marketplace_name(df: DataFrame) -> DataFrame:
     return impute_constant(df, ["marketplace"], UNDEFINED_MARKETPLACE)
 
 
+def text_lengths(df: DataFrame) -> DataFrame:
+    """Add the lengths that the ratios need, so that later steps can do without the texts."""
+    return df.withColumns({f"__n_{c}": F.length(c) for c in LENGTH_COLUMNS})
+
+
 def feature_stats(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Weekday mode and length percentiles per group, in a single aggregation."""
+    """Weekday mode and length percentiles per group of :func:`text_lengths`, in one aggregation."""
     return df.groupBy(*by).agg(
         F.mode(F.col(WEEKDAY), True).alias("__weekday_mode"),
-        *[F.percentile(F.length(c), F.lit(PERCENTILE)).alias(f"__p_{c}") for c in LENGTH_COLUMNS],
+        *[F.percentile(f"__n_{c}", F.lit(PERCENTILE)).alias(f"__p_{c}") for c in LENGTH_COLUMNS],
     )
 
 
@@ -171,7 +176,7 @@ def add_features(df: DataFrame, fit_on_train: bool = False) -> DataFrame:
         WEEKDAY: F.coalesce(F.col(WEEKDAY), F.col("__weekday_mode")),
     }
     for c in LENGTH_COLUMNS:
-        feats[f"{c}_length"] = ratio(F.length(c), F.col(f"__p_{c}"))
+        feats[f"{c}_length"] = ratio(F.col(f"__n_{c}"), F.col(f"__p_{c}"))
     return df.withColumns(feats).drop("__weekday_mode", *[f"__p_{c}" for c in LENGTH_COLUMNS])
 
 
@@ -198,7 +203,7 @@ def cleaned_rows(
     train = empty_to_null(routed.where(F.col("split") == TRAIN).select(*MODE_COLUMNS))
     df = missing_policy(initial, fit_on_train, drop=False, train=train)
     df = join_lookups(df, categories, marketplaces, "left" if keep_unknown_keys else "inner")
-    return fill_marketplace_name(df)
+    return text_lengths(fill_marketplace_name(df))
 
 
 def features_from_cleaned(
@@ -230,17 +235,25 @@ def preprocess(
     ``keep_unknown_keys`` keeps rows whose keys are NULL or unknown and adds both names.
     ``keep`` passes further input columns through; ``max_runs`` caps the symbol deletion.
 
-    With ``checkpoint`` the cleaned rows are written once to the session's checkpoint folder
-    (an eager, reliable checkpoint) and both the statistics and the output read them there:
-    every text is cleaned once and the output's lineage starts at the checkpoint.
+    With ``checkpoint`` the cleaned rows are written once as Parquet to the shared folder, with
+    the columns that later steps need, and both the statistics and the output read them there:
+    every text is cleaned once and the output's lineage starts at the files.
     """
     cleaned = cleaned_rows(routed, categories, marketplaces, fit_on_train, keep_unknown_keys, max_runs)
     if checkpoint:
-        shared_dir(cleaned.sparkSession)
-        cleaned = cleaned.checkpoint(eager=True)
+        needed = {*FEATURE_COLUMNS, "review_date", "product_category", "marketplace", *keep}
+        needed.update(f"__n_{c}" for c in LENGTH_COLUMNS)
+        cleaned = stored(cleaned.select(*[c for c in cleaned.columns if c in needed]), "cleaned-rows")
     return features_from_cleaned(cleaned, fit_on_train, keep_unknown_keys, keep)
 
 
+def preprocess_without_texts(routed: DataFrame, categories: DataFrame, marketplaces: DataFrame) -> DataFrame:
+    """The feature columns other than texts, for reports: no text is stored on the way."""
+    cleaned = cleaned_rows(routed, categories, marketplaces).drop(*TEXT_COLUMNS)
+    features = [c for c in FEATURE_COLUMNS if c not in TEXT_COLUMNS]
+    return add_features(stored(cleaned, "cleaned-lengths")).select(*features)
+
+
 def preprocess_initial(
     initial: DataFrame,
     categories: DataFrame,
@@ -258,7 +271,7 @@ def preprocess_initial(
     """
     df = missing_policy(initial, fit_on_train, drop=not dropped)
     df = join_lookups(df, categories, marketplaces, "left" if keep_unknown_keys else "inner")
-    df = fill_marketplace_name(df)
+    df = text_lengths(fill_marketplace_name(df))
     df = add_features(df, fit_on_train)
     extra = ("product_category", "marketplace") if keep_unknown_keys else ()
     return select_features(df, (*keep, *extra))

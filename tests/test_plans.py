@@ -57,3 +57,9 @@ def test_counts_of_distinct_rows_shuffle_no_text(spark, data_root):
     for job in (quality.shard_inventory, quality.repeat_delivery_report):
         plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "xxhash64(review_body" in plan and "hashpartitioning" in plan
+
+
+def test_review_counts_store_no_text(spark, data_root):
+    features = preprocess.features_without_texts(spark, os.path.join(data_root, "sf0.001"))
+    stored = spark.read.parquet(*features.inputFiles()[:1])
+    assert "__n_review_body" in stored.columns and not {"product_title", "review_headline", "review_body"} & set(stored.columns)
