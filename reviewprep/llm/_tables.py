@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and splitting of Arrow batches."""
+"""Free column names, and splitting of Arrow batches."""
 
 from __future__ import annotations
 
@@ -9,18 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reviewprep.storage import run_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in a fresh folder under the shared folder, and read again.
-
-    Later steps read the files, so a lost executor costs its own tasks and no earlier stage.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it (in any case)."""

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewprep.llm._tables import fresh_name, stored
+from reviewprep.llm._tables import fresh_name
+from reviewprep.storage import stored
 
 #: A place along a dimension has the row's value in its upper bits and a hash of its id in the lower.
 VALUE_BITS, TIE_BITS = 28, 32

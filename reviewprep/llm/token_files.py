@@ -26,9 +26,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewprep.llm._tables import slices, stored
+from reviewprep.llm._tables import slices
 from reviewprep.llm.tokens import default_tokenizer, encoder, vocabulary_size
-from reviewprep.storage import run_dir
+from reviewprep.storage import run_dir, stored
 
 MAGIC = b"IDS1"
 BLOCK = 1 << 16
