@@ -1,9 +1,9 @@
 """Passages that documents share, also with small changes, by collinear chaining.
 
-Seeds are windows of eight words; of every 16 neighbouring windows the one with the least hash is
-used, so any 23 equal words hold a common seed. A document meets the first document (by id) that has
-the same seed. The seeds that two documents share are chained in the order of both texts, at a cost
-for gaps. What lies between the seeds of a chain is then aligned word by word.
+Seeds are windows of four words; of every four neighbouring windows the one with the least hash is
+used, so any seven equal words hold a common seed. Documents that share two seeds close together meet,
+and their texts are compared: the windows that both have are chained in the order of both texts, at a cost for gaps,
+and the words between and around them are aligned one by one.
 """
 
 from __future__ import annotations
@@ -12,20 +12,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewprep.llm._tables import slices
 from reviewprep.llm.words import text_bytes, windows, word_hashes, word_spans
 from reviewprep.storage import stored
 
-SEED_WORDS = 8
-WINDOW = 16
-#: Words around a chain that may still belong to the passage: with more, there would be another seed.
-MARGIN = SEED_WORDS + WINDOW
+SEED_WORDS = 4
+WINDOW = 4
+#: Documents meet by two seeds that start at least so many words apart, since many share short phrases.
+LEAST_SPREAD = 12
 #: Cost of a word, in either text, that a chain passes over from one seed to the next.
-GAP_COST = 0.25
-_CHAINS = "doc_id long, source_id long, starts array<int>, source_starts array<int>"
+GAP_COST = 0.05
+#: Of common windows in a row, every so many is a link of the chain.
+LINK_WORDS = 8
 
 
 def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,21 +94,120 @@ def edits(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, starts: list[int], source_starts: list[int]) -> tuple[int, int, int, int, float]:
-    """The passage around a chain: its start and end in both texts, and the share of equal words."""
-    first, last = (starts[0], source_starts[0]), (starts[-1] + SEED_WORDS, source_starts[-1] + SEED_WORDS)
-    changed = 0
-    for i, j, k, m in zip(starts, source_starts, starts[1:], source_starts[1:]):
-        overlap = min(SEED_WORDS, k - i, m - j)
-        changed += edits(a[i + overlap : k], b[j + overlap : m])
-    back = min(first)
-    equal = a[first[0] - back : first[0]][::-1] == b[first[1] - back : first[1]][::-1]
-    back = back if equal.all() else int(equal.argmin())
-    on = min(len(a) - last[0], len(b) - last[1])
-    equal = a[last[0] : last[0] + on] == b[last[1] : last[1] + on]
-    on = on if equal.all() else int(equal.argmin())
-    start, end, source_start, source_end = first[0] - back, last[0] + on, first[1] - back, last[1] + on
-    return start, end, source_start, source_end, 1 - changed / max(end - start, source_end - source_start)
+def alignment(a: np.ndarray, b: np.ndarray, open_end: bool = False) -> np.ndarray:
+    """The steps of a best alignment of ``a`` and ``b``: words taken from each, and whether they are equal.
+
+    With ``open_end`` it ends where ``a`` does, at the place in ``b`` that leaves the fewest changes.
+    Texts of equal length, and very long ones, are compared place by place.
+    """
+    both = min(len(a), len(b))
+    if not open_end and (len(a) == len(b) or len(a) * len(b) > 1 << 20):
+        rest = [[1, 0, 0]] * (len(a) - both) + [[0, 1, 0]] * (len(b) - both)
+        return np.concatenate([np.stack([np.ones(both, int), np.ones(both, int), a[:both] == b[:both]], axis=1), np.array(rest, int).reshape(-1, 3)])
+    places = np.arange(len(b) + 1)
+    rows = [places]
+    for i, word in enumerate(a):
+        new = np.minimum(rows[-1] + 1, np.concatenate([[i + 1], rows[-1][:-1] + (b != word)]))
+        rows.append(np.minimum.accumulate(new - places) + places)
+    i, j, steps = len(a), int(rows[-1].argmin()) if open_end else len(b), []
+    while i or j:
+        if i and j and rows[i][j] == rows[i - 1][j - 1] + (a[i - 1] != b[j - 1]):
+            steps.append((1, 1, a[i - 1] == b[j - 1]))
+        else:
+            steps.append((1, 0, 0) if i and rows[i][j] == rows[i - 1][j] + 1 else (0, 1, 0))
+        i, j = i - steps[-1][0], j - steps[-1][1]
+    return np.array(steps[::-1], int).reshape(-1, 3)
+
+
+def common_windows(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the windows in ``a`` that ``b`` has too, and a place in ``b`` for each.
+
+    Repeats in ``a`` take the places in ``b`` in turn, so repeated lines run side by side.
+    """
+    own, other = (windows(x, np.array([0, len(x)]), SEED_WORDS)[0] for x in (a, b))
+    order = np.argsort(other, kind="stable")
+    found, first, count = np.unique(other[order], return_index=True, return_counts=True)
+    at = np.minimum(np.searchsorted(found, own), len(found) - 1)
+    i = np.flatnonzero(found[at] == own)
+    at = at[i]
+    by_window = np.argsort(at, kind="stable")
+    turn = np.empty(len(i), int)
+    turn[by_window] = np.arange(len(i)) - np.searchsorted(at[by_window], at[by_window])
+    return i, order[first[at] + turn % count[at]]
+
+
+def links(i: np.ndarray, j: np.ndarray) -> list[tuple[int, int]]:
+    """Of common windows in a row the first, the last, and some between."""
+    new = np.ones(len(i), bool)
+    new[1:] = (np.diff(i) != 1) | (np.diff(j) != 1)
+    start = np.maximum.accumulate(np.where(new, np.arange(len(i)), 0))
+    chosen = ((np.arange(len(i)) - start) % LINK_WORDS == 0) | np.append(new[1:], True)[: len(i)]
+    return list(zip(i[chosen].tolist(), j[chosen].tolist()))
+
+
+def best_stretch(equal: np.ndarray, least_words: int, least_equal: float) -> tuple[int, int] | None:
+    """The longest stretch with the least share of equal steps that starts and ends with a seed's length of
+    them. If none is long enough, one that starts and ends with an equal step and has the fewest others."""
+    if len(equal) < least_words:
+        return None
+    gain = np.concatenate([[0], np.cumsum(np.where(equal, 1 - least_equal, -least_equal))])
+    runs = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(equal, SEED_WORDS).all(axis=1))
+    if len(runs):
+        ends = runs + SEED_WORDS
+        most = np.maximum.accumulate(gain[ends][::-1])[::-1]
+        last = ends[np.searchsorted(-most, 1e-9 - gain[runs], "right") - 1]
+        longest = int((last - runs).argmax())
+        if last[longest] - runs[longest] >= least_words:
+            return int(runs[longest]), int(last[longest])
+    first = np.where(equal, gain[:-1], np.inf)
+    best = np.where(equal[least_words - 1 :], gain[least_words:] - np.minimum.accumulate(first)[: len(gain) - least_words], -np.inf)
+    end = int(best.argmax())
+    return (int(first[: end + 1].argmin()), end + least_words) if best[end] > -1e-9 else None
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages of two texts, given by their words: start and end in both, and the share of equal words.
+
+    A change spoils `SEED_WORDS` windows at most, so a passage has a least number of common ones.
+    """
+    changes = int(least_words * (1 - least_equal) + 1e-9)
+    least_common = max(1, least_words + 1 - SEED_WORDS - SEED_WORDS * changes)
+    if min(len(a), len(b)) < SEED_WORDS:
+        return []
+    if len(a) == len(b) >= least_words and (a == b).all():
+        return [(0, len(a), 0, len(b), 1.0)]
+    out: list[tuple[int, int, int, int, float]] = []
+    common, common_b = common_windows(a, b)
+    for chain in chains(links(common, common_b)):
+        (i, j), (k, m) = chain[0], chain[-1]
+        low, high = np.searchsorted(common, [i - least_words, k + least_words])
+        near = (common_b[low:high] > j - 2 * least_words) & (common_b[low:high] < m + 2 * least_words)
+        if near.sum() < least_common or any(start <= i and k < end for start, end, *_ in out):
+            continue
+        around = SEED_WORDS
+        before = alignment(a[max(0, i - around) : i][::-1], b[max(0, j - 2 * around) : j][::-1], True)[::-1]
+        after = alignment(a[k : k + around], b[m : m + 2 * around], True)
+        steps = np.concatenate([before, *[alignment(a[p:r], b[q:s]) for (p, q), (r, s) in zip(chain, chain[1:])], after])
+        places = np.concatenate([[[0, 0, 0]], np.cumsum(steps, axis=0)])
+        places[:, :2] += np.array([i, j]) - before[:, :2].sum(axis=0)
+        todo = [(0, len(steps))]
+        while todo:
+            low, high = todo.pop()
+            stretch = best_stretch(steps[low:high, 2] == 1, least_words, least_equal)
+            if not stretch:
+                continue
+            start, end = low + stretch[0], low + stretch[1]
+            (p, q, n), (r, s, o) = places[start].tolist(), places[end].tolist()
+            if r - p >= least_words:
+                out.append((p, r, q, s, (o - n) / max(r - p, s - q)))
+            todo += [(low, start), (end, high)]
+    return out
+
+
+def _unfinished(members: DataFrame) -> DataFrame:
+    """The members of seeds in which an open place has an earlier document left to meet."""
+    left = members.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"))
+    return stored(members.join(left.where("last > first").select("seed"), "seed"), "open-seeds")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float = 0.8) -> DataFrame:
@@ -116,8 +216,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     ``docs`` has doc_id and text. A row for each passage: doc_id, start and end (in words, from 0, end
     excluded), source_id (a document with a smaller id), source_start, source_end, and ``equal``, the
     share of words that are the same, at least ``least_equal``. Copies of a whole text are passages
-    too. Null and short texts share nothing; repeats within a document do not count. Passages of
-    under 31 words may be missed.
+    too. Null and short texts share nothing; repeats within a document do
+    not count.
+
+    Each seed that documents share is paired with the next one after it. Changed words are in few other documents, so copies mostly agree in
+    these pairs. In each round the documents that have a pair meet the first of them, later several of
+    them. Pairs inside a passage that was found are settled; the others go on until they have met all
+    documents before them. A passage is thus found though others have parts of it.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -127,51 +232,47 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
                 found, text, at = seeds(part["text"])
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(at, pa.int32())], ["seed", "doc_id", "at"])
 
-    found = stored(docs.mapInArrow(find, "seed long, doc_id long, at int"), "seeds")
-    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where("last > first.doc_id")
-    shared = found.join(first, "seed").where("doc_id > first.doc_id")
-    pairs = shared.groupBy("doc_id", F.col("first.doc_id").alias("source_id")).agg(F.collect_list("at").alias("at"), F.collect_list("first.at").alias("source_at"))
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, source, at, source_at in zip(*(batch[c].to_pylist() for c in ("doc_id", "source_id", "at", "source_at"))):
-                for links in chains(list(zip(at, source_at))):
-                    if links[-1][0] - links[0][0] + SEED_WORDS + 2 * MARGIN >= least_words and len(links) > 1:
-                        rows.append((doc, source, *map(list, zip(*links))))
-            yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "source_id", "starts", "source_starts"), r)) for r in rows], pa.schema([("doc_id", pa.int64()), ("source_id", pa.int64()), ("starts", pa.list_(pa.int32())), ("source_starts", pa.list_(pa.int32()))]))
-
-    chained = stored(pairs.where(F.size("at") > 1).mapInArrow(chain, _CHAINS).withColumn("chain", F.monotonically_increasing_id()), "chains")
-    side = lambda name, column: F.struct(F.col(name).alias("doc_id"), (F.element_at(column, 1) - MARGIN).alias("from"), (F.element_at(column, -1) + SEED_WORDS + MARGIN).alias("to"), F.lit(column).alias("side"))
-    wanted = chained.select("chain", F.explode(F.array(side("doc_id", "starts"), side("source_id", "source_starts"))).alias("cut")).select("chain", "cut.*")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "equal"]
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, bounds = word_hashes(part["text"])
-                a = bounds[:-1] + np.maximum(part["from"].to_numpy(), 0)
-                b = np.minimum(bounds[:-1] + part["to"].to_numpy(), bounds[1:])
-                words = [hashes[i:j].astype(np.uint32).tobytes() for i, j in zip(a, b)]
-                yield pa.RecordBatch.from_arrays([part["chain"], part["side"], pa.array(words, pa.binary())], ["chain", "side", "words"])
-
-    texts = docs.join(wanted, "doc_id").select("chain", "side", "from", "to", "text").mapInArrow(cut, "chain long, side string, words binary")
-    sides = texts.groupBy("chain").agg(F.max(F.when(F.col("side") == "starts", F.col("words"))).alias("words"), F.max(F.when(F.col("side") == "source_starts", F.col("words"))).alias("source_words"))
+                (a, a_bounds), (b, b_bounds) = word_hashes(part["text"]), word_hashes(part["source_text"])
+                rows = []
+                for n, (doc, source) in enumerate(zip(part["doc_id"].to_pylist(), part["source_id"].to_pylist())):
+                    pair = a[a_bounds[n] : a_bounds[n + 1]], b[b_bounds[n] : b_bounds[n + 1]]
+                    rows += [(doc, start, end, source, *rest) for start, end, *rest in common_passages(*pair, least_words, least_equal)]
+                columns = zip(*rows) if rows else [[]] * 7
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "equal" else pa.int64()) for n, c in zip(names, columns)], names)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for r in batch.to_pylist():
-                a, b = (np.frombuffer(r[c], np.uint32) for c in ("words", "source_words"))
-                shift, source_shift = max(0, r["starts"][0] - MARGIN), max(0, r["source_starts"][0] - MARGIN)
-                start, end, source_start, source_end, equal = align(a, b, [x - shift for x in r["starts"]], [x - source_shift for x in r["source_starts"]])
-                if end - start >= least_words and equal >= least_equal:
-                    rows.append((r["doc_id"], start + shift, end + shift, r["source_id"], source_start + source_shift, source_end + source_shift, equal))
-            columns = zip(*rows) if rows else [[]] * 7
-            names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "equal"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "equal" else pa.int64()) for n, c in zip(names, columns)], names)
-
-    both = chained.join(sides, "chain").drop("chain")
-    return both.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal double")
+    found = stored(docs.mapInArrow(find, "seed long, doc_id long, at int"), "seeds")
+    shared = found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("seed")
+    onward = Window.partitionBy("doc_id").orderBy("at").rangeBetween(LEAST_SPREAD, least_words)
+    partners = F.array(*[f("seed").over(onward) for f in (F.first,)])
+    members = found.join(shared, "seed").withColumn("partners", partners)
+    members = members.select("seed", "doc_id", "at", F.explode(F.array_distinct("partners")).alias("partner")).where("partner is not null")
+    members = _unfinished(members.select(F.xxhash64("seed", "partner").alias("seed"), "doc_id", "at", F.lit(True).alias("open")))
+    source = docs.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
+    passages = compared = None
+    hubs_each = 1
+    while passages is None or not members.isEmpty():
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each))
+        hubs = members.groupBy("seed", part.alias("part")).agg(F.min("doc_id").alias("hub"), F.min_by("open", F.struct("doc_id", ~F.col("open"))).alias("hub_open"))
+        hubs = stored(hubs.drop("part"), "seed-hubs")
+        pairs = members.join(hubs, "seed").where("(doc_id > hub and open) or (doc_id < hub and hub_open)")
+        pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("source_id")).distinct()
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["doc_id", "source_id"], "left_anti"), "passage-pairs")
+        compared = pairs if compared is None else compared.union(pairs)
+        new = pairs.join(docs, "doc_id").join(source, "source_id").select("doc_id", "source_id", "text", "source_text")
+        new = stored(new.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal double"), "found-passages")
+        passages = new if passages is None else passages.union(new)
+        # A hub has met all that have its seed.
+        members = members.join(hubs.select("seed", F.col("hub").alias("doc_id")), ["seed", "doc_id"], "left_anti")
+        spans = new.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        inside = F.exists("spans", lambda s: (s.start <= F.col("at")) & (F.col("at") < s.end))
+        members = members.join(spans, "doc_id", "left").withColumn("open", F.col("open") & ~F.coalesce(inside, F.lit(False))).drop("spans")
+        members = _unfinished(members)
+        hubs_each *= 4
+    return passages
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

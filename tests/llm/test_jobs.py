@@ -85,3 +85,13 @@ def test_empty_tables(spark, docs):
     assert token_files.read_token_files(token_files.write_token_files(none, default_tokenizer(), 0)).count() == 0
     assert quality_rules.with_verdict(quality_rules.with_counts(none)).count() == 0
     assert mixing.mix_documents(none, labels, mixing.DOMAINS, mixing.TARGETS).count() == 0
+
+
+def test_passages_are_found_though_earlier_documents_have_parts(spark):
+    pick = random.Random(3)
+    text = lambda n: ["".join(pick.choices("abcdefgh", k=6)) for _ in range(n)]
+    shared = text(60)
+    parts = [shared[:35], shared[-35:], shared, shared]
+    rows = [(i, " ".join(text(40) + part + text(40))) for i, part in enumerate(parts, 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.source_id, r.start, r.end) for r in found] == [(4, 3, 40, 100)]
