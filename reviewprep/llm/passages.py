@@ -169,6 +169,7 @@ def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal:
     """Passages of two texts, given by their words: start and end in both, and the share of equal words.
 
     A change spoils `SEED_WORDS` windows at most, so a passage has a least number of common ones.
+    Only short chains need the words around them to be long enough.
     """
     changes = int(least_words * (1 - least_equal) + 1e-9)
     least_common = max(1, least_words + 1 - SEED_WORDS - SEED_WORDS * changes)
@@ -184,7 +185,7 @@ def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal:
         near = (common_b[low:high] > j - 2 * least_words) & (common_b[low:high] < m + 2 * least_words)
         if near.sum() < least_common or any(start <= i and k < end for start, end, *_ in out):
             continue
-        around = SEED_WORDS
+        around = least_words if k + SEED_WORDS - i < least_words else SEED_WORDS
         before = alignment(a[max(0, i - around) : i][::-1], b[max(0, j - 2 * around) : j][::-1], True)[::-1]
         after = alignment(a[k : k + around], b[m : m + 2 * around], True)
         steps = np.concatenate([before, *[alignment(a[p:r], b[q:s]) for (p, q), (r, s) in zip(chain, chain[1:])], after])
@@ -219,7 +220,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     too. Null and short texts share nothing; repeats within a document do
     not count.
 
-    Each seed that documents share is paired with the next one after it. Changed words are in few other documents, so copies mostly agree in
+    Each seed that documents share is paired with three of those after it: the next and those with the
+    least and the largest hash. Changed words are in few other documents, so copies mostly agree in
     these pairs. In each round the documents that have a pair meet the first of them, later several of
     them. Pairs inside a passage that was found are settled; the others go on until they have met all
     documents before them. A passage is thus found though others have parts of it.
@@ -247,7 +249,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     found = stored(docs.mapInArrow(find, "seed long, doc_id long, at int"), "seeds")
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("seed")
     onward = Window.partitionBy("doc_id").orderBy("at").rangeBetween(LEAST_SPREAD, least_words)
-    partners = F.array(*[f("seed").over(onward) for f in (F.first,)])
+    partners = F.array(*[f("seed").over(onward) for f in (F.first, F.min, F.max)])
     members = found.join(shared, "seed").withColumn("partners", partners)
     members = members.select("seed", "doc_id", "at", F.explode(F.array_distinct("partners")).alias("partner")).where("partner is not null")
     members = _unfinished(members.select(F.xxhash64("seed", "partner").alias("seed"), "doc_id", "at", F.lit(True).alias("open")))

@@ -95,3 +95,21 @@ def test_passages_are_found_though_earlier_documents_have_parts(spark):
     rows = [(i, " ".join(text(40) + part + text(40))) for i, part in enumerate(parts, 1)]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r.doc_id, r.source_id, r.start, r.end) for r in found] == [(4, 3, 40, 100)]
+
+
+def test_changed_passages_are_found(spark):
+    pick = random.Random(4)
+    text = lambda n: ["".join(pick.choices("abcdefgh", k=6)) for _ in range(n)]
+    rows, places = [], {}
+    for i in range(0, 160, 2):
+        shared = text(50 + i % 31)
+        # One change at each place in turn, then every 8th word, then a seventh of the words anywhere.
+        changed = [i // 2 % 50] if i < 100 else range(i % 8, len(shared), 8) if i < 120 else pick.sample(range(len(shared)), len(shared) // 7)
+        copy = ["changed" + str(pick.random()) if at in changed else word for at, word in enumerate(shared)]
+        rows += [(i, " ".join(text(30) + shared + text(30))), (i + 1, " ".join(text(20) + copy + text(40)))]
+        equal = [at for at in range(len(shared)) if at not in changed]
+        if equal[-1] + 1 - equal[0] >= 50:
+            places[i + 1] = i
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.source_id for r in found} == places
+    assert all(r.end - r.start >= 50 and r.equal >= 0.8 for r in found)
