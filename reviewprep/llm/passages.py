@@ -217,7 +217,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     ``docs`` has doc_id and text. A row for each passage: doc_id, start and end (in words, from 0, end
     excluded), source_id (a document with a smaller id), source_start, source_end, and ``equal``, the
     share of words that are the same, at least ``least_equal``. Copies of a whole text are passages
-    too. Null and short texts share nothing; repeats within a document do
+    too. Null and short texts share nothing, nor do rows without a doc_id; repeats within a document do
     not count.
 
     Each seed that documents share is paired with three of those after it: the next and those with the
@@ -226,7 +226,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     them. Pairs inside a passage that was found are settled; the others go on until they have met all
     documents before them. A passage is thus found though others have parts of it.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

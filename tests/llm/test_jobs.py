@@ -113,3 +113,10 @@ def test_changed_passages_are_found(spark):
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.source_id for r in found} == places
     assert all(r.end - r.start >= 50 and r.equal >= 0.8 for r in found)
+
+
+def test_a_document_without_an_id_hides_no_passage(spark):
+    shared = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, shared), (1, f"one {shared}"), (2, f"two {shared}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.source_id, r.start, r.end) for r in found] == [(2, 1, 1, 61)]
