@@ -28,8 +28,9 @@ MEASURES = {
 }
 #: Interquartile ranges above the upper or below the lower quartile that are still usual.
 REACH = 3.0
-#: A language and source with fewer documents is judged by the range of its language.
-OWN_RANGE_DOCUMENTS = 200
+#: With so many documents, the limits of a language and source lie halfway between its own and those of
+#: its language; with more, its own count for more.
+BORROWED_DOCUMENTS = 10
 
 
 def with_counts(docs: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def with_verdict(counted: DataFrame) -> DataFrame:
 
     A document is kept if it passes the base rule and each measure lies in the usual range of its
     language and source: between the quartiles, or at most `REACH` interquartile ranges (and at
-    least the measure's own distance) outside. Documents that fail the base rule don't shape the
+    least the measure's own distance) outside. The limits of a small group are blended with those of its
+    language, by a weight that changes smoothly with its size. Documents that fail the base rule don't shape the
     ranges. A null language or source is a group of its own.
     """
     rows = counted.withColumn("base_failed", base_failed())
@@ -85,10 +87,13 @@ def with_verdict(counted: DataFrame) -> DataFrame:
     ranges = own.select(F.col("lang").alias("lang_"), "source", "n", *MEASURES).join(merged, F.col("lang_").eqNullSafe(F.col("lang"))).drop("lang")
     limits = []
     for name, (_, least) in MEASURES.items():
-        sketch = F.when(F.col("n") >= OWN_RANGE_DOCUMENTS, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        far = F.greatest(REACH * (high - low), F.lit(least))
-        limits += [(low - far).alias(f"least_{name}"), (high + far).alias(f"most_{name}")]
+        ends = []
+        for sketch in (name, f"all_{name}"):
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            far = F.greatest(REACH * (high - low), F.lit(least))
+            ends.append((low - far, high + far))
+        own_share = F.col("n") / (F.col("n") + BORROWED_DOCUMENTS)
+        limits += [(own_share * a + (1 - own_share) * b).alias(f"{end}_{name}") for end, a, b in zip(("least", "most"), *ends)]
     ranges = ranges.select("lang_", F.col("source").alias("source_"), *limits)
     usual = [F.expr(value).between(F.col(f"least_{name}"), F.col(f"most_{name}")) for name, (value, _) in MEASURES.items()]
     kept = ~F.col("base_failed")

@@ -120,3 +120,11 @@ def test_a_document_without_an_id_hides_no_passage(spark):
     rows = [(None, shared), (1, f"one {shared}"), (2, f"two {shared}")]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r.doc_id, r.source_id, r.start, r.end) for r in found] == [(2, 1, 1, 61)]
+
+
+def test_small_sources_are_judged_by_their_own_range_too(spark):
+    row = lambda source, symbols: (source, "en", 100, 500, symbols, 1, 0, 0)
+    rows = [row("web", i % 5) for i in range(1000)] + [row("code", 60)] * 150 + [row("junk", 450)]
+    counted = spark.createDataFrame(rows, "source string, lang string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long")
+    kept = {r.source: r["count"] for r in quality_rules.with_verdict(counted).where("kept").groupBy("source").count().collect()}
+    assert kept == {"web": 1000, "code": 150}
