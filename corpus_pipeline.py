@@ -13,9 +13,6 @@ from reviewprep.llm import mixing, near_duplicates, packing, passages, quality_r
 from reviewprep.llm.tokens import default_tokenizer
 from reviewprep.storage import stored
 
-#: Only good text belongs in the mix, and all of it.
-TARGETS = {"good": 1.0, "poor": 0.0, "toxic": 0.0}
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules for their language and source."""
@@ -36,10 +33,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as their rate says, to the nearest whole number."""
-    mixed = mixing.mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), mixing.DOMAINS, TARGETS)
-    times = F.sequence(F.lit(1), F.round("rate").cast("int"))
-    return mixed.where("round(rate) >= 1").withColumn("time_", F.explode(times)).select(*docs.columns)
+    """Documents that are good text more likely than any other, each once.
+
+    The good domain comes first. What is left keeps its own shares: weights that push the last doubt
+    out of the mix would drop clean documents and repeat others.
+    """
+    mixed = mixing.mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), mixing.DOMAINS, None)
+    return mixed.where(F.col("posteriors")[0] == F.array_max("posteriors")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reviewprep.llm import chat, fingerprints, line_quality, mixing, near_duplicates, packing, passages, quality_rules, sharding, token_files
 from reviewprep.llm.tokens import default_tokenizer
 
@@ -128,3 +129,13 @@ def test_small_sources_are_judged_by_their_own_range_too(spark):
     counted = spark.createDataFrame(rows, "source string, lang string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long")
     kept = {r.source: r["count"] for r in quality_rules.with_verdict(counted).where("kept").groupBy("source").count().collect()}
     assert kept == {"web": 1000, "code": 150}
+
+
+def test_clean_documents_stay_once_though_in_some_doubt(spark, tmp_dir):
+    pick = random.Random(5)
+    text = lambda good, poor: " ".join([f"good{i}" for i in pick.sample(range(20), good)] + [f"poor{i}" for i in pick.sample(range(20), poor)])
+    texts = [text(12, 0) for _ in range(60)] + [text(0, 12) for _ in range(60)] + [text(12, 7) for _ in range(60)]
+    spark.createDataFrame([(i, int(i < 60), 0) for i in range(120)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, tmp_dir).collect()]
+    assert sorted(left) == [*range(60), *range(120, 180)]
