@@ -21,15 +21,27 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality_rules.with_verdict(counted).where("kept").select("document.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row as doc_id; the ids they came with, null or repeated, are in id_."""
+    return stored(docs.withColumnRenamed("doc_id", "id_").withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _with_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select([F.col("id_").alias(c) if c == "doc_id" else F.col(c) for c in columns])
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates: the one with the smallest doc_id."""
-    classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each class of near-duplicates: one with the smallest doc_id, or a null one if all are."""
+    rows = _numbered(docs)
+    classes = near_duplicates.near_duplicates(rows).join(rows.select("doc_id", "id_"), "doc_id")
+    first = F.min(F.struct(F.col("id_").isNull().alias("unnamed"), "id_", "doc_id")).alias("first")
+    return _with_ids(rows.join(classes.groupBy("class_id").agg(first).select("first.doc_id"), "doc_id", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; emptied ones go."""
-    return passages.without_passages(docs, stored(passages.repeated_passages(docs), "passages"))
+    rows = _numbered(docs)
+    return _with_ids(passages.without_passages(rows, stored(passages.repeated_passages(rows), "passages")), docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -139,3 +139,13 @@ def test_clean_documents_stay_once_though_in_some_doubt(spark, tmp_dir):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = [r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, tmp_dir).collect()]
     assert sorted(left) == [*range(60), *range(120, 180)]
+
+
+def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("a")), (2, f"{text('c')} {text('d')}"), (None, f"{text('e')} {text('d')}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [rows[0], rows[2], rows[4], rows[5]]))
+    cut = corpus_pipeline.cut_repeated_passages(spark, left, "").collect()
+    assert sorted(len(r.text.split()) for r in cut) == [60, 60, 60, 120]
