@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from reviewprep.functions.dates import parse_review_date
 from reviewprep.functions.text import clean_text
 from reviewprep.jobs import _inputs as inputs
 from reviewprep.jobs import _sql
-from reviewprep.operators.group import group_mode, impute_group_mode
+from reviewprep.operators.group import group_mode, impute_group_mode, impute_group_modes
 from reviewprep.operators.missing import (
     drop_missing,
     empty_to_null,
@@ -17,33 +19,27 @@ from reviewprep.operators.missing import (
     impute_mode,
 )
 from reviewprep.operators.profile import CATEGORICAL, NUMERIC, missing_counts, missing_report
-from reviewprep.plans.preprocess import MODE_COLUMNS, REQUIRED_COLUMNS, TEXT_COLUMNS
+from reviewprep.plans.preprocess import MODE_COLUMNS, REQUIRED_COLUMNS, TEXT_COLUMNS, clean_texts
+from reviewprep.storage import stored
 
 # Fallback product family for reviews whose product has no known family.
 UNKNOWN_PARENT = -1
 VOTE_COLUMNS = ("helpful_votes", "total_votes")
-
-
-# Columns returned by the empty-string job: the id, every string column and one integer key.
-EMPTY_TO_NULL_COLUMNS = (
-    "_c0",
-    "source_file",
-    "review_id",
-    "product_id",
+# Columns that a review can take over from other reviews of its product.
+PRODUCT_COLUMNS = (
+    "product_parent",
     "product_title",
     "vine",
     "verified_purchase",
-    "review_headline",
-    "review_body",
     "review_date",
     "marketplace_id",
+    "product_category_id",
 )
 
 
 def empty_to_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw string columns with "" turned into NULL (whitespace stays)."""
-    df = inputs.reviews(spark, data_dir).select(*EMPTY_TO_NULL_COLUMNS)
-    return empty_to_null(df)
+    """The raw reviews with "" turned into NULL in every string column (whitespace stays)."""
+    return empty_to_null(inputs.reviews(spark, data_dir))
 
 
 def drop_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +95,18 @@ def fill_category_from_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_group_mode(df, "product_id", "product_category_id")
 
 
+def complete_reviews_from_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the seven columns that describe a product or its reviews, filled from the same product.
+
+    Titles are cleaned first, and "" counts as a gap. Only real dates count towards the usual review date,
+    by their day; malformed ones stay as they are. Gaps without a known value stay NULL.
+    """
+    df = clean_texts(inputs.reviews(spark, data_dir).select("_c0", "product_id", *PRODUCT_COLUMNS), ["product_title"])
+    df = stored(df.withColumns({c: F.nullif(c, F.lit("")) for c in PRODUCT_COLUMNS if df.schema[c].dataType == StringType()}), "product-columns")
+    usual = {c: F.col(c) for c in PRODUCT_COLUMNS} | {"review_date": parse_review_date("review_date").cast("string")}
+    return impute_group_modes(df, "product_id", usual)
+
+
 def _raw_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.routed(spark, data_dir)
 
@@ -123,9 +131,7 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 _STRINGS = ("source_file", "review_id", "product_id", "product_title", "vine",
             "verified_purchase", "review_headline", "review_body", "review_date")
 EMPTY_TO_NULL_SQL = (
-    "SELECT _c0, "
-    + ", ".join(f"nullif({c}, '') AS {c}" for c in _STRINGS)
-    + ", marketplace_id FROM reviews"
+    "SELECT * REPLACE (" + ", ".join(f"nullif({c}, '') AS {c}" for c in _STRINGS) + ") FROM reviews"
 )
 DROP_MISSING_SQL = (
     "SELECT _c0, product_title, review_body, review_date FROM reviews "
@@ -173,6 +179,21 @@ FILL_TITLE_FROM_PRODUCT_SQL = (
     f"FROM {_CLEAN_TITLES} r LEFT JOIN {_sql.mode_of(_CLEAN_TITLES, 't', 'product_id')} g "
     "ON g.product_id = r.product_id"
 )
+_COMPLETE_INPUT = (
+    f"(SELECT _c0, product_id, product_parent, nullif({_sql.clean('product_title')}, '') AS product_title, "
+    "nullif(vine, '') AS vine, nullif(verified_purchase, '') AS verified_purchase, nullif(review_date, '') AS review_date, "
+    f"marketplace_id, product_category_id, CAST({_sql.review_date()} AS VARCHAR) AS day FROM reviews)"
+)
+COMPLETE_REVIEWS_FROM_PRODUCT_SQL = (
+    "SELECT r._c0, r.product_id, "
+    + ", ".join(f"coalesce(r.{c}, g{i}.v) AS {c}" for i, c in enumerate(PRODUCT_COLUMNS))
+    + f" FROM {_COMPLETE_INPUT} r "
+    + " ".join(
+        f"LEFT JOIN {_sql.mode_of(_COMPLETE_INPUT, 'day' if c == 'review_date' else c, 'product_id')} g{i} "
+        f"ON g{i}.product_id = r.product_id"
+        for i, c in enumerate(PRODUCT_COLUMNS)
+    )
+)
 _NUMERIC = ("_c0", "product_parent", "marketplace_id", "product_category_id", "helpful_votes", "total_votes")
 _CATEGORICAL = ("source_file", "ingested_at", "review_id", "product_id", "product_title", "vine",
                 "verified_purchase", "review_headline", "review_body", "review_date")

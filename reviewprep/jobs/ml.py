@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.jobs import _inputs as inputs
+from reviewprep.jobs import _sql
 from reviewprep.ml import helpfulness, language
 from reviewprep.operators.lookup import key_known
-from reviewprep.plans.preprocess import TRAIN, clean_texts, preprocess
+from reviewprep.plans.fitted import fit_statistics, preprocess_fitted
+from reviewprep.plans.preprocess import TEXT_COLUMNS, TRAIN, clean_texts, preprocess
 from reviewprep.sources.tables import input_signature, table_path
 from reviewprep.storage import job_dir
 
@@ -19,11 +22,12 @@ HOLDOUT_SHARE = 0.2
 HOLDOUT_SEED = 7
 
 
-def _features_with_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _features_with_votes(spark: SparkSession, data_dir: str, fit_on_train: bool = False) -> DataFrame:
     return preprocess(
         inputs.routed(spark, data_dir),
         inputs.categories(spark, data_dir),
         inputs.marketplaces(spark, data_dir),
+        fit_on_train=fit_on_train,
         keep=VOTES,
         checkpoint=True,
     )
@@ -79,13 +83,48 @@ def helpfulness_classifier_score(spark: SparkSession, data_dir: str) -> DataFram
     try:
         try:
             model = PipelineModel.load(_model_path(spark, data_dir))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             model = train_helpfulness(spark, data_dir, labelled)
         return _report(spark, model, labelled.where(F.col("split") != TRAIN))
     finally:
         labelled.unpersist()
 
 
+def helpfulness_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every routed review with ``helpful``: 1 if at least half of its votes found it helpful, else 0;
+    NULL without votes."""
+    rows = inputs.routed(spark, data_dir)
+    return rows.select("split", "_c0", "review_id", helpfulness.helpful_label().cast("int").alias("helpful"))
+
+
+def helpfulness_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train several helpfulness classifiers on train, choose one by validation and report it on test.
+
+    The chosen model is saved under the shared folder. Columns: candidate, split, n_rows, accuracy,
+    log_loss, chosen.
+    """
+    labelled = helpfulness.with_label(_features_with_votes(spark, data_dir, fit_on_train=True))
+    model, rows = helpfulness.select_model(labelled, TRAIN, "validation", "test")
+    model.write().overwrite().save(f"{job_dir(spark, 'helpfulness_model_selection')}/model")
+    return spark.createDataFrame(rows, "candidate string, split string, n_rows long, accuracy double, log_loss double, chosen boolean")
+
+
+def fit_helpfulness_scorer(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    """Fit what scoring new reviews needs, and store it: statistics of the train rows in
+    ``model_dir``/statistics and a classifier of the preprocessed columns in ``model_dir``/model."""
+    tables = inputs.routed(spark, data_dir), inputs.categories(spark, data_dir), inputs.marketplaces(spark, data_dir)
+    fit_statistics(*tables).write.mode("overwrite").parquet(f"{model_dir}/statistics")
+    statistics = spark.read.parquet(f"{model_dir}/statistics")
+    train = tables[0].where(F.col("split") == TRAIN)
+    labelled = helpfulness.with_label(preprocess_fitted(train, statistics, *tables[1:], keep=VOTES)).drop(*VOTES)
+    data = helpfulness.model_input(labelled).drop(*TEXT_COLUMNS).persist()
+    pipeline = helpfulness.baseline(data) if data.isEmpty() else helpfulness.feature_pipeline()
+    pipeline.fit(data).write().overwrite().save(f"{model_dir}/model")
+    data.unpersist()
+
+
 def _language_input(spark: SparkSession, data_dir: str) -> DataFrame:
     df = clean_texts(inputs.routed(spark, data_dir)).select(
         "split", "_c0", "review_id", "marketplace_id", "product_title", "review_headline", "review_body"
@@ -142,3 +181,11 @@ def marketplace_language_accuracy(spark: SparkSession, data_dir: str) -> DataFra
         F.avg((F.col("inferred_marketplace_id") == F.col("marketplace_id")).cast("double")).alias("accuracy"),
         F.avg((F.col("__mode") == F.col("marketplace_id")).cast("double")).alias("mode_accuracy"),
     )
+
+
+# Reference SQL (DuckDB) for the labels.
+HELPFULNESS_LABEL_SQL = (
+    "SELECT split, _c0, review_id, CASE WHEN total_votes >= 1 AND helpful_votes IS NOT NULL THEN "
+    "CAST(2 * CAST(helpful_votes AS BIGINT) >= total_votes AS INTEGER) END AS helpful "
+    f"FROM {_sql.ROUTED}"
+)

@@ -12,6 +12,7 @@ from reviewprep.jobs import _inputs as inputs
 from reviewprep.jobs import _sql
 from reviewprep.operators._stats import attach_stats
 from reviewprep.operators.dedupe import dedupe_rows, latest_versions
+from reviewprep.operators.history import version_history, with_previous
 from reviewprep.operators.validate import quarantine, rule_columns, violation_counts
 from reviewprep.plans.preprocess import FLAG_COLUMNS, TEXT_COLUMNS
 from reviewprep.storage import job_dir
@@ -101,6 +102,26 @@ def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(inputs.reviews(spark, data_dir))
 
 
+def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each review id: when it was valid, votes gained, whether the body changed.
+
+    Bodies are compared by a hash of 128 bits, so no text is shuffled. The table as of any moment is
+    given by :func:`reviewprep.operators.history.as_of`.
+    """
+    body = F.md5(F.col("review_body").cast("binary")).alias("body")
+    rows = inputs.reviews(spark, data_dir).select("review_id", "_c0", "ingested_at", F.col("total_votes").cast("long"), body)
+    history = with_previous(with_previous(version_history(rows), "total_votes"), "body")
+    return history.select(
+        "review_id",
+        "version",
+        "_c0",
+        "valid_from",
+        "valid_to",
+        (F.col("total_votes") - F.col("previous_total_votes")).alias("votes_gained"),
+        F.when(F.col("version") > 1, ~F.col("body").eqNullSafe(F.col("previous_body"))).alias("body_changed"),
+    )
+
+
 def distinct_row_counts(df: DataFrame) -> DataFrame:
     """One row for each distinct row of ``df``, texts hashed, with its multiplicity ``__n``.
 
@@ -268,6 +289,13 @@ LATEST_REVIEW_VERSIONS_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY "
     "ingested_at DESC, _c0 DESC) AS rn FROM reviews WHERE review_id IS NOT NULL) WHERE rn = 1"
 )
+REVIEW_VERSION_HISTORY_SQL = (
+    "SELECT review_id, CAST(row_number() OVER w AS INTEGER) AS version, _c0, ingested_at AS valid_from, "
+    "lead(ingested_at) OVER w AS valid_to, CAST(total_votes AS BIGINT) - lag(total_votes) OVER w AS votes_gained, "
+    "CASE WHEN row_number() OVER w > 1 THEN review_body IS DISTINCT FROM lag(review_body) OVER w END AS body_changed "
+    "FROM (SELECT DISTINCT ON (_c0) * FROM reviews WHERE review_id IS NOT NULL) "
+    "WINDOW w AS (PARTITION BY review_id ORDER BY ingested_at, _c0)"
+)
 SHARD_INVENTORY_SQL = (
     f"SELECT a.source_file, {_sql.split_of('a.source_file')} AS split, a.n_rows, b.n_distinct, "
     "a.first_ingested_at, a.last_ingested_at FROM (SELECT source_file, count(*) AS n_rows, "

@@ -10,9 +10,9 @@ distributed MLlib stages; only the small fitted model and the metrics reach the
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ NUMERIC_FEATURES = (
     "review_body_length",
 )
 CATEGORICAL_FEATURES = ("marketplace_id", "product_category_id", "review_date_day_of_week")
+PROBABILITY = "probability_helpful"
+BASELINE = "baseline"
 
 
 def helpful_label(helpful: str = "helpful_votes", total: str = "total_votes") -> Column:
@@ -65,6 +67,35 @@ def build_pipeline(max_iter: int = 500, reg_param: float = 0.01) -> Pipeline:
     )
 
 
+def feature_pipeline(classifier=None) -> Pipeline:
+    """A classifier (default: logistic regression) on the preprocessed columns, without words."""
+    keys = [f"__{c}" for c in CATEGORICAL_FEATURES]
+    onehot = [f"__{c}_oh" for c in CATEGORICAL_FEATURES]
+    return Pipeline(
+        stages=[
+            OneHotEncoder(inputCols=keys, outputCols=onehot, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*onehot, *NUMERIC_FEATURES], outputCol="features"),
+            classifier or LogisticRegression(labelCol=LABEL, regParam=0.001),
+        ]
+    )
+
+
+def baseline(labelled: DataFrame) -> Pipeline:
+    """Gives every review the same probability: the share of helpful ones among ``labelled``."""
+    share = labelled.agg(F.avg(LABEL)).first()[0]
+    return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {share or 0.0!r}D AS {PROBABILITY} FROM __THIS__")])
+
+
+def candidates(train: DataFrame) -> dict[str, Pipeline]:
+    """The classifiers to choose from, by name."""
+    return {
+        BASELINE: baseline(train),
+        "features": feature_pipeline(),
+        "forest": feature_pipeline(RandomForestClassifier(labelCol=LABEL, numTrees=40, maxDepth=6, seed=1)),
+        "words": build_pipeline(max_iter=50, reg_param=0.2),
+    }
+
+
 def model_input(df: DataFrame) -> DataFrame:
     """Categorical keys as non-negative doubles (NULL as its own value) and NULL ratios as 0."""
     return df.withColumns(
@@ -85,9 +116,44 @@ def train(labelled: DataFrame, max_iter: int = 500, reg_param: float = 0.01) ->
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add ``probability_helpful`` and ``prediction`` to feature rows."""
+    """Add ``probability_helpful`` and the model's own columns to feature rows."""
     scored = model.transform(model_input(features))
-    return scored.withColumn("probability_helpful", vector_to_array("probability")[1])
+    if PROBABILITY in scored.columns:
+        return scored
+    return scored.withColumn(PROBABILITY, vector_to_array("probability")[1])
+
+
+def fit_quality(scored: DataFrame, by: str = "split") -> DataFrame:
+    """Per group: rows, accuracy at a probability of one half, and mean log loss."""
+    p = F.least(F.greatest(F.col(PROBABILITY), F.lit(1e-15)), F.lit(1 - 1e-15))
+    helpful = F.col(LABEL) == 1.0
+    return scored.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(((F.col(PROBABILITY) >= 0.5) == helpful).cast("double")).alias("accuracy"),
+        F.avg(-F.ln(F.when(helpful, p).otherwise(1 - p))).alias("log_loss"),
+    )
+
+
+def select_model(labelled: DataFrame, train: str, choose: str, report: str) -> tuple[PipelineModel, list[tuple]]:
+    """Fit all candidates on the ``train`` split and choose the one with the least log loss on ``choose``.
+
+    Returns the chosen model, and for each candidate and the splits ``choose`` and ``report``: name,
+    split, rows, accuracy, log loss (NULL without rows) and whether it was chosen. Ties go to the
+    smallest name. Without labelled train rows the baseline, which then says 0, is the only candidate.
+    """
+    data = model_input(labelled).persist()
+    try:
+        known = data.where(F.col("split") == train)
+        pipelines = candidates(known) if not known.isEmpty() else {BASELINE: baseline(known)}
+        models = {name: p.fit(known) for name, p in pipelines.items()}
+        held = data.where(F.col("split").isin(choose, report))
+        quality = {name: {r[0]: tuple(r[1:]) for r in fit_quality(score(m, held)).collect()} for name, m in models.items()}
+    finally:
+        data.unpersist()
+    empty = (0, None, None)
+    best = min(quality, key=lambda name: (quality[name].get(choose, empty)[2] or 0.0, name))
+    rows = [(name, split, *found.get(split, empty), name == best) for name, found in quality.items() for split in (choose, report)]
+    return models[best], rows
 
 
 def evaluate(scored: DataFrame, by: str = "split") -> DataFrame:

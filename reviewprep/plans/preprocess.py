@@ -172,6 +172,11 @@ def add_features(df: DataFrame, fit_on_train: bool = False) -> DataFrame:
         df = attach_stats(df, stats, by=())
     else:
         df = attach_stats(df, feature_stats(df, by=["split"]), by=["split"])
+    return features_from_stats(df)
+
+
+def features_from_stats(df: DataFrame) -> DataFrame:
+    """Fill the weekday and scale the lengths by the statistics that :func:`feature_stats` names."""
     feats: dict[str, Column] = {
         WEEKDAY: F.coalesce(F.col(WEEKDAY), F.col("__weekday_mode")),
     }

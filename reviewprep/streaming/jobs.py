@@ -3,16 +3,20 @@ preprocessing jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewprep.functions.dates import parse_review_date
 from reviewprep.jobs.pipeline import FEATURE_SCHEMA
+from reviewprep.ml.helpfulness import PROBABILITY, score
 from reviewprep.operators.profile import column_families, missing_long, missing_wide
+from reviewprep.plans.fitted import preprocess_fitted
 from reviewprep.plans.preprocess import (
     FEATURE_COLUMNS,
     TEXT_COLUMNS,
+    TRAIN,
     clean_texts,
     initial_stage,
     preprocess_initial,
@@ -98,26 +102,46 @@ def start_latest_versions(
     )
 
 
-def first_seen_days(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The earliest ``ingested_at`` of each review day, over ``rows`` and those ``earlier`` found."""
-    seen = rows.select("review_day", F.col("ingested_at").alias("first_seen"))
+def landing_times(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """When each review day was first and last seen, over ``rows`` and what ``earlier`` found."""
+    seen = rows.select("review_day", F.col("ingested_at").alias("first_seen"), F.col("ingested_at").alias("last_seen"))
     if earlier is not None:
         seen = seen.unionByName(earlier)
-    return seen.groupBy("review_day").agg(F.min("first_seen").alias("first_seen"))
+    return seen.groupBy("review_day").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
-def late_flags(rows: DataFrame, first_seen: DataFrame) -> DataFrame:
-    """Add ``late``: a review day more than 30 days after the row's own was seen strictly earlier.
+def closing_times(seen: DataFrame) -> DataFrame:
+    """For each review day of :func:`landing_times`, when a day more than 30 days after it was first
+    seen: rows landing later are late.
 
-    ``first_seen`` (see :func:`first_seen_days`) covers every day of ``rows``. It has one row per
-    calendar day, so ordering it whole and broadcasting it is cheap however many rows land.
+    There is one row per calendar day, so ordering them whole is cheap however many rows land.
     """
-    day = F.unix_date("review_day")
-    ahead = Window.orderBy(-day).rangeBetween(Window.unboundedPreceding, -LATE_AFTER_DAYS - 1)
-    closed = first_seen.select("review_day", F.min("first_seen").over(ahead).alias("__closed_at"))
-    rows = rows.join(F.broadcast(closed), "review_day", "left")
-    late = F.coalesce(F.col("__closed_at") < F.col("ingested_at"), F.lit(False))
-    return rows.withColumn("late", late).drop("__closed_at")
+    ahead = Window.orderBy(-F.unix_date("review_day")).rangeBetween(Window.unboundedPreceding, -LATE_AFTER_DAYS - 1)
+    return seen.withColumn("closed_at", F.min("first_seen").over(ahead))
+
+
+def late_by(closed_at: str) -> Column:
+    """Whether a row landed after its review day had closed; a day that never closed has no late rows."""
+    return F.coalesce(F.col(closed_at) < F.col("ingested_at"), F.lit(False))
+
+
+def reopened_rows(counted: DataFrame | None, closed: DataFrame, closed_before: DataFrame | None) -> DataFrame | None:
+    """Rows that were counted but are late by what has arrived since.
+
+    This happens when shards arrive out of landing order. Only days that now close earlier, and had rows
+    landing after that, are looked up; in landing order there are none.
+    """
+    if counted is None or closed_before is None:
+        return None
+    before = closed_before.select("review_day", F.col("closed_at").alias("closed_before"), F.col("last_seen").alias("counted_until"))
+    earlier = F.col("closed_at") < F.coalesce(F.col("closed_before"), F.col("counted_until"))
+    days = closed.join(before, "review_day").where(earlier & (F.col("closed_at") < F.col("counted_until")))
+    days = days.select("review_day", "closed_at", "closed_before")
+    span = days.agg(F.min("review_day"), F.max("review_day")).first()
+    if span[0] is None:
+        return None
+    rows = counted.where(F.col("review_day").between(*span)).join(F.broadcast(days), "review_day")
+    return rows.where(late_by("closed_at") & ~late_by("closed_before")).drop("closed_at", "closed_before")
 
 
 def start_daily_counts(
@@ -125,29 +149,40 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Count rows per split and review day as they land, setting late rows aside.
 
+    A row is late when a review day more than 30 days after its own landed strictly earlier. Shards may
+    arrive in any order: when an earlier landing turns up afterwards, rows that it makes late are taken
+    back from their day's count.
+
     Per micro-batch, written under ``state_dir`` in folders keyed by the batch id (so a replay
-    rewrites the same folders): ``counts`` (split, review_day, n_rows), ``late`` (the late rows
-    with _c0 and review date) and ``first_seen`` (when each review day was first seen so far).
+    rewrites the same folders): ``days`` (when each review day was first and last seen so far), ``rows``
+    (the batch's own rows), ``late`` (rows that this batch brought or made late) and ``counts`` (what the
+    batch adds to each split and review day, or takes back).
     """
-    counts = BatchLog(spark, f"{state_dir}/counts")
-    late_rows = BatchLog(spark, f"{state_dir}/late")
-    first_seen = BatchLog(spark, f"{state_dir}/first_seen")
+    days, seen_rows, late_rows, counts = (BatchLog(spark, f"{state_dir}/{name}") for name in ("days", "rows", "late", "counts"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batches = [i for i in days.committed() if i < batch_id]
+        before = days.read_batches(batches[-1:]) if batches else None
         rows = route_splits(batch).select(
             "split", "_c0", "ingested_at", "review_date",
             parse_review_date("review_date").alias("review_day"),
         ).where(F.col("review_day").isNotNull())
-        earlier = [i for i in first_seen.committed() if i < batch_id]
-        prior = first_seen.read_batches(earlier[-1:]) if earlier else None
-        first_seen.write(first_seen_days(rows, prior), batch_id)
-        flagged = late_flags(rows, first_seen.read_batches([batch_id])).persist()
-        counts.write(
-            flagged.where(~F.col("late")).groupBy("split", "review_day").agg(F.count(F.lit(1)).alias("n_rows")),
-            batch_id,
-        )
-        late_rows.write(flagged.where(F.col("late")).select("split", "_c0", "review_date", "review_day"), batch_id)
-        flagged.unpersist()
+        seen_rows.write(rows.sortWithinPartitions("review_day"), batch_id)
+        rows = seen_rows.read_batches([batch_id])
+        days.write(landing_times(rows, before), batch_id)
+        closed = closing_times(days.read_batches([batch_id])).persist()
+        flagged = rows.join(F.broadcast(closed.select("review_day", "closed_at")), "review_day", "left")
+        flagged = flagged.withColumn("late", late_by("closed_at")).withColumn("n", F.lit(1)).drop("closed_at")
+        counted = seen_rows.read_batches(batches) if batches else None
+        reopened = reopened_rows(counted, closed, closing_times(before) if before is not None else None)
+        late = flagged.where("late").drop("late", "n")
+        changes = flagged.where("not late").select("split", "review_day", "n")
+        if reopened is not None:
+            late = late.unionByName(reopened)
+            changes = changes.unionByName(reopened.select("split", "review_day", F.lit(-1).alias("n")))
+        late_rows.write(late.select("split", "_c0", "review_date", "review_day"), batch_id)
+        counts.write(changes.groupBy("split", "review_day").agg(F.sum("n").alias("n_rows")), batch_id)
+        closed.unpersist()
 
     return (
         review_stream(spark, landing_dir)
@@ -160,7 +195,7 @@ def start_daily_counts(
 def read_daily_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Non-late rows per split and review day over all committed micro-batches."""
     rows = BatchLog(spark, f"{state_dir}/counts").read_batches()
-    return rows.groupBy("split", "review_day").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
+    return rows.groupBy("split", "review_day").agg(F.sum("n_rows").cast("bigint").alias("n_rows")).where("n_rows > 0")
 
 
 def read_late_rows(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -168,6 +203,36 @@ def read_late_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     return BatchLog(spark, f"{state_dir}/late").read_batches()
 
 
+def start_helpfulness_scores(
+    spark: SparkSession,
+    landing_dir: str,
+    model_dir: str,
+    categories: DataFrame,
+    marketplaces: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+) -> StreamingQuery:
+    """Score landing test and validation reviews and append them to the Parquet table at ``output_dir``.
+
+    The stored classifier and train statistics (:func:`reviewprep.jobs.ml.fit_helpfulness_scorer`) are all
+    that a score depends on besides its own row. The file sink commits each micro-batch once, so a
+    restart neither loses nor repeats rows.
+    """
+    routed = route_splits(review_stream(spark, landing_dir)).where(F.col("split") != TRAIN)
+    statistics = spark.read.parquet(f"{model_dir}/statistics")
+    features = preprocess_fitted(routed, statistics, categories, marketplaces)
+    scored = score(PipelineModel.load(f"{model_dir}/model"), features)
+    helpful = (F.col(PROBABILITY) >= 0.5).cast("int").alias("helpful")
+    return (
+        scored.select("split", "_c0", F.col(PROBABILITY).alias("probability"), helpful)
+        .writeStream.format("parquet")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .start()
+    )
+
+
 def start_incremental_preprocess(
     spark: SparkSession,
     landing_dir: str,

@@ -1,6 +1,9 @@
 """Late rows of the daily-count stream over made-up deliveries."""
 
 import datetime as dt
+import random
+
+import pytest
 
 from reviewprep.sources.tables import REVIEW_SCHEMA
 from reviewprep.streaming import jobs as streams
@@ -32,3 +35,26 @@ def test_lateness_holds_across_batches_and_restarts(spark, tmp_dir):
     assert {r._c0 for r in streams.read_late_rows(spark, f"{tmp_dir}/state").collect()} == {3, 6}
     counts = {str(r.review_day): r.n_rows for r in streams.read_daily_counts(spark, f"{tmp_dir}/state").collect()}
     assert counts == {"2019-12-01": 1, "2019-12-20": 1, "2019-11-15": 1}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_arrival_order_gives_the_same_counts(spark, tmp_dir, seed):
+    pick = random.Random(seed)
+    day = lambda: str((T0 + dt.timedelta(days=pick.randint(0, 120))).date())
+    rows = [(i, pick.randint(0, 30), day()) for i in range(60)]
+    rows += rows[:3]  # delivered twice
+    late = {i for i, hour, date in rows if any(h < hour and dt.date.fromisoformat(d) > dt.date.fromisoformat(date) + dt.timedelta(days=30) for _, h, d in rows)}
+    assert 5 < len(late) < 55
+    pick.shuffle(rows)
+    for part in (rows[:25], rows[25:26], rows[26:50], rows[50:]):
+        _deliver(spark, f"{tmp_dir}/landing", part)
+        query = streams.start_daily_counts(spark, f"{tmp_dir}/landing", f"{tmp_dir}/state", f"{tmp_dir}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+    set_aside = [r._c0 for r in streams.read_late_rows(spark, f"{tmp_dir}/state").collect()]
+    assert sorted(set_aside) == sorted(i for i, _, _ in rows if i in late)
+    want = {}
+    for i, _, date in rows:
+        if i not in late:
+            want[date] = want.get(date, 0) + 1
+    assert {str(r.review_day): r.n_rows for r in streams.read_daily_counts(spark, f"{tmp_dir}/state").collect()} == want

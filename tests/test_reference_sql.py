@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from reviewprep.jobs import features, io, merge, missing, preprocess, quality, reports, text
+from reviewprep.jobs import features, io, merge, missing, ml, preprocess, quality, reports, text
 
 CASES = {
     "preprocess": (preprocess.preprocess_table, preprocess.PREPROCESS_SQL),
@@ -37,6 +37,7 @@ CASES = {
     "impute_group_mode": (missing.impute_group_mode_job, missing.IMPUTE_GROUP_MODE_SQL),
     "fill_title": (missing.fill_title_from_product, missing.FILL_TITLE_FROM_PRODUCT_SQL),
     "fill_category": (missing.fill_category_from_product, missing.FILL_CATEGORY_FROM_PRODUCT_SQL),
+    "complete_from_product": (missing.complete_reviews_from_product, missing.COMPLETE_REVIEWS_FROM_PRODUCT_SQL),
     "missing_numeric": (missing.missing_numeric, missing.MISSING_NUMERIC_SQL),
     "missing_categorical": (missing.missing_categorical, missing.MISSING_CATEGORICAL_SQL),
     "missing_report": (missing.missing_value_report, missing.MISSING_VALUE_REPORT_SQL),
@@ -53,6 +54,7 @@ CASES = {
     "quarantine": (quality.quarantine_bad_reviews, quality.QUARANTINE_BAD_REVIEWS_SQL),
     "dedupe": (quality.dedupe_review_rows, quality.DEDUPE_REVIEW_ROWS_SQL),
     "latest": (quality.latest_review_versions, quality.LATEST_REVIEW_VERSIONS_SQL),
+    "history": (quality.review_version_history, quality.REVIEW_VERSION_HISTORY_SQL),
     "shards": (quality.shard_inventory, quality.SHARD_INVENTORY_SQL),
     "late": (quality.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
     "repeats": (quality.repeat_delivery_report, quality.REPEAT_DELIVERY_REPORT_SQL),
@@ -62,6 +64,7 @@ CASES = {
     "top_products": (reports.top_products, reports.TOP_PRODUCTS_SQL),
     "daily": (reports.daily_review_counts, reports.DAILY_REVIEW_COUNTS_SQL),
     "monthly": (reports.monthly_helpfulness, reports.MONTHLY_HELPFULNESS_SQL),
+    "helpfulness_label": (ml.helpfulness_label, ml.HELPFULNESS_LABEL_SQL),
     "merge": (merge.merge_review_batches, merge.MERGE_REVIEW_BATCHES_SQL),
 }
 
