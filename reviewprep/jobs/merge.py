@@ -9,8 +9,7 @@ from reviewprep.jobs import _inputs as inputs
 from reviewprep.jobs import _sql
 from reviewprep.plans.preprocess import clean_texts
 from reviewprep.sources.keyed_table import KeyedTable
-from reviewprep.sources.tables import input_signature, table_path
-from reviewprep.storage import job_dir
+from reviewprep.storage import exists, input_key, job_dir
 
 # Columns of the merged table.
 MERGED_COLUMNS = (
@@ -39,19 +38,37 @@ def review_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "review_id", LATEST_ORDER)
 
 
+def merge_days(table: KeyedTable, rows: DataFrame, day: str) -> list[int]:
+    """Merge each landing day of ``rows`` that is new or has grown since it was merged, in order.
+
+    The number of rows of each merged day is recorded after the merge, so a stopped run resumes with the
+    day it was at. The first load of a table merges all days at once, which gives the same rows. Returns
+    the merged days.
+    """
+    record = f"{table.path}/merged_days"
+    counts = dict(rows.groupBy(day).count().collect())
+    done: dict[int, int] = {}
+    if exists(table.spark, record):
+        done = dict(table.spark.read.schema("day long, n_rows long").parquet(record).groupBy("day").agg(F.max("n_rows")).collect())
+    pending = sorted(d for d, n in counts.items() if n > done.get(d, 0))
+    for days in [[d] for d in pending] if done else [pending] if pending else []:
+        table.merge(rows.where(F.col(day).isin(days)).drop(day) if done else rows.drop(day))
+        merged = table.spark.createDataFrame([(d, counts[d]) for d in days], "day long, n_rows long")
+        merged.coalesce(1).write.mode("append").parquet(record)
+    return pending
+
+
 def merge_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the routed, cleaned review rows into the keyed table, one landing day per batch.
 
-    Each UTC landing day is its own batch, committed in the table's log; a rerun over the same
-    input resumes after the last committed day (changed input files start a new table).
-    Returns the table: one row per review id.
+    There is one lasting table for each input folder. Later runs merge the UTC landing days that are new
+    or got further rows. Returns the table: one row per review id.
     """
     rows = clean_texts(inputs.routed(spark, data_dir)).select(
         *MERGED_COLUMNS, landing_day().alias("__landing_day")
     )
-    key = input_signature(spark, table_path(data_dir, "reviews"))
-    table = review_table(spark, f"{job_dir(spark, 'merge_review_batches')}/{key}/table")
-    table.merge_many(rows, "__landing_day")
+    table = review_table(spark, f"{job_dir(spark, 'merge_review_batches')}/{input_key(data_dir)}")
+    merge_days(table, rows, "__landing_day")
     return table.read().select(*MERGED_COLUMNS)
 
 

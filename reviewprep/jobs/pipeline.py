@@ -7,13 +7,16 @@ one CSV folder per split, replacing earlier output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewprep.operators.profile import missing_report
-from reviewprep.plans.preprocess import FEATURE_COLUMNS, cleaned_rows, features_from_cleaned
-from reviewprep.sources.shards import load_splits
+from reviewprep.operators.types import conform
+from reviewprep.plans.preprocess import cleaned_rows, features_from_cleaned
+from reviewprep.sources.shards import SHARD_SCHEMA, load_splits
 from reviewprep.sources.sinks import read_splits_csv, write_splits_csv
 from reviewprep.sources.tables import REVIEW_COLUMNS
 from reviewprep.storage import stored
@@ -41,15 +44,18 @@ def _routed_columns(reviews: DataFrame) -> DataFrame:
     return reviews.select("split", *[c for c in REVIEW_COLUMNS if c != "source_file"])
 
 
-def load_routed(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Routed raw rows of an input folder, parsed once, and both lookups.
+def load_routed(
+    spark: SparkSession, input_dir: str, schema: T.StructType | None = SHARD_SCHEMA
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Routed raw rows of an input folder and both lookups.
 
     The rows are written as Parquet to the shared folder right after loading: CSV is parsed once
-    however many passes follow, and later passes read only the columns they need.
+    however many passes follow, and later passes read only the columns they need. Without a ``schema``
+    it is parsed once more to find the types, and columns that are no review columns are kept too.
     """
-    loaded = load_splits(spark, input_dir)
-    rows = stored(_routed_columns(loaded.reviews), "loaded-rows")
-    return rows, loaded.categories, loaded.marketplaces
+    loaded = load_splits(spark, input_dir, schema)
+    rows = _routed_columns(loaded.reviews) if schema else conform(loaded.reviews, SHARD_SCHEMA).drop("source_file")
+    return stored(rows, "loaded-rows"), loaded.categories, loaded.marketplaces
 
 
 def missing_report_folder(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,28 +69,38 @@ def preprocess_loaded(
     categories: DataFrame,
     marketplaces: DataFrame,
     output_dir: str,
+    fit_on_train: bool = False,
+    keep_unknown_keys: bool = False,
+    keep: Sequence[str] = (),
+    max_runs: int | None = None,
 ) -> DataFrame:
-    """Preprocess routed raw rows and write them under ``output_dir/split=<name>/``."""
-    cleaned = cleaned_rows(rows, categories, marketplaces)
+    """Preprocess routed raw rows and write them under ``output_dir/split=<name>/``.
+
+    The options are those of :func:`reviewprep.plans.preprocess.preprocess`.
+    """
+    cleaned = cleaned_rows(rows, categories, marketplaces, fit_on_train, keep_unknown_keys, max_runs)
     # Statistics and output both read the cleaned rows: keep them for the write, so each text is
     # cleaned once; lost cached blocks are recomputed from the stored input.
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_splits_csv(features_from_cleaned(cleaned), output_dir)
+        features = features_from_cleaned(cleaned, fit_on_train, keep_unknown_keys, keep)
+        write_splits_csv(features, output_dir)
     finally:
         cleaned.unpersist()
-    return read_splits_csv(spark, output_dir, FEATURE_SCHEMA, keep_empty=True).select(
-        *FEATURE_COLUMNS
-    )
+    written = T.StructType([f for f in features.schema.fields if f.name != "split"])
+    return read_splits_csv(spark, output_dir, written, keep_empty=True).select(*features.columns)
 
 
-def preprocess_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def preprocess_folder(
+    spark: SparkSession, input_dir: str, output_dir: str, schema: T.StructType | None = SHARD_SCHEMA, **options
+) -> DataFrame:
     """Preprocess an input folder and write it as CSV under ``output_dir/split=<name>/``.
 
+    ``schema=None`` takes the columns as the shards' headers name them, so ``keep`` can pass on any of
+    them. The other ``options`` are ``fit_on_train``, ``keep_unknown_keys``, ``keep`` and ``max_runs``.
     Returns the written rows as read back ("" stays "", so the rows equal what was written).
     """
-    rows, categories, marketplaces = load_routed(spark, input_dir)
-    return preprocess_loaded(spark, rows, categories, marketplaces, output_dir)
+    return preprocess_loaded(spark, *load_routed(spark, input_dir, schema), output_dir, **options)
 
 
 def report_then_preprocess_folder(

@@ -1,20 +1,19 @@
-"""Append-only batch logs, and a table keyed by one column maintained by batch merges.
+"""An append-only log of batches, and a table with one row per key that batches are merged into.
 
-A log stores batches in segments. A segment is written by one job and holds one or more
-batches, each row carrying its ``batch_id``; a commit record listing the segment's batch ids is
-written only after the segment's rows are complete:
+A log keeps each batch in its own folder; a commit record is written once its rows are complete:
 
-    <path>/segments/segment=<first batch id>/   rows, with a batch_id column
-    <path>/commits/segment=<first batch id>/    the batch ids the segment commits
+    <path>/segments/segment=<batch id>/    rows
+    <path>/commits/segment=<batch id>/     the batch id
 
-Rewriting a segment replaces only its own folder, so replaying a batch after a failure or a
-restart changes nothing, and a segment without a commit record is ignored until it is redone.
+Rewriting a batch replaces only its own folder, so replaying one after a failure or a restart changes
+nothing, and a batch without a commit record is ignored until it is redone.
 
-The keyed table keeps, per key, the row greatest in the ordering columns (the latest
-version). That rule is associative and commutative, so each segment stores only its latest
-row per key and the table is read as the latest row per key over the newest compacted
-snapshot and the segments committed after it. Merging costs the size of the batch, not of
-the table; compaction rewrites the table once.
+The keyed table is partitioned by a hash of the key:
+
+    <path>/table/bucket=<n>/               the latest row of each key
+    <path>/merging/                        the buckets that the last merge changed
+
+A merge reads and replaces only the buckets that its keys fall into, by Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -25,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.dedupe import latest_versions
+from reviewprep.storage import exists
 
-BATCH_ID = "batch_id"
-# A keyed table compacts itself once this many segments were committed after its snapshot.
-COMPACT_AFTER_SEGMENTS = 32
+BUCKET = "bucket"
 
 
 class BatchLog:
@@ -46,130 +44,69 @@ class BatchLog:
                 return None
             raise
 
-    def commits(self) -> dict[int, list[int]]:
-        """Committed segments: first batch id -> the batch ids it holds."""
-        df = self._read("commits")
-        if df is None:
-            return {}
-        out: dict[int, list[int]] = {}
-        for r in df.select("segment", BATCH_ID).collect():
-            out.setdefault(int(r[0]), []).append(int(r[1]))
-        return {k: sorted(v) for k, v in sorted(out.items())}
-
     def committed(self) -> list[int]:
         """Ids of all committed batches, ascending."""
-        return sorted(i for ids in self.commits().values() for i in ids)
-
-    def write_segment(self, rows: DataFrame, batch_ids: Sequence[int]) -> None:
-        """Write rows holding a ``batch_id`` column as one segment, then commit ``batch_ids``."""
-        if not batch_ids:
-            return
-        first = min(batch_ids)
-        rows.write.mode("overwrite").parquet(f"{self.path}/segments/segment={first}")
-        marker = self.spark.createDataFrame([(int(i),) for i in sorted(batch_ids)], f"{BATCH_ID} long")
-        marker.write.mode("overwrite").parquet(f"{self.path}/commits/segment={first}")
+        df = self._read("commits")
+        return [] if df is None else sorted(int(r[0]) for r in df.select("segment").collect())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite) batch ``batch_id`` as its own segment."""
-        self.write_segment(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), [batch_id])
-
-    def read_segments(self, segments: Sequence[int] | None = None) -> DataFrame | None:
-        """Rows of the given (default: all committed) segments, with their ``batch_id``."""
-        segments = list(self.commits()) if segments is None else list(segments)
-        if not segments:
-            return None
-        return self.spark.read.parquet(*[f"{self.path}/segments/segment={s}" for s in segments])
+        """Write (or rewrite) batch ``batch_id``, then commit it."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/segments/segment={batch_id}")
+        marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+        marker.write.mode("overwrite").parquet(f"{self.path}/commits/segment={batch_id}")
 
     def read_batches(self, ids: Sequence[int] | None = None) -> DataFrame | None:
-        """Rows of the given (default: all committed) batches, without the ``batch_id``."""
-        commits = self.commits()
-        if ids is None:
-            rows = self.read_segments(list(commits))
-            return None if rows is None else rows.drop(BATCH_ID)
-        wanted = set(ids)
-        segments = [s for s, held in commits.items() if wanted.intersection(held)]
-        rows = self.read_segments(segments)
-        if rows is None:
-            return None
-        return rows.where(F.col(BATCH_ID).isin(sorted(wanted))).drop(BATCH_ID)
-
-
-class KeyedTable(BatchLog):
-    """Latest row per ``key`` (greatest in ``order``) over a log of merged batches."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str]) -> None:
-        super().__init__(spark, path)
+        """Rows of the given (default: all committed) batches."""
+        ids = self.committed() if ids is None else ids
+        return self.spark.read.parquet(*[f"{self.path}/segments/segment={i}" for i in ids]) if ids else None
+
+
+class KeyedTable:
+    """The latest row (greatest in ``order``) of each non-NULL ``key`` of all merged batches.
+
+    The rule does not depend on the order of batches, and merging one again changes nothing. ``buckets``
+    is fixed for the life of the table; choose it so that a bucket fits a task. One merge may run at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str], buckets: int = 16) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
         self.key = key
         self.order = tuple(order)
-
-    def _latest_per_batch(self, rows: DataFrame, batch_col: str) -> DataFrame:
-        cols = [c for c in rows.columns if c != batch_col]
-        return (
-            rows.where(F.col(self.key).isNotNull())
-            .groupBy(batch_col, self.key)
-            .agg(F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in self.order])).alias("__row"))
-            .select(
-                F.col(batch_col).cast("long").alias(BATCH_ID),
-                *[F.col(f"__row.{c}").alias(c) for c in cols],
-            )
-        )
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch: store its latest row per key as a segment, then commit it."""
-        self.write(latest_versions(rows, self.key, self.order), batch_id)
-        self._compact_if_long()
-
-    def _compact_if_long(self) -> None:
-        snap = self._snapshot()
-        pending = [s for s, held in self.commits().items() if snap is None or min(held) > snap]
-        if len(pending) >= COMPACT_AFTER_SEGMENTS:
-            self.compact()
-
-    def merge_many(self, rows: DataFrame, batch_col: str) -> list[int]:
-        """Merge every batch of ``rows`` (one per value of ``batch_col``) after the last commit.
-
-        The pending batches are written by one job as one segment, each keeping its own batch
-        id and its latest row per key, and committed together. A rerun resumes after the last
-        committed batch.
-        """
-        done = self.committed()
-        todo = rows if not done else rows.where(F.col(batch_col) > F.lit(done[-1]))
-        pending = sorted(int(r[0]) for r in todo.select(batch_col).distinct().collect())
-        if pending:
-            self.write_segment(self._latest_per_batch(todo, batch_col), pending)
-            self._compact_if_long()
-        return pending
-
-    def _snapshot(self) -> int | None:
-        df = self._read("snapshot_commits")
-        if df is None:
-            return None
-        ids = [int(r[0]) for r in df.select("upto").collect()]
-        return max(ids) if ids else None
+        self.buckets = buckets
+        self._recovered = False
 
     def read(self) -> DataFrame:
-        """The current table: the latest row per key over the snapshot and later segments."""
-        snap = self._snapshot()
-        commits = self.commits()
-        newer = [s for s, held in commits.items() if snap is None or min(held) > snap]
-        parts = []
-        if snap is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/snapshots/upto={snap}"))
-        if newer:
-            parts.append(self.read_segments(newer).drop(BATCH_ID))
-        if not parts:
+        """The current table; raises ``ValueError`` when nothing was merged yet."""
+        self._recover()
+        if not exists(self.spark, f"{self.path}/table"):
             raise ValueError(f"nothing merged into {self.path} yet")
-        table = parts[0]
-        for p in parts[1:]:
-            table = table.unionByName(p)
-        return latest_versions(table, self.key, self.order)
-
-    def compact(self) -> None:
-        """Write the current table as a snapshot, so later reads skip the merged segments."""
-        committed = self.committed()
-        if not committed or committed[-1] == self._snapshot():
-            return
-        upto = committed[-1]
-        self.read().write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
-        marker = self.spark.createDataFrame([(upto,)], "upto long")
-        marker.write.mode("overwrite").parquet(f"{self.path}/snapshot_commits/upto={upto}")
+        return self.spark.read.parquet(f"{self.path}/table").drop(BUCKET)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge a batch of rows with the columns of the table."""
+        self._recover()
+        latest = latest_versions(rows, self.key, self.order)
+        if exists(self.spark, f"{self.path}/table"):
+            changed = [r[0] for r in self._with_bucket(rows.where(F.col(self.key).isNotNull())).select(BUCKET).distinct().collect()]
+            if not changed:
+                return
+            kept = self.spark.read.parquet(f"{self.path}/table").where(F.col(BUCKET).isin(changed)).drop(BUCKET)
+            latest = latest_versions(kept.unionByName(latest), self.key, self.order)
+        self._with_bucket(latest).write.mode("overwrite").parquet(f"{self.path}/merging")
+        self._replace_buckets()
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+
+    def _replace_buckets(self) -> None:
+        merged = self.spark.read.parquet(f"{self.path}/merging").repartition(BUCKET)
+        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BUCKET).parquet(f"{self.path}/table")
+
+    def _recover(self) -> None:
+        """Replace the buckets of the last merge again if this is a new start: the one before may have
+        stopped halfway through."""
+        if not self._recovered and exists(self.spark, f"{self.path}/merging/_SUCCESS"):
+            self._replace_buckets()
+        self._recovered = True

@@ -8,16 +8,20 @@ paths, and each row's split comes from the name of the file it was read from.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import csv
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewprep.functions.routing import SPLITS, split_of_file
+from reviewprep.operators.types import infer_types
 from reviewprep.sources.lookups import read_category_json, read_marketplace_json
 from reviewprep.sources.tables import REVIEW_SCHEMA, spread
 
@@ -57,16 +61,39 @@ def csv_options(multi_line: bool = True, keep_empty: bool = False) -> dict[str,
     return opts
 
 
-def shard_headers(
-    spark: SparkSession, paths: Sequence[str], multi_line: bool = True
-) -> dict[tuple[str, ...], list[str]]:
-    """The shards of each header: column names in file order -> paths. Reads first lines only."""
-    opts = csv_options(multi_line)
-    with ThreadPoolExecutor(8) as pool:
-        headers = list(pool.map(lambda p: tuple(spark.read.options(**opts).csv(p).columns), paths))
+def column_names(header: Sequence[str]) -> tuple[str, ...]:
+    """Column names of a header as Spark gives them: blank ones and repeats are named by their place."""
+    seen = [name.lower() for name in header]
+    return tuple(
+        f"_c{i}" if not name else f"{name}{i}" if seen.count(name.lower()) > 1 else name
+        for i, name in enumerate(header)
+    )
+
+
+def shard_headers(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The shards of each header: column names in file order -> paths. Empty files have none.
+
+    One Spark job with a task for each file, which stops after the first record.
+    """
+
+    found = pa.schema([("path", pa.string()), ("header", pa.list_(pa.string()))])
+
+    def first_record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (batch for batch in batches if batch.num_rows)
+        first = next(batches, None)
+        if first is not None:
+            lines = (f"{line}\n" for batch in chain([first], batches) for line in batch["value"].to_pylist())
+            header = column_names(next(csv.reader(lines)))
+            yield pa.RecordBatch.from_pylist([{"path": first["path"][0].as_py(), "header": header}], found)
+
+    # A session of its own, for settings that put each file whole into one task.
+    own = spark.newSession()
+    for name in ("openCostInBytes", "maxPartitionBytes"):
+        own.conf.set(f"spark.sql.files.{name}", str(1 << 60))
+    lines = own.read.text(list(paths)).select("value", F.col("_metadata.file_path").alias("path"))
     out: dict[tuple[str, ...], list[str]] = {}
-    for header, path in zip(headers, paths):
-        out.setdefault(header, []).append(path)
+    for path, header in sorted(lines.mapInArrow(first_record, "path string, header array<string>").collect()):
+        out.setdefault(tuple(header), []).append(unquote(path))
     return out
 
 
@@ -81,27 +108,27 @@ def read_csv_shards(
 
     Shards may order their columns as they like. With a ``schema`` the result has its columns and
     types: columns that a shard lacks are NULL and others are left out. Without one, all columns of
-    all shards are kept and their types inferred. ``source_file`` is the name of the file a row came
+    all shards are kept, with types that fit all shards and change no value (see
+    :func:`reviewprep.operators.types.infer_types`). ``source_file`` is the name of the file a row came
     from. With ``keep_empty`` a quoted empty field reads as "" and only an unquoted one as NULL.
     """
     if not paths:
         raise ValueError("no CSV shard to read")
     opts = csv_options(multi_line, keep_empty)
+    types = {f.name: f.dataType for f in schema.fields} if schema else {}
     parts = []
-    for header, files in shard_headers(spark, paths, multi_line).items():
-        reader = spark.read.options(**opts)
-        if schema is None:
-            part = reader.option("inferSchema", "true").csv(files)
-        else:
-            types = {f.name: f.dataType for f in schema.fields}
-            own = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
-            part = reader.schema(own).csv(files)
+    for header, files in shard_headers(spark, paths).items():
+        own = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+        part = spark.read.options(**opts).schema(own).csv(files)
         part = part.withColumn("source_file", F.col("_metadata.file_name"))
         if schema is not None:
             missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in header}
             part = part.withColumns(missing).select(*schema.names, "source_file")
         parts.append(part)
-    return spread(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([*(schema or []), T.StructField("source_file", T.StringType())]))
+    stacked = spread(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+    return stacked if schema is not None else infer_types(stacked, [c for c in stacked.columns if c != "source_file"])
 
 
 def list_input_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -159,7 +186,7 @@ class LoadedInput:
 def load_splits(
     spark: SparkSession,
     input_dir: str,
-    schema: T.StructType = SHARD_SCHEMA,
+    schema: T.StructType | None = SHARD_SCHEMA,
     multi_line: bool = True,
 ) -> LoadedInput:
     """Load an input folder: every shard of the three splits and both lookups.

@@ -5,9 +5,13 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that this run wrote, by the table that reads them.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
@@ -48,7 +52,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's view of ``path``, whatever store it is in."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`stored` returned in this run and that are used up."""
+    for table in tables:
+        path = _STORED.pop(table, None)
+        if path:
+            files, target = _file_system(table.sparkSession, path)
+            files.delete(target, True)
 
 
 def input_key(path: str) -> str:

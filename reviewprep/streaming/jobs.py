@@ -92,7 +92,7 @@ def start_latest_versions(
     table = KeyedTable(spark, table_dir, "review_id", ("ingested_at", "_c0"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        table.merge(batch)
 
     return (
         review_stream(spark, landing_dir)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import types as T
 
 from reviewprep.sources.lookups import read_category_json, read_marketplace_json
-from reviewprep.sources.shards import load_splits, read_csv_shards
+from reviewprep.sources.shards import load_splits, read_csv_shards, shard_headers
 from reviewprep.sources.sinks import read_splits_csv, write_splits_csv
 
 SCHEMA = T.StructType([T.StructField("_c0", T.LongType()), T.StructField("body", T.StringType())])
@@ -104,3 +104,39 @@ def test_rows_added_to_a_table_are_seen(spark, tmp_dir):
     assert read_reviews(spark, tmp_dir).count() == 3
     spark.range(5).write.mode("append").parquet(path)
     assert read_reviews(spark, tmp_dir).count() == 8
+
+
+def test_guessed_types_change_no_value(spark, tmp_dir):
+    # Made-up shards: the second makes codes and marks texts, though each looks like numbers elsewhere.
+    rows = {
+        "train-1.csv": 'id,code,mark,price,day,empty\n1,7,1,1.5,2020-01-02,\n',
+        "train-2.csv": 'mark,id,code,day,price\n"a ""b""\nc",3000000000,007,2020-02-29,0.25\nTRUE,,1.0,,\n',
+        "train-3.csv": "",
+    }
+    for name, text in rows.items():
+        with open(os.path.join(tmp_dir, name), "w") as f:
+            f.write(text)
+    got = read_csv_shards(spark, [os.path.join(tmp_dir, n) for n in rows], None)
+    types = {"id": "bigint", "code": "string", "mark": "string", "price": "double", "day": "date", "empty": "string"}
+    assert dict(got.dtypes) == types | {"source_file": "string"}
+    values = {(str(r.id), r.code, r.mark, str(r.price), str(r.day)) for r in got.collect()}
+    assert values == {
+        ("1", "7", "1", "1.5", "2020-01-02"),
+        ("3000000000", "007", 'a "b"\nc', "0.25", "2020-02-29"),
+        ("None", "1.0", "TRUE", "None", "None"),
+    }
+
+
+def test_headers_with_odd_names_are_read_in_one_job(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "a b%20c")
+    os.makedirs(folder)
+    headers = {"é 1.csv": ',"a\nb",x,X', "%41.csv": 'y,"q""r"'}
+    for name, header in headers.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(f"{header}\n1,2,3,4\n")
+    found = shard_headers(spark, [os.path.join(folder, n) for n in headers])
+    assert {h: [os.path.basename(p) for p in paths] for h, paths in found.items()} == {
+        ("_c0", "a\nb", "x2", "X3"): ["é 1.csv"],
+        ("y", 'q"r'): ["%41.csv"],
+    }
+    assert all(spark.read.text(p).count() >= 2 for paths in found.values() for p in paths)
