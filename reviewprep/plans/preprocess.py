@@ -257,26 +257,3 @@ def preprocess_without_texts(routed: DataFrame, categories: DataFrame, marketpla
     cleaned = cleaned_rows(routed, categories, marketplaces).drop(*TEXT_COLUMNS)
     features = [c for c in FEATURE_COLUMNS if c not in TEXT_COLUMNS]
     return add_features(stored(cleaned, "cleaned-lengths")).select(*features)
-
-
-def preprocess_initial(
-    initial: DataFrame,
-    categories: DataFrame,
-    marketplaces: DataFrame,
-    fit_on_train: bool = False,
-    keep_unknown_keys: bool = False,
-    keep: Sequence[str] = (),
-    dropped: bool = False,
-) -> DataFrame:
-    """Steps 3-11 over rows that already went through :func:`initial_stage`.
-
-    Cleaning depends on nothing but the row itself, so incremental jobs clean each batch once
-    and run only these steps over everything cleaned so far. ``dropped`` says the incomplete
-    train rows are already gone.
-    """
-    df = missing_policy(initial, fit_on_train, drop=not dropped)
-    df = join_lookups(df, categories, marketplaces, "left" if keep_unknown_keys else "inner")
-    df = text_lengths(fill_marketplace_name(df))
-    df = add_features(df, fit_on_train)
-    extra = ("product_category", "marketplace") if keep_unknown_keys else ()
-    return select_features(df, (*keep, *extra))

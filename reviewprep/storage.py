@@ -69,13 +69,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for those that the caller wrote itself in this run."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove the files of tables that :func:`stored` returned in this run and that are used up."""
     for table in tables:
         path = _STORED.pop(table, None)
         if path:
-            files, target = _file_system(table.sparkSession, path)
-            files.delete(target, True)
+            remove(table.sparkSession, path)
 
 
 def input_key(path: str) -> str:

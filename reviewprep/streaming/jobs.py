@@ -12,19 +12,25 @@ from reviewprep.functions.dates import parse_review_date
 from reviewprep.jobs.pipeline import FEATURE_SCHEMA
 from reviewprep.ml.helpfulness import PROBABILITY, score
 from reviewprep.operators.profile import column_families, missing_long, missing_wide
-from reviewprep.plans.fitted import preprocess_fitted
+from reviewprep.plans.fitted import (
+    add_counts,
+    add_fitted_features,
+    cleaned_initial,
+    preprocess_fitted,
+    statistic_counts,
+    statistics_from_counts,
+)
 from reviewprep.plans.preprocess import (
     FEATURE_COLUMNS,
     TEXT_COLUMNS,
     TRAIN,
     clean_texts,
-    initial_stage,
-    preprocess_initial,
     route_splits,
 )
 from reviewprep.sources.keyed_table import BatchLog, KeyedTable
 from reviewprep.sources.sinks import read_splits_csv, write_splits_csv
 from reviewprep.sources.tables import REVIEW_SCHEMA
+from reviewprep.storage import remove
 
 # Rows whose review date is more than this many days behind the latest date seen are late.
 LATE_AFTER_DAYS = 30
@@ -244,18 +250,30 @@ def start_incremental_preprocess(
 ) -> StreamingQuery:
     """Keep the per-split feature table current as shards land.
 
-    Each micro-batch is cleaned once and appended to a log under ``state_dir``; then modes and
-    percentiles are recomputed over everything logged, and the feature table is rewritten under
-    ``output_dir`` (one CSV folder per split). The lookups are read once, at the start.
+    Each micro-batch is cleaned once and appended to a log under ``state_dir``, with the counts of all
+    values seen so far that modes and percentiles depend on. The feature table is then written anew
+    under ``output_dir`` (one CSV folder per split) and published once complete; readers keep the
+    version before until then. The lookups are read once, at the start.
     """
-    log = BatchLog(spark, f"{state_dir}/cleaned")
+    log, counts = BatchLog(spark, f"{state_dir}/cleaned"), BatchLog(spark, f"{state_dir}/counts")
+    published = BatchLog(spark, f"{output_dir}/published")
     categories = categories.cache()
     marketplaces = marketplaces.cache()
+    written: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log.write(initial_stage(route_splits(batch)), batch_id)
-        features = preprocess_initial(log.read_batches(), categories, marketplaces)
-        write_splits_csv(features, output_dir)
+        log.write(cleaned_initial(route_splits(batch)), batch_id)
+        earlier = [i for i in counts.committed() if i < batch_id]
+        new = statistic_counts(log.read_batches([batch_id]), categories, marketplaces)
+        counts.write(add_counts(new.unionByName(counts.read_batches(earlier[-1:]))) if earlier else new, batch_id)
+        statistics = statistics_from_counts(counts.read_batches([batch_id]), categories, marketplaces)
+        rows = log.read_batches([i for i in log.committed() if i <= batch_id])
+        path = f"{output_dir}/rows/batch={batch_id}"
+        write_splits_csv(add_fitted_features(rows, statistics, categories, marketplaces, by=["split"]), path)
+        published.write(spark.createDataFrame([(path,)], "path string"), batch_id)
+        written.append(path)
+        if len(written) > 2:
+            remove(spark, written.pop(0))
 
     return (
         review_stream(spark, landing_dir)
@@ -266,5 +284,7 @@ def start_incremental_preprocess(
 
 
 def read_published_features(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The published feature table, as written."""
-    return read_splits_csv(spark, output_dir, FEATURE_SCHEMA, keep_empty=True).select(*FEATURE_COLUMNS)
+    """The feature table as last published."""
+    published = BatchLog(spark, f"{output_dir}/published")
+    path = published.read_batches(published.committed()[-1:]).first()["path"]
+    return read_splits_csv(spark, path, FEATURE_SCHEMA, keep_empty=True).select(*FEATURE_COLUMNS)

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from reviewprep.jobs import _inputs as inputs
 from reviewprep.jobs import preprocess
 from reviewprep.ml import helpfulness
-from reviewprep.plans.fitted import fit_statistics, preprocess_fitted
+from reviewprep.plans.fitted import (
+    add_counts,
+    add_fitted_features,
+    cleaned_initial,
+    fit_statistics,
+    preprocess_fitted,
+    statistic_counts,
+    statistics_from_counts,
+)
+from reviewprep.plans.preprocess import preprocess as preprocess_rows
 
 
 def test_stored_statistics_give_the_features_fitted_on_train(spark, data_root, tmp_dir):
@@ -25,6 +34,20 @@ def test_stored_statistics_give_the_features_fitted_on_train(spark, data_root, t
     assert few.exceptAll(want).isEmpty() and want.exceptAll(few).isEmpty() and not few.isEmpty()
 
 
+def test_statistics_follow_from_counts_of_batches(spark, data_root):
+    data = f"{data_root}/odd"
+    routed, *lookups = inputs.routed(spark, data), inputs.categories(spark, data), inputs.marketplaces(spark, data)
+    initial = cleaned_initial(routed)
+    parts = [statistic_counts(initial.where(F.col("_c0") % 3 == i), *lookups) for i in range(3)]
+    counts = add_counts(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    for known in (lookups, [lookups[0].where("id <> 1"), lookups[1].where("id > 1")]):
+        if known is not lookups:  # the usual keys of a split are unknown, so rows without a key go
+            counts = statistic_counts(initial, *known)
+        got = add_fitted_features(initial, statistics_from_counts(counts, *known), *known, by=["split"])
+        want = preprocess_rows(routed, *known)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def _reviews(spark, n):
     """Made-up feature rows; longer reviews are helpful more often. Few of them have the word "great"."""
     rows = spark.range(n).select(
