@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Folders that this run wrote, by the table that reads them.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -48,10 +49,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in a fresh folder under the shared folder, and read again.
 
-    Later steps read the files, so a lost executor costs its own tasks and no earlier stage.
+    Later steps read the files, so a lost executor costs its own tasks and no earlier stage. Shuffle files
+    of the write are removed once it is done.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = run_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _STORED[table] = path
     return table
