@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.llm._tables import slices
 from reviewprep.llm.words import text_bytes, windows, word_hashes, word_spans
-from reviewprep.storage import stored
+from reviewprep.storage import discard, stored
 
 SEED_WORDS = 4
 WINDOW = 4
@@ -82,28 +82,13 @@ def chains(pairs: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return out
 
 
-def edits(a: np.ndarray, b: np.ndarray) -> int:
-    """The least number of words to insert, delete or replace to turn ``a`` into ``b``."""
-    if len(a) == len(b) and (a == b).all():
-        return 0
-    steps = np.arange(len(b) + 1)
-    row = steps
-    for i, word in enumerate(a):
-        new = np.minimum(row + 1, np.concatenate([[i + 1], row[:-1] + (b != word)]))
-        row = np.minimum.accumulate(new - steps) + steps
-    return int(row[-1])
-
-
 def alignment(a: np.ndarray, b: np.ndarray, open_end: bool = False) -> np.ndarray:
     """The steps of a best alignment of ``a`` and ``b``: words taken from each, and whether they are equal.
 
     With ``open_end`` it ends where ``a`` does, at the place in ``b`` that leaves the fewest changes.
-    Texts of equal length, and very long ones, are compared place by place.
     """
-    both = min(len(a), len(b))
-    if not open_end and (len(a) == len(b) or len(a) * len(b) > 1 << 20):
-        rest = [[1, 0, 0]] * (len(a) - both) + [[0, 1, 0]] * (len(b) - both)
-        return np.concatenate([np.stack([np.ones(both, int), np.ones(both, int), a[:both] == b[:both]], axis=1), np.array(rest, int).reshape(-1, 3)])
+    if len(a) == len(b) and (a == b).all():
+        return np.ones((len(a), 3), int)
     places = np.arange(len(b) + 1)
     rows = [places]
     for i, word in enumerate(a):
@@ -136,6 +121,38 @@ def common_windows(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return i, order[first[at] + turn % count[at]]
 
 
+def exact_passages(a: np.ndarray, b: np.ndarray, least_words: int) -> list[tuple[int, int, int, int, float]]:
+    """Passages that both texts have word for word, however often and in whatever order.
+
+    Every window of ``least_words`` words in ``a`` that ``b`` has too is covered. A passage follows ``b`` from
+    the first place of its first window for as long as both go on alike.
+    """
+    if min(len(a), len(b)) < least_words:
+        return []
+    own, other = (windows(x, np.array([0, len(x)]), least_words)[0] for x in (a, b))
+    found, first = np.unique(other, return_index=True)
+    at = np.minimum(np.searchsorted(found, own), len(found) - 1)
+    places = np.flatnonzero(found[at] == own)
+    out, i = [], 0
+    while i < len(places):
+        start, source = int(places[i]), int(first[at[places[i]]])
+        both = min(len(own) - start, len(other) - source)
+        apart = np.flatnonzero(own[start : start + both] != other[source : source + both])
+        size = (int(apart[0]) if len(apart) else both) + least_words - 1
+        out.append((start, start + size, source, source + size, 1.0))
+        i = int(np.searchsorted(places, start + size - least_words + 1))
+    return out
+
+
+def split_chain(chain: list[tuple[int, int]], most: int) -> Iterator[list[tuple[int, int]]]:
+    """The parts of a chain between gaps of more than ``most`` words in either text."""
+    start = 0
+    for k in range(1, len(chain) + 1):
+        if k == len(chain) or max(chain[k][0] - chain[k - 1][0], chain[k][1] - chain[k - 1][1]) > most:
+            yield chain[start:k]
+            start = k
+
+
 def links(i: np.ndarray, j: np.ndarray) -> list[tuple[int, int]]:
     """Of common windows in a row the first, the last, and some between."""
     new = np.ones(len(i), bool)
@@ -169,7 +186,8 @@ def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal:
     """Passages of two texts, given by their words: start and end in both, and the share of equal words.
 
     A change spoils `SEED_WORDS` windows at most, so a passage has a least number of common ones.
-    Only short chains need the words around them to be long enough.
+    Only short chains need the words around them to be long enough. ``least_words`` words or more without
+    a common window end a passage.
     """
     changes = int(least_words * (1 - least_equal) + 1e-9)
     least_common = max(1, least_words + 1 - SEED_WORDS - SEED_WORDS * changes)
@@ -177,9 +195,9 @@ def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal:
         return []
     if len(a) == len(b) >= least_words and (a == b).all():
         return [(0, len(a), 0, len(b), 1.0)]
-    out: list[tuple[int, int, int, int, float]] = []
+    out = exact_passages(a, b, least_words)
     common, common_b = common_windows(a, b)
-    for chain in chains(links(common, common_b)):
+    for chain in (part for whole in chains(links(common, common_b)) for part in split_chain(whole, least_words)):
         (i, j), (k, m) = chain[0], chain[-1]
         low, high = np.searchsorted(common, [i - least_words, k + least_words])
         near = (common_b[low:high] > j - 2 * least_words) & (common_b[low:high] < m + 2 * least_words)
@@ -202,13 +220,21 @@ def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal:
             if r - p >= least_words:
                 out.append((p, r, q, s, (o - n) / max(r - p, s - q)))
             todo += [(low, start), (end, high)]
-    return out
+    # The widest passage stands for those inside it.
+    kept: list[tuple[int, int, int, int, float]] = []
+    for passage in sorted(out, key=lambda p: (p[0], -p[1], p[2])):
+        if not kept or passage[1] > kept[-1][1]:
+            kept.append(passage)
+    return kept
 
 
 def _unfinished(members: DataFrame) -> DataFrame:
     """The members of seeds in which an open place has an earlier document left to meet."""
     left = members.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"))
-    return stored(members.join(left.where("last > first").select("seed"), "seed"), "open-seeds")
+    left = stored(left.where("last > first").select("seed"), "seeds-left")
+    out = stored(members.join(left, "seed"), "open-seeds")
+    discard(members, left)
+    return out
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float = 0.8) -> DataFrame:
@@ -247,12 +273,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "equal" else pa.int64()) for n, c in zip(names, columns)], names)
 
     found = stored(docs.mapInArrow(find, "seed long, doc_id long, at int"), "seeds")
-    shared = found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("seed")
+    shared = found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = stored(shared.select("seed"), "shared-seeds")
+    members = stored(found.join(shared, "seed"), "shared-places")
+    discard(found, shared)
     onward = Window.partitionBy("doc_id").orderBy("at").rangeBetween(LEAST_SPREAD, least_words)
     partners = F.array(*[f("seed").over(onward) for f in (F.first, F.min, F.max)])
-    members = found.join(shared, "seed").withColumn("partners", partners)
-    members = members.select("seed", "doc_id", "at", F.explode(F.array_distinct("partners")).alias("partner")).where("partner is not null")
-    members = _unfinished(members.select(F.xxhash64("seed", "partner").alias("seed"), "doc_id", "at", F.lit(True).alias("open")))
+    pairs = members.withColumn("partners", partners)
+    pairs = pairs.select("seed", "doc_id", "at", F.explode(F.array_distinct("partners")).alias("partner")).where("partner is not null")
+    pairs = stored(pairs.select(F.xxhash64("seed", "partner").alias("seed"), "doc_id", "at", F.lit(True).alias("open")), "seed-pairs")
+    discard(members)
+    members = _unfinished(pairs)
     source = docs.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
     passages = compared = None
     hubs_each = 1
@@ -268,11 +299,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
         new = stored(new.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal double"), "found-passages")
         passages = new if passages is None else passages.union(new)
         # A hub has met all that have its seed.
-        members = members.join(hubs.select("seed", F.col("hub").alias("doc_id")), ["seed", "doc_id"], "left_anti")
+        before, members = members, members.join(hubs.select("seed", F.col("hub").alias("doc_id")), ["seed", "doc_id"], "left_anti")
         spans = new.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         inside = F.exists("spans", lambda s: (s.start <= F.col("at")) & (F.col("at") < s.end))
-        members = members.join(spans, "doc_id", "left").withColumn("open", F.col("open") & ~F.coalesce(inside, F.lit(False))).drop("spans")
-        members = _unfinished(members)
+        settled = members.join(spans, "doc_id", "left").withColumn("open", F.col("open") & ~F.coalesce(inside, F.lit(False))).drop("spans")
+        settled = stored(settled, "settled-seeds")
+        discard(before, hubs)
+        members = _unfinished(settled)
         hubs_each *= 4
     return passages
 

@@ -72,12 +72,34 @@ def test_first_fit_decreasing_equals_the_plain_search(lengths):
 
 @settings(max_examples=60, deadline=None)
 @given(st.text("ab", max_size=9), st.text("ab", max_size=9))
-def test_edits_equal_the_plain_table(a, b):
+def test_alignment_has_the_fewest_changes(a, b):
     table = [[i + j if not i or not j else 0 for j in range(len(b) + 1)] for i in range(len(a) + 1)]
     for i in range(1, len(a) + 1):
         for j in range(1, len(b) + 1):
             table[i][j] = min(table[i - 1][j] + 1, table[i][j - 1] + 1, table[i - 1][j - 1] + (a[i - 1] != b[j - 1]))
-    assert passages.edits(np.array(list(a), "U1"), np.array(list(b), "U1")) == table[-1][-1]
+    steps = passages.alignment(np.array(list(a), "U1"), np.array(list(b), "U1"))
+    assert (steps[:, 2] == 0).sum() == table[-1][-1]
+    assert steps[:, :2].sum(axis=0).tolist() == [len(a), len(b)]
+
+
+def test_exact_passages_are_found_wherever_their_parts_also_occur():
+    # Made-up words, as numbers: the source has the passage, and before it the two halves swapped.
+    passage = np.arange(60, dtype=np.uint64) + np.uint64(1000)
+    rest = np.arange(500, 540, dtype=np.uint64)
+    source = np.concatenate([passage[30:], rest[:9], passage[:30], rest[9:20], passage, rest[20:]])
+    text = np.concatenate([rest[::-1][:7], passage, rest[::-1][7:]])
+    assert passages.common_passages(text, source, 50, 0.8) == [(7, 67, 80, 140, 1.0)]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(0, 2), max_size=60), st.lists(st.integers(0, 2), max_size=60))
+def test_every_common_window_lies_in_an_exact_passage(a, b):
+    a, b = np.array(a, np.uint64), np.array(b, np.uint64)
+    found = passages.exact_passages(a, b, 4)
+    assert all((a[i:j] == b[p:q]).all() and j - i >= 4 for i, j, p, q, _ in found)
+    windows = {tuple(b[k : k + 4].tolist()) for k in range(len(b) - 3)}
+    common = [k for k in range(len(a) - 3) if tuple(a[k : k + 4].tolist()) in windows]
+    assert all(any(i <= k and k + 4 <= j for i, j, *_ in found) for k in common)
 
 
 def test_chains_rise_in_both_texts_and_use_each_seed_once():
