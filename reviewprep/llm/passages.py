@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewprep.llm._tables import slices
-from reviewprep.llm.words import text_bytes, windows, word_hashes, word_spans
+from reviewprep.llm.words import span_hashes, text_bytes, windows, word_hashes, word_spans
 from reviewprep.storage import discard, stored
 
 SEED_WORDS = 4
@@ -26,7 +26,7 @@ LEAST_SPREAD = 12
 #: Cost of a word, in either text, that a chain passes over from one seed to the next.
 GAP_COST = 0.05
 #: Of common windows in a row, every so many is a link of the chain.
-LINK_WORDS = 8
+LINK_WORDS = 16
 
 
 def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,59 +86,92 @@ def alignment(a: np.ndarray, b: np.ndarray, open_end: bool = False) -> np.ndarra
     """The steps of a best alignment of ``a`` and ``b``: words taken from each, and whether they are equal.
 
     With ``open_end`` it ends where ``a`` does, at the place in ``b`` that leaves the fewest changes.
+
+    Costs are kept as differences between neighbours, a bit for each word of ``a``, so that one step of
+    whole-number arithmetic handles a word of ``b`` (Myers' bit-vector algorithm).
     """
     if len(a) == len(b) and (a == b).all():
         return np.ones((len(a), 3), int)
-    places = np.arange(len(b) + 1)
-    rows = [places]
-    for i, word in enumerate(a):
-        new = np.minimum(rows[-1] + 1, np.concatenate([[i + 1], rows[-1][:-1] + (b != word)]))
-        rows.append(np.minimum.accumulate(new - places) + places)
-    i, j, steps = len(a), int(rows[-1].argmin()) if open_end else len(b), []
-    while i or j:
-        if i and j and rows[i][j] == rows[i - 1][j - 1] + (a[i - 1] != b[j - 1]):
-            steps.append((1, 1, a[i - 1] == b[j - 1]))
-        else:
-            steps.append((1, 0, 0) if i and rows[i][j] == rows[i - 1][j] + 1 else (0, 1, 0))
-        i, j = i - steps[-1][0], j - steps[-1][1]
+    own, other = a.tolist(), b.tolist()
+    places: dict[int, int] = {}
+    for i, word in enumerate(own):
+        places[word] = places.get(word, 0) | 1 << i
+    whole = (1 << len(own)) - 1
+    top, rising, falling, cost = (whole + 1) >> 1, whole, 0, len(own)
+    rows, least, j = [(rising, falling)], cost, 0
+    for n, word in enumerate(other if own else [], 1):
+        same = places.get(word, 0)
+        level = ((same & rising) + rising ^ rising) | same
+        more, less = falling | whole & ~(level | rising), rising & level
+        cost += bool(more & top) - bool(less & top)
+        more, less = more << 1 | 1, less << 1
+        same |= falling
+        rising, falling = (less | ~(same | more)) & whole, more & same & whole
+        rows.append((rising, falling))
+        if cost < least:
+            least, j = cost, n
+    i, j, steps = len(own), j if open_end else len(other), []
+    while i and j:
+        rising, falling = rows[j][0] >> i - 1 & 1, rows[j - 1][1] >> i - 1 & 1
+        step = (1, 0, 0) if rising else (0, 1, 0) if falling else (1, 1, own[i - 1] == other[j - 1])
+        steps.append(step)
+        i, j = i - step[0], j - step[1]
+    steps += [(1, 0, 0)] * i + [(0, 1, 0)] * j
     return np.array(steps[::-1], int).reshape(-1, 3)
 
 
-def common_windows(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class Text:
+    """The words of a text, given by their hashes, and where it has each window of words."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.words = words
+        self._sorted: dict[int, tuple[np.ndarray, ...]] = {}
+
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of every window of ``size`` words."""
+        starts = np.arange(len(self.words) - size + 1)
+        return span_hashes(self.words, starts, starts + size)
+
+    def find(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """Which of the window ``hashes`` the text has, and for these the number of the window, the first of
+        its places and their count, and all places by window. Sorted once for all texts it is compared with."""
+        if size not in self._sorted:
+            own = self.windows(size)
+            order = np.argsort(own, kind="stable")
+            self._sorted[size] = order, *np.unique(own[order], return_index=True, return_counts=True)
+        order, found, first, count = self._sorted[size]
+        at = np.minimum(np.searchsorted(found, hashes), len(found) - 1)
+        had = np.flatnonzero(found[at] == hashes)
+        return had, at[had], first[at[had]], count[at[had]], order
+
+
+def common_windows(a: Text, b: Text) -> tuple[np.ndarray, np.ndarray]:
     """Places of the windows in ``a`` that ``b`` has too, and a place in ``b`` for each.
 
     Repeats in ``a`` take the places in ``b`` in turn, so repeated lines run side by side.
     """
-    own, other = (windows(x, np.array([0, len(x)]), SEED_WORDS)[0] for x in (a, b))
-    order = np.argsort(other, kind="stable")
-    found, first, count = np.unique(other[order], return_index=True, return_counts=True)
-    at = np.minimum(np.searchsorted(found, own), len(found) - 1)
-    i = np.flatnonzero(found[at] == own)
-    at = at[i]
+    i, at, first, count, order = b.find(a.windows(SEED_WORDS), SEED_WORDS)
     by_window = np.argsort(at, kind="stable")
     turn = np.empty(len(i), int)
     turn[by_window] = np.arange(len(i)) - np.searchsorted(at[by_window], at[by_window])
-    return i, order[first[at] + turn % count[at]]
+    return i, order[first + turn % count]
 
 
-def exact_passages(a: np.ndarray, b: np.ndarray, least_words: int) -> list[tuple[int, int, int, int, float]]:
+def exact_passages(a: Text, b: Text, least_words: int) -> list[tuple[int, int, int, int, float]]:
     """Passages that both texts have word for word, however often and in whatever order.
 
     Every window of ``least_words`` words in ``a`` that ``b`` has too is covered. A passage follows ``b`` from
     the first place of its first window for as long as both go on alike.
     """
-    if min(len(a), len(b)) < least_words:
+    if min(len(a.words), len(b.words)) < least_words:
         return []
-    own, other = (windows(x, np.array([0, len(x)]), least_words)[0] for x in (a, b))
-    found, first = np.unique(other, return_index=True)
-    at = np.minimum(np.searchsorted(found, own), len(found) - 1)
-    places = np.flatnonzero(found[at] == own)
+    places, _, first, _, order = b.find(a.windows(least_words), least_words)
     out, i = [], 0
     while i < len(places):
-        start, source = int(places[i]), int(first[at[places[i]]])
-        both = min(len(own) - start, len(other) - source)
-        apart = np.flatnonzero(own[start : start + both] != other[source : source + both])
-        size = (int(apart[0]) if len(apart) else both) + least_words - 1
+        start, source = int(places[i]), int(order[first[i]])
+        both = min(len(a.words) - start, len(b.words) - source)
+        apart = np.flatnonzero(a.words[start : start + both] != b.words[source : source + both])
+        size = int(apart[0]) if len(apart) else both
         out.append((start, start + size, source, source + size, 1.0))
         i = int(np.searchsorted(places, start + size - least_words + 1))
     return out
@@ -182,7 +215,16 @@ def best_stretch(equal: np.ndarray, least_words: int, least_equal: float) -> tup
     return (int(first[: end + 1].argmin()), end + least_words) if best[end] > -1e-9 else None
 
 
-def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal: float) -> list[tuple[int, int, int, int, float]]:
+def may_have_stretch(known: np.ndarray, least_words: int, least_equal: float) -> bool:
+    """Whether some ``least_words`` words or more in a row have the least share of ``known`` ones.
+
+    Words that the other text lacks equal none of it, so without such a stretch no alignment has one.
+    """
+    gain = np.concatenate([[0], np.cumsum(known - least_equal)])
+    return len(known) >= least_words and bool((gain[least_words:] - np.minimum.accumulate(gain)[: len(gain) - least_words]).max() > -1e-9)
+
+
+def common_passages(first: Text, second: Text, least_words: int, least_equal: float) -> list[tuple[int, int, int, int, float]]:
     """Passages of two texts, given by their words: start and end in both, and the share of equal words.
 
     A change spoils `SEED_WORDS` windows at most, so a passage has a least number of common ones.
@@ -191,12 +233,13 @@ def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal:
     """
     changes = int(least_words * (1 - least_equal) + 1e-9)
     least_common = max(1, least_words + 1 - SEED_WORDS - SEED_WORDS * changes)
+    a, b = first.words, second.words
     if min(len(a), len(b)) < SEED_WORDS:
         return []
     if len(a) == len(b) >= least_words and (a == b).all():
         return [(0, len(a), 0, len(b), 1.0)]
-    out = exact_passages(a, b, least_words)
-    common, common_b = common_windows(a, b)
+    out = exact_passages(first, second, least_words)
+    common, common_b = common_windows(first, second)
     for chain in (part for whole in chains(links(common, common_b)) for part in split_chain(whole, least_words)):
         (i, j), (k, m) = chain[0], chain[-1]
         low, high = np.searchsorted(common, [i - least_words, k + least_words])
@@ -204,6 +247,10 @@ def common_passages(a: np.ndarray, b: np.ndarray, least_words: int, least_equal:
         if near.sum() < least_common or any(start <= i and k < end for start, end, *_ in out):
             continue
         around = least_words if k + SEED_WORDS - i < least_words else SEED_WORDS
+        if around == least_words:
+            own, other = slice(max(0, i - around), k + around), slice(max(0, j - 2 * around), m + 2 * around)
+            if not may_have_stretch(np.isin(a[own], b[other]), least_words, least_equal):
+                continue
         before = alignment(a[max(0, i - around) : i][::-1], b[max(0, j - 2 * around) : j][::-1], True)[::-1]
         after = alignment(a[k : k + around], b[m : m + 2 * around], True)
         steps = np.concatenate([before, *[alignment(a[p:r], b[q:s]) for (p, q), (r, s) in zip(chain, chain[1:])], after])
@@ -264,11 +311,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
         names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "equal"]
         for batch in batches:
             for part in slices(batch, "text"):
-                (a, a_bounds), (b, b_bounds) = word_hashes(part["text"]), word_hashes(part["source_text"])
+                # Many documents meet the same source, which may be long: its words are hashed once.
+                ids, own, source = np.unique(part["source_id"].to_numpy(), return_index=True, return_inverse=True)
+                (a, a_bounds), (b, b_bounds) = word_hashes(part["text"]), word_hashes(part["source_text"].take(pa.array(own)))
+                sources = [Text(b[i:j]) for i, j in zip(b_bounds, b_bounds[1:])]
                 rows = []
-                for n, (doc, source) in enumerate(zip(part["doc_id"].to_pylist(), part["source_id"].to_pylist())):
-                    pair = a[a_bounds[n] : a_bounds[n + 1]], b[b_bounds[n] : b_bounds[n + 1]]
-                    rows += [(doc, start, end, source, *rest) for start, end, *rest in common_passages(*pair, least_words, least_equal)]
+                for n, doc in enumerate(part["doc_id"].to_pylist()):
+                    found = common_passages(Text(a[a_bounds[n] : a_bounds[n + 1]]), sources[source[n]], least_words, least_equal)
+                    rows += [(doc, start, end, int(ids[source[n]]), *rest) for start, end, *rest in found]
                 columns = zip(*rows) if rows else [[]] * 7
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "equal" else pa.int64()) for n, c in zip(names, columns)], names)
 

@@ -88,14 +88,14 @@ def test_exact_passages_are_found_wherever_their_parts_also_occur():
     rest = np.arange(500, 540, dtype=np.uint64)
     source = np.concatenate([passage[30:], rest[:9], passage[:30], rest[9:20], passage, rest[20:]])
     text = np.concatenate([rest[::-1][:7], passage, rest[::-1][7:]])
-    assert passages.common_passages(text, source, 50, 0.8) == [(7, 67, 80, 140, 1.0)]
+    assert passages.common_passages(passages.Text(text), passages.Text(source), 50, 0.8) == [(7, 67, 80, 140, 1.0)]
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=60), st.lists(st.integers(0, 2), max_size=60))
 def test_every_common_window_lies_in_an_exact_passage(a, b):
     a, b = np.array(a, np.uint64), np.array(b, np.uint64)
-    found = passages.exact_passages(a, b, 4)
+    found = passages.exact_passages(passages.Text(a), passages.Text(b), 4)
     assert all((a[i:j] == b[p:q]).all() and j - i >= 4 for i, j, p, q, _ in found)
     windows = {tuple(b[k : k + 4].tolist()) for k in range(len(b) - 3)}
     common = [k for k in range(len(a) - 3) if tuple(a[k : k + 4].tolist()) in windows]
