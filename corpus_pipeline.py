@@ -44,14 +44,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _with_ids(passages.without_passages(rows, stored(passages.repeated_passages(rows), "passages")), docs.columns)
 
 
+def _shares_of_good_text(scored: DataFrame) -> list[float]:
+    """Each domain's share of the tokens in documents that are good text more likely than any other."""
+    good = scored.where(F.col("posteriors")[0] == F.array_max("posteriors"))
+    tokens = good.agg(*[F.coalesce(F.sum(F.col("n_tokens") * F.col("posteriors")[i]), F.lit(0.0)) for i in range(len(mixing.DOMAINS))]).first()
+    return [t / max(sum(tokens), 1.0) for t in tokens]
+
+
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are good text more likely than any other, each once.
+    """Documents mixed to the domain shares that good text has, each at most once.
 
-    The good domain comes first. What is left keeps its own shares: weights that push the last doubt
-    out of the mix would drop clean documents and repeat others.
+    These targets count the doubt that is left in good documents, so rates of clean ones stay near 1
+    while poor and toxic ones fall to 0. Documents at one half or more are kept.
     """
-    mixed = mixing.mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), mixing.DOMAINS, None)
-    return mixed.where(F.col("posteriors")[0] == F.array_max("posteriors")).select(*docs.columns)
+    mixed = mixing.mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), mixing.DOMAINS, _shares_of_good_text)
+    return mixed.where("rate >= 0.5").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

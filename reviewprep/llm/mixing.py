@@ -8,7 +8,7 @@ squares over the whole corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -148,12 +148,12 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, steps: int = 100, close: f
     return pulls
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame, domains: dict[str, str], targets: dict[str, float] | None) -> DataFrame:
+def mix_documents(docs: DataFrame, labels: DataFrame, domains: dict[str, str], targets: dict[str, float] | Callable[[DataFrame], Sequence[float]]) -> DataFrame:
     """``docs`` with n_tokens (words), posteriors (of the domains, in their order) and rate.
 
-    ``domains`` maps each name to the condition on ``labels`` that marks it; ``targets`` has each
-    domain's share of the mix; without them all rates are 1. The mix is as large as the first domain allows at a rate of 1. Texts
-    without words, null ones too, have no tokens; their rate follows from their posteriors like any.
+    ``domains`` maps each name to the condition on ``labels`` that marks it. ``targets`` has each
+    domain's share of the mix, or finds the shares, in the order of the domains, from a table with
+    n_tokens and posteriors. The mix is as large as the first domain allows at a rate of 1. Texts without words, null ones too, have no tokens; their rate follows from their posteriors like any.
     A domain that the corpus lacks stays short of its target. Columns of ``docs`` that have the name
     of a new one are replaced.
     """
@@ -173,12 +173,10 @@ def mix_documents(docs: DataFrame, labels: DataFrame, domains: dict[str, str], t
         return run
 
     scores = [StructField("n_tokens", LongType()), StructField("posteriors", ArrayType(DoubleType()))]
-    if targets is None:
-        return docs.mapInArrow(score([], docs.columns), StructType([*docs.schema.fields, *scores, StructField("rate", DoubleType())]))
     scored = stored(docs.select("text").mapInArrow(score(None, []), StructType(scores)), "posteriors")
-    wanted = np.array([targets[name] for name in domains])
+    wanted = np.array(targets(scored) if callable(targets) else [targets[name] for name in domains], float)
     first = scored.agg(F.try_divide(F.sum(F.col("n_tokens") * F.col("posteriors")[0]), F.sum("n_tokens"))).first()[0] or 0.0
-    pulls = fit_rates(scored, wanted * first / wanted[0])
+    pulls = fit_rates(scored, wanted * first / wanted[0] if wanted[0] else wanted)
     return docs.mapInArrow(score(pulls, docs.columns), StructType([*docs.schema.fields, *scores, StructField("rate", DoubleType())]))
 
 

@@ -149,3 +149,18 @@ def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark):
     assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [rows[0], rows[2], rows[4], rows[5]]))
     cut = corpus_pipeline.cut_repeated_passages(spark, left, "").collect()
     assert sorted(len(r.text.split()) for r in cut) == [60, 60, 60, 120]
+
+
+def test_rates_bring_tokens_to_their_targets(spark):
+    # Made-up words of two kinds; labelled documents teach which kind is good.
+    pick = random.Random(6)
+    text = lambda kind: " ".join(f"{kind}{i}" for i in pick.choices(range(20), k=30))
+    docs = spark.createDataFrame([(i, text("good" if i % 2 else "poor")) for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    domains = {"good": "quality = 1", "poor": "quality = 0"}
+    shares = []
+    for targets in ({"good": 0.8, "poor": 0.2}, lambda scored: [0.8, 0.2]):
+        mixed = mixing.mix_documents(docs, labels, domains, targets).collect()
+        tokens = [sum(r.rate * r.n_tokens * r.posteriors[d] for r in mixed) for d in range(2)]
+        shares.append(tokens[0] / sum(tokens))
+    assert all(abs(share - 0.8) < 0.01 for share in shares)
