@@ -322,11 +322,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
                 columns = zip(*rows) if rows else [[]] * 7
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "equal" else pa.int64()) for n, c in zip(names, columns)], names)
 
-    found = stored(docs.mapInArrow(find, "seed long, doc_id long, at int"), "seeds")
+    # All seeds take more room than the texts, so they are found twice rather than stored.
+    found = docs.mapInArrow(find, "seed long, doc_id long, at int")
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     shared = stored(shared.select("seed"), "shared-seeds")
     members = stored(found.join(shared, "seed"), "shared-places")
-    discard(found, shared)
+    discard(shared)
     onward = Window.partitionBy("doc_id").orderBy("at").rangeBetween(LEAST_SPREAD, least_words)
     partners = F.array(*[f("seed").over(onward) for f in (F.first, F.min, F.max)])
     pairs = members.withColumn("partners", partners)
