@@ -11,19 +11,35 @@ from pyspark.sql import functions as F
 
 from reviewprep.llm import mixing, near_duplicates, packing, passages, quality_rules
 from reviewprep.llm.tokens import default_tokenizer
-from reviewprep.storage import stored
+from reviewprep.storage import discard, stored
+
+# Work tables with whole texts that stages of this run have written.
+_written: list[DataFrame] = []
+
+
+def _work_table(df: DataFrame, name: str, docs: DataFrame) -> DataFrame:
+    """``df`` stored, after removing the work tables of earlier stages, unless ``docs`` still read them.
+
+    A stage's result must therefore be written before another stage starts on other documents.
+    """
+    files = set(docs.inputFiles())
+    for table in [t for t in _written if t.sparkSession is docs.sparkSession and not files.intersection(t.inputFiles())]:
+        _written.remove(table)
+        discard(table)
+    _written.append(stored(df, name))
+    return _written[-1]
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules for their language and source."""
     rows = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
-    counted = stored(quality_rules.with_counts(rows).drop("text"), "counted-documents")
+    counted = _work_table(quality_rules.with_counts(rows).drop("text"), "counted-documents", docs)
     return quality_rules.with_verdict(counted).where("kept").select("document.*")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number for each row as doc_id; the ids they came with, null or repeated, are in id_."""
-    return stored(docs.withColumnRenamed("doc_id", "id_").withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+    return _work_table(docs.withColumnRenamed("doc_id", "id_").withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents", docs)
 
 
 def _with_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
