@@ -12,7 +12,7 @@ from reviewprep.jobs import _inputs as inputs
 from reviewprep.jobs import _sql
 from reviewprep.operators.dedupe import latest_versions
 from reviewprep.operators.sketches import approx_distinct, heavy_hitters
-from reviewprep.plans.preprocess import route_splits
+from reviewprep.plans.preprocess import clean_texts, route_splits
 
 TOP_K = 10
 # Relative standard deviation of the distinct-count sketch.
@@ -127,6 +127,24 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def most_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three reviews of each product that readers found most helpful, over the latest versions.
+
+    They are ranked by the lower end of the 95% Wilson interval of the helpful share, so 40 of 50 votes
+    beat 1 of 1; ties go to the smallest review id. Spark keeps three rows a product before the shuffle.
+    """
+    columns = ["review_id", "_c0", "ingested_at", "product_id", "helpful_votes", "total_votes", "review_headline", "review_body"]
+    latest = latest_versions(inputs.reviews(spark, data_dir).select(*columns))
+    voted = latest.where("product_id is not null and helpful_votes >= 1 and total_votes >= 1")
+    n, z = F.col("total_votes").cast("double"), 1.96
+    p = F.least(F.col("helpful_votes") / n, F.lit(1.0))
+    score = (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    best = Window.partitionBy("product_id").orderBy(F.desc("score"), "review_id")
+    top = voted.withColumn("score", score).withColumn("rank", F.row_number().over(best)).where("rank <= 3")
+    top = clean_texts(top, ["review_headline", "review_body"])
+    return top.select("product_id", "rank", "review_id", "score", "helpful_votes", "total_votes", "review_headline", "review_body")
+
+
 # Reference SQL (DuckDB) for the jobs above.
 _LATEST = (
     "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY "
@@ -159,3 +177,13 @@ MONTHLY_HELPFULNESS_SQL = (
     f"FROM (SELECT CAST(date_trunc('month', {_sql.review_date()}) AS DATE) AS month, marketplace_id, "
     f"helpful_votes, total_votes FROM {_LATEST}) WHERE month IS NOT NULL GROUP BY month, marketplace_id"
 )
+MOST_HELPFUL_REVIEWS_SQL = (
+    "SELECT product_id, CAST(rn AS INTEGER) AS rank, review_id, score, helpful_votes, total_votes, "
+    f"{_sql.clean('review_headline')} AS review_headline, {_sql.clean('review_body')} AS review_body FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY score DESC, review_id) AS rn FROM ("
+    "SELECT *, (p + 3.8416e0 / (2 * n) - 1.96e0 * sqrt(p * (1 - p) / n + 3.8416e0 / (4 * n * n))) / (1 + 3.8416e0 / n) AS score "
+    "FROM (SELECT *, CAST(total_votes AS DOUBLE) AS n, least(helpful_votes / CAST(total_votes AS DOUBLE), 1) AS p FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC, _c0 DESC) AS v FROM reviews "
+    "WHERE review_id IS NOT NULL) WHERE v = 1 AND product_id IS NOT NULL AND helpful_votes >= 1 AND total_votes >= 1))) "
+    "WHERE rn <= 3"
+)

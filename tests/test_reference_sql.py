@@ -62,6 +62,7 @@ CASES = {
     "parent_conflicts": (quality.product_parent_conflicts, quality.PRODUCT_PARENT_CONFLICTS_SQL),
     "product_stats": (reports.product_review_stats, reports.PRODUCT_REVIEW_STATS_SQL),
     "top_products": (reports.top_products, reports.TOP_PRODUCTS_SQL),
+    "most_helpful": (reports.most_helpful_reviews, reports.MOST_HELPFUL_REVIEWS_SQL),
     "daily": (reports.daily_review_counts, reports.DAILY_REVIEW_COUNTS_SQL),
     "monthly": (reports.monthly_helpfulness, reports.MONTHLY_HELPFULNESS_SQL),
     "helpfulness_label": (ml.helpfulness_label, ml.HELPFULNESS_LABEL_SQL),
