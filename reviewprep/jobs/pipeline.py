@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reviewprep.ml.helpfulness import helpful_label
 from reviewprep.operators.profile import missing_report
 from reviewprep.operators.types import conform
 from reviewprep.plans.preprocess import cleaned_rows, features_from_cleaned
@@ -103,6 +104,21 @@ def preprocess_folder(
     return preprocess_loaded(spark, *load_routed(spark, input_dir, schema), output_dir, **options)
 
 
+def helpfulness_dataset_folder(
+    spark: SparkSession, input_dir: str, output_dir: str, max_runs: int | None = None
+) -> DataFrame:
+    """Write the data set that helpfulness classifiers learn from, one CSV folder per split.
+
+    Features are fitted on train, rows with missing or unknown lookup keys stay, and each row carries its
+    ``review_id`` and ``helpful``: 1 or 0 by its own votes, NULL without votes. ``max_runs`` strips only
+    that many runs of symbols from each text.
+    """
+    rows, categories, marketplaces = load_routed(spark, input_dir)
+    rows = rows.withColumn("helpful", helpful_label().cast("int"))
+    options = {"fit_on_train": True, "keep_unknown_keys": True, "keep": ("review_id", "helpful")}
+    return preprocess_loaded(spark, rows, categories, marketplaces, output_dir, max_runs=max_runs, **options)
+
+
 def report_then_preprocess_folder(
     spark: SparkSession, input_dir: str, output_dir: str, report_dir: str
 ) -> DataFrame:

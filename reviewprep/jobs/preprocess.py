@@ -321,6 +321,7 @@ def _preprocess_sql(
 PREPROCESS_SQL = _preprocess_sql()
 FIT_ON_TRAIN_PREPROCESS_SQL = _preprocess_sql(fit_on_train=True)
 PREPROCESS_KEEP_UNKNOWN_KEYS_SQL = _preprocess_sql(keep_unknown=True)
+FIT_ON_TRAIN_KEEP_UNKNOWN_KEYS_SQL = _preprocess_sql(fit_on_train=True, keep_unknown=True)
 SPLIT_MISSING_POLICY_SQL = _preprocess_sql(stage="policy")
 CATEGORY_REVIEW_COUNTS_SQL = (
     "SELECT f.split, c.product_category, count(*) AS n_reviews, CAST(sum(f.vine) AS BIGINT) AS n_vine, "

@@ -17,6 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewprep.operators._stats import attach_stats
+from reviewprep.operators.features import ratio
+
 LABEL = "label"
 MIN_VOTES = 1
 HELPFUL_SHARE = 0.5
@@ -32,6 +35,8 @@ NUMERIC_FEATURES = (
 CATEGORICAL_FEATURES = ("marketplace_id", "product_category_id", "review_date_day_of_week")
 PROBABILITY = "probability_helpful"
 BASELINE = "baseline"
+# Weight, in rows, of the belief that features don't matter, for models fitted on few or many rows alike.
+PRIOR_ROWS = 20
 
 
 def helpful_label(helpful: str = "helpful_votes", total: str = "total_votes") -> Column:
@@ -156,6 +161,39 @@ def select_model(labelled: DataFrame, train: str, choose: str, report: str) -> t
     return models[best], rows
 
 
+def backtest(rows: DataFrame) -> list[tuple]:
+    """Train on all earlier years and test on each year's new reviews.
+
+    ``rows`` has labelled reviews with the categorical columns, flags and text lengths, ``year`` and
+    ``is_new`` (whether it can be judged: no version of the review landed in an earlier year). Lengths are
+    taken relative to the earlier years' 95th percentile. Returns for each year with rows of both kinds:
+    year, rows learned from, rows judged, accuracy, log loss, and the log loss of giving every review the
+    earlier years' share of helpful ones. One model is fitted for each year.
+    """
+    lengths = ("review_headline_length", "review_body_length")
+    learned = sorted(r[0] for r in rows.select("year").distinct().collect())[1:]
+    found = []
+    for year in learned:
+        earlier = F.col("year") < year
+        scale = rows.where(earlier).agg(*[F.percentile(c, F.lit(0.95)).alias(f"__p_{c}") for c in lengths], F.avg(LABEL).alias("__share"))
+        scaled = attach_stats(rows.where(earlier | ((F.col("year") == year) & F.col("is_new"))), scale, by=())
+        scaled = scaled.withColumns({c: ratio(F.col(c), F.col(f"__p_{c}")) for c in lengths})
+        data = model_input(scaled.withColumn("judged", ~earlier)).persist()
+        try:
+            known, new = data.where("not judged"), data.where("judged")
+            if new.isEmpty():
+                continue
+            n_train, share = known.agg(F.count(F.lit(1)), F.first("__share")).first()
+            classifier = LogisticRegression(labelCol=LABEL, regParam=PRIOR_ROWS / n_train)
+            model = (feature_pipeline(classifier) if 0 < share < 1 else baseline(known)).fit(known)
+            judged = fit_quality(score(model, new), by="year").first()
+            constant = fit_quality(new.withColumn(PROBABILITY, F.col("__share")), by="year").first()
+            found.append((year, n_train, judged.n_rows, judged.accuracy, judged.log_loss, constant.log_loss))
+        finally:
+            data.unpersist()
+    return found
+
+
 def evaluate(scored: DataFrame, by: str = "split") -> DataFrame:
     """Per group: rows, positives, accuracy, precision, recall and area under the ROC curve.
 

@@ -220,7 +220,7 @@ def features_from_cleaned(
     """Steps 8-11 over :func:`cleaned_rows`."""
     df = add_features(df, fit_on_train)
     extra = ("product_category", "marketplace") if keep_unknown_keys else ()
-    return select_features(df, (*keep, *extra))
+    return select_features(df, (*extra, *keep))
 
 
 def preprocess(
@@ -252,8 +252,10 @@ def preprocess(
     return features_from_cleaned(cleaned, fit_on_train, keep_unknown_keys, keep)
 
 
-def preprocess_without_texts(routed: DataFrame, categories: DataFrame, marketplaces: DataFrame) -> DataFrame:
-    """The feature columns other than texts, for reports: no text is stored on the way."""
-    cleaned = cleaned_rows(routed, categories, marketplaces).drop(*TEXT_COLUMNS)
+def preprocess_without_texts(
+    routed: DataFrame, categories: DataFrame, marketplaces: DataFrame, fit_on_train: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The feature columns other than texts, for reports, plus ``keep``: no text is stored on the way."""
+    cleaned = cleaned_rows(routed, categories, marketplaces, fit_on_train).drop(*TEXT_COLUMNS)
     features = [c for c in FEATURE_COLUMNS if c not in TEXT_COLUMNS]
-    return add_features(stored(cleaned, "cleaned-lengths")).select(*features)
+    return add_features(stored(cleaned, "cleaned-lengths"), fit_on_train).select(*features, *keep)

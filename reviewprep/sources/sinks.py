@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewprep.sources.shards import TIMESTAMP_FORMAT, csv_options
+from reviewprep.storage import file_system, remove
 
 
 def write_splits_csv(df: DataFrame, path: str, split_col: str = "split") -> None:
@@ -47,3 +48,22 @@ def read_splits_csv(
         .csv(path)
     )
     return df.select(split_col, *schema.fieldNames())
+
+
+def write_shards(df: DataFrame, path: str, split_col: str = "split") -> None:
+    """Write raw review rows as CSV shards whose names route them to their ``split_col``.
+
+    ``path`` must be a new folder; it gets files such as ``train-00000.csv``, which
+    :func:`reviewprep.sources.shards.load_splits` reads back once the lookups are added.
+    """
+    staging = f"{path}/staging"
+    write_splits_csv(df, staging, split_col)
+    files, root = file_system(df.sparkSession, staging)
+    child = df.sparkSession._jvm.org.apache.hadoop.fs.Path
+    for folder in files.listStatus(root):
+        split = folder.getPath().getName().removeprefix(f"{split_col}=")
+        if folder.isDirectory():
+            for i, part in enumerate(files.listStatus(folder.getPath())):
+                if not files.rename(part.getPath(), child(f"{path}/{split}-{i:05d}.csv")):
+                    raise OSError(f"could not name shard {i} of {split} in {path}")
+    remove(df.sparkSession, staging)

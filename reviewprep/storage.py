@@ -64,7 +64,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's view of ``path``, whatever store it is in."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
@@ -72,13 +72,13 @@ def _file_system(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    files, target = _file_system(spark, path)
+    files, target = file_system(spark, path)
     return files.exists(target)
 
 
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder; only for those that the caller wrote itself in this run."""
-    files, target = _file_system(spark, path)
+    files, target = file_system(spark, path)
     files.delete(target, True)
 
 

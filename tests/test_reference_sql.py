@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from reviewprep.jobs import features, io, merge, missing, ml, preprocess, quality, reports, text
+from reviewprep.jobs import features, helpfulness, io, merge, missing, ml, preprocess, quality, reports, text
 
 CASES = {
     "preprocess": (preprocess.preprocess_table, preprocess.PREPROCESS_SQL),
@@ -66,6 +66,9 @@ CASES = {
     "daily": (reports.daily_review_counts, reports.DAILY_REVIEW_COUNTS_SQL),
     "monthly": (reports.monthly_helpfulness, reports.MONTHLY_HELPFULNESS_SQL),
     "helpfulness_label": (ml.helpfulness_label, ml.HELPFULNESS_LABEL_SQL),
+    "product_history": (helpfulness.product_history_features, helpfulness.PRODUCT_HISTORY_FEATURES_SQL),
+    "helpful_words": (helpfulness.helpful_words, helpfulness.HELPFUL_WORDS_SQL),
+    "feature_drift": (helpfulness.feature_drift_by_month, helpfulness.FEATURE_DRIFT_BY_MONTH_SQL),
     "merge": (merge.merge_review_batches, merge.MERGE_REVIEW_BATCHES_SQL),
 }
 
