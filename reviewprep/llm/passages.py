@@ -21,6 +21,7 @@ from reviewprep.storage import discard, stored
 
 SEED_WORDS = 4
 WINDOW = 4
+WORD = r"[^\x20\x09-\x0D]+"
 #: Documents meet by two seeds that start at least so many words apart, since many share short phrases.
 LEAST_SPREAD = 12
 #: Cost of a word, in either text, that a chain passes over from one seed to the next.
@@ -284,6 +285,13 @@ def _unfinished(members: DataFrame) -> DataFrame:
     return out
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one has: doc_id, ``hash`` of the text, source_id (the first to have it)."""
+    hashes = docs.select("doc_id", F.sha2("text", 256).alias("hash"))
+    first = hashes.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id < last")
+    return hashes.join(first.drop("last"), "hash").where("doc_id > source_id").select("doc_id", "hash", "source_id")
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float = 0.8) -> DataFrame:
     """Passages of at least ``least_words`` words that a document shares with an earlier one.
 
@@ -293,13 +301,24 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     too. Null and short texts share nothing, nor do rows without a doc_id; repeats within a document do
     not count.
 
+    A copy of a whole text gets one passage, from the first document that has the text, and is then left out:
+    whatever else it shares, that document shares too.
+
     Each seed that documents share is paired with three of those after it: the next and those with the
     least and the largest hash. Changed words are in few other documents, so copies mostly agree in
     these pairs. In each round the documents that have a pair meet the first of them, later several of
     them. Pairs inside a passage that was found are settled; the others go on until they have met all
     documents before them. A passage is thus found though others have parts of it.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    copies = stored(whole_copies(docs), "whole-copies")
+    same = (docs["doc_id"] == copies["doc_id"]) & (F.sha2("text", 256) == copies["hash"])
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long")
+    whole = docs.join(copies, same).select(docs["doc_id"], F.lit(0).cast("long").alias("start"), n_words.alias("end"), "source_id")
+    whole = whole.select("*", F.col("start").alias("source_start"), F.col("end").alias("source_end"), F.lit(1.0).alias("equal"))
+    whole = stored(whole.where(F.col("end") >= least_words), "copied-texts")
+    docs = stored(docs.join(copies, same, "left_anti"), "different-texts")
+    discard(copies)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -312,13 +331,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
         for batch in batches:
             for part in slices(batch, "text"):
                 # Many documents meet the same source, which may be long: its words are hashed once.
-                ids, own, source = np.unique(part["source_id"].to_numpy(), return_index=True, return_inverse=True)
-                (a, a_bounds), (b, b_bounds) = word_hashes(part["text"]), word_hashes(part["source_text"].take(pa.array(own)))
+                different = part["source_text"].dictionary_encode()
+                source, ids = different.indices.to_numpy(), part["source_id"].to_pylist()
+                (a, a_bounds), (b, b_bounds) = word_hashes(part["text"]), word_hashes(different.dictionary)
                 sources = [Text(b[i:j]) for i, j in zip(b_bounds, b_bounds[1:])]
                 rows = []
                 for n, doc in enumerate(part["doc_id"].to_pylist()):
                     found = common_passages(Text(a[a_bounds[n] : a_bounds[n + 1]]), sources[source[n]], least_words, least_equal)
-                    rows += [(doc, start, end, int(ids[source[n]]), *rest) for start, end, *rest in found]
+                    rows += [(doc, start, end, ids[n], *rest) for start, end, *rest in found]
                 columns = zip(*rows) if rows else [[]] * 7
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "equal" else pa.int64()) for n, c in zip(names, columns)], names)
 
@@ -336,9 +356,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     discard(members)
     members = _unfinished(pairs)
     source = docs.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
-    passages = compared = None
+    passages, compared = whole, None
     hubs_each = 1
-    while passages is None or not members.isEmpty():
+    while not members.isEmpty():
         part = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each))
         hubs = members.groupBy("seed", part.alias("part")).agg(F.min("doc_id").alias("hub"), F.min_by("open", F.struct("doc_id", ~F.col("open"))).alias("hub_open"))
         hubs = stored(hubs.drop("part"), "seed-hubs")
@@ -348,7 +368,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
         compared = pairs if compared is None else compared.union(pairs)
         new = pairs.join(docs, "doc_id").join(source, "source_id").select("doc_id", "source_id", "text", "source_text")
         new = stored(new.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal double"), "found-passages")
-        passages = new if passages is None else passages.union(new)
+        passages = passages.union(new)
         # A hub has met all that have its seed.
         before, members = members, members.join(hubs.select("seed", F.col("hub").alias("doc_id")), ["seed", "doc_id"], "left_anti")
         spans = new.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -358,6 +378,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
         discard(before, hubs)
         members = _unfinished(settled)
         hubs_each *= 4
+    discard(docs)
     return passages
 
 

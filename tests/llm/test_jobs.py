@@ -164,3 +164,11 @@ def test_rates_bring_tokens_to_their_targets(spark):
         tokens = [sum(r.rate * r.n_tokens * r.posteriors[d] for r in mixed) for d in range(2)]
         shares.append(tokens[0] / sum(tokens))
     assert all(abs(share - 0.8) < 0.01 for share in shares)
+
+
+def test_whole_copies_come_from_the_first_document_with_the_text(spark):
+    text, short = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("w", 70), ("s", 40)))
+    shared = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text), (3, text), (9, text), (9, text), (None, text), (4, short), (6, short), (7, f"own {shared}"), (8, None), (2, None), (3, "other")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).distinct().collect()
+    assert sorted(tuple(r) for r in found) == [(5, 0, 70, 3, 0, 70, 1.0), (7, 1, 61, 3, 0, 60, 1.0), (9, 0, 70, 3, 0, 70, 1.0)]
