@@ -11,9 +11,10 @@ nothing, and a batch without a commit record is ignored until it is redone.
 The keyed table is partitioned by a hash of the key:
 
     <path>/table/bucket=<n>/               the latest row of each key
-    <path>/merging/                        the buckets that the last merge changed
+    <path>/merging/bucket=<n>/             the buckets that the last merge changed
 
 A merge reads and replaces only the buckets that its keys fall into, by Spark's dynamic partition overwrite.
+Its rows are shuffled once, by slices of buckets, so that each key meets its stored row.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from reviewprep.operators.dedupe import latest_versions
 from reviewprep.storage import exists
 
 BUCKET = "bucket"
+# Tasks that a large bucket is dealt to.
+_SLICE, _SLICES = "__slice", 8
 
 
 class BatchLog:
@@ -86,21 +89,24 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> None:
         """Merge a batch of rows with the columns of the table."""
         self._recover()
-        latest = latest_versions(rows, self.key, self.order)
+        rows = rows.where(F.col(self.key).isNotNull())
+        changed = [r[0] for r in self._with_bucket(rows).select(BUCKET).distinct().collect()]
+        if not changed:
+            return
         if exists(self.spark, f"{self.path}/table"):
-            changed = [r[0] for r in self._with_bucket(rows.where(F.col(self.key).isNotNull())).select(BUCKET).distinct().collect()]
-            if not changed:
-                return
             kept = self.spark.read.parquet(f"{self.path}/table").where(F.col(BUCKET).isin(changed)).drop(BUCKET)
-            latest = latest_versions(kept.unionByName(latest), self.key, self.order)
-        self._with_bucket(latest).write.mode("overwrite").parquet(f"{self.path}/merging")
+            rows = kept.unionByName(rows)
+        rows = rows.withColumn(_SLICE, F.pmod(F.xxhash64(self.key), F.lit(self.buckets * _SLICES))).repartition(_SLICE)
+        latest = self._with_bucket(latest_versions(rows, [_SLICE, self.key], self.order).drop(_SLICE))
+        writer = latest.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(BUCKET).parquet(f"{self.path}/merging")
         self._replace_buckets()
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
 
     def _replace_buckets(self) -> None:
-        merged = self.spark.read.parquet(f"{self.path}/merging").repartition(BUCKET)
+        merged = self.spark.read.parquet(f"{self.path}/merging")
         writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(BUCKET).parquet(f"{self.path}/table")
 

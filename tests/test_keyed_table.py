@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 
@@ -44,6 +45,13 @@ def test_a_merge_that_stopped_halfway_is_finished_at_the_next_start(spark, tmp_d
     assert _bodies(_table(spark, tmp_dir)) == {"r1": "new", "r2": "x"}
 
 
+def test_merged_rows_are_stored_by_bucket_and_need_no_second_shuffle(spark, tmp_dir):
+    table = _table(spark, tmp_dir)
+    table.merge(_rows(spark, [(f"k{i}", T0, i, "y") for i in range(20)]))
+    folders = {name for name in os.listdir(f"{tmp_dir}/merging") if not name.startswith((".", "_"))}
+    assert folders == {f"bucket={n}" for n in range(4)}
+
+
 def test_days_are_merged_in_order_and_again_when_they_grow(spark, tmp_dir, monkeypatch):
     at = lambda day, hour=0: T0 + dt.timedelta(days=day, hours=hour)
     rows = [("r1", at(1), 1, "a", 1), ("r1", at(1, 1), 2, "b", 1), ("r2", at(2), 3, "c", 2)]
