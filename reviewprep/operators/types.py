@@ -10,6 +10,14 @@ from pyspark.sql import types as T
 
 # Types that a text column may take, the first that fits.
 CANDIDATES = ("int", "bigint", "double", "date", "boolean")
+# What numbers and dates look like as text. Casting other texts fails, which is slow for each of many values.
+SHAPES = {
+    "int": r"^-?[0-9]{1,10}$",
+    "bigint": r"^-?[0-9]{1,19}$",
+    "double": r"^(-?[0-9][0-9.E-]{0,23}|NaN|-?Infinity)$",
+    "date": r"^[-+]?[0-9]{4,7}-[0-9]{2}-[0-9]{2}$",
+    "boolean": r"^(true|false)$",
+}
 
 
 def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,7 +26,8 @@ def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     So ``007``, ``1.0`` beside ``2``, or ``TRUE`` keep a column as text, as do blanks and columns without
     a value. All columns are tested in one aggregation.
     """
-    keeps = lambda c, t: F.coalesce(F.bool_and(F.coalesce(F.col(c).try_cast(t).cast("string") == F.col(c), F.col(c).isNull())), F.lit(False))
+    fits = lambda c, t: F.when(F.col(c).rlike(SHAPES[t]), F.coalesce(F.col(c).try_cast(t).cast("string") == F.col(c), F.lit(False)))
+    keeps = lambda c, t: F.coalesce(F.bool_and(F.coalesce(fits(c, t), F.col(c).isNull())), F.lit(False))
     tests = [(c, t) for c in columns for t in CANDIDATES]
     if not tests:
         return df

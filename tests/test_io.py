@@ -2,8 +2,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewprep.operators.types import infer_types
 from reviewprep.sources.lookups import read_category_json, read_marketplace_json
 from reviewprep.sources.shards import load_splits, read_csv_shards, shard_headers
 from reviewprep.sources.sinks import read_splits_csv, write_splits_csv
@@ -140,3 +142,17 @@ def test_headers_with_odd_names_are_read_in_one_job(spark, tmp_dir):
         ("y", 'q"r'): ["%41.csv"],
     }
     assert all(spark.read.text(p).count() >= 2 for paths in found.values() for p in paths)
+
+
+def test_types_give_back_every_form_of_a_value(spark):
+    values = {
+        "double": ["1.0E10", "-2.5E-5", "NaN", "-Infinity"],
+        "bigint": ["-9223372036854775808", "5", None, None],
+        "date": ["+12000-01-01", "2020-02-29", None, None],
+        "boolean": ["true", "false", None, None],
+        "string": ["12\n", "+5", "1e5", "9223372036854775808"],
+    }
+    rows = list(zip(*values.values()))
+    typed = infer_types(spark.createDataFrame(rows, ", ".join(f"`{t}` string" for t in values)), list(values))
+    assert all(t == name for name, t in typed.dtypes)
+    assert [tuple(r) for r in typed.select([F.col(c).cast("string") for c in values]).collect()] == rows
