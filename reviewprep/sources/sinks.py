@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewprep.sources.shards import TIMESTAMP_FORMAT, csv_options
 from reviewprep.storage import file_system, remove
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 32) -> Iterator[None]:
+    """Partitioned writes keep up to ``open_files`` files open in a task.
+
+    Otherwise each task sorts its whole rows by folder first, which spills large ones to disk. Rows of
+    further folders are still sorted.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, str(open_files))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
 
 def write_splits_csv(df: DataFrame, path: str, split_col: str = "split") -> None:
     """Write ``df`` as header CSV under ``path/<split_col>=<name>/``, replacing earlier output.
@@ -16,7 +36,7 @@ def write_splits_csv(df: DataFrame, path: str, split_col: str = "split") -> None
     unchanged with :func:`read_splits_csv`. Rows are spread over the write tasks as they are;
     the folder layout comes from the split column alone.
     """
-    (
+    writer = (
         df.write.mode("overwrite")
         .partitionBy(split_col)
         .option("header", "true")
@@ -25,8 +45,9 @@ def write_splits_csv(df: DataFrame, path: str, split_col: str = "split") -> None
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", TIMESTAMP_FORMAT)
-        .csv(path)
     )
+    with unsorted_writes(df.sparkSession):
+        writer.csv(path)
 
 
 def read_splits_csv(

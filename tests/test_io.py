@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from reviewprep.operators.types import infer_types
 from reviewprep.sources.lookups import read_category_json, read_marketplace_json
 from reviewprep.sources.shards import load_splits, read_csv_shards, shard_headers
-from reviewprep.sources.sinks import read_splits_csv, write_splits_csv
+from reviewprep.sources.sinks import read_splits_csv, unsorted_writes, write_splits_csv
 
 SCHEMA = T.StructType([T.StructField("_c0", T.LongType()), T.StructField("body", T.StringType())])
 
@@ -156,3 +156,12 @@ def test_types_give_back_every_form_of_a_value(spark):
     typed = infer_types(spark.createDataFrame(rows, ", ".join(f"`{t}` string" for t in values)), list(values))
     assert all(t == name for name, t in typed.dtypes)
     assert [tuple(r) for r in typed.select([F.col(c).cast("string") for c in values]).collect()] == rows
+
+
+def test_writes_with_more_folders_than_open_files_keep_all_rows(spark, tmp_dir):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    with unsorted_writes(spark, open_files=3):
+        spark.range(100).selectExpr("id % 10 AS folder", "id").coalesce(1).write.partitionBy("folder").parquet(f"{tmp_dir}/out")
+    back = spark.read.parquet(f"{tmp_dir}/out").collect()
+    assert sorted(r.id for r in back) == list(range(100)) and all(r.folder == r.id % 10 for r in back)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
