@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewprep.storage import input_key
@@ -41,17 +42,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` split round-robin over at least ``min_partitions`` partitions (default: the
-    session's parallelism) when its scan yields fewer.
+    """``df`` dealt over at least ``min_partitions`` partitions (default: the session's parallelism)
+    when its scan yields fewer.
 
     Text cleaning is CPU-bound, so a scan of a few large files or row groups would otherwise run
     on a few cores. Inputs of many files already have enough partitions and pass unchanged,
-    without a shuffle.
+    without a shuffle. Rows are dealt by their number: a plain round-robin would sort them first, which
+    spills large shards to disk.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.withColumn("__row", F.monotonically_increasing_id()).repartition(target, "__row").drop("__row")
 
 
 def input_signature(spark: SparkSession, *paths: str) -> str:

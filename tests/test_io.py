@@ -9,6 +9,7 @@ from reviewprep.operators.types import infer_types
 from reviewprep.sources.lookups import read_category_json, read_marketplace_json
 from reviewprep.sources.shards import load_splits, read_csv_shards, shard_headers
 from reviewprep.sources.sinks import read_splits_csv, unsorted_writes, write_splits_csv
+from reviewprep.sources.tables import spread
 
 SCHEMA = T.StructType([T.StructField("_c0", T.LongType()), T.StructField("body", T.StringType())])
 
@@ -165,3 +166,9 @@ def test_writes_with_more_folders_than_open_files_keep_all_rows(spark, tmp_dir):
     back = spark.read.parquet(f"{tmp_dir}/out").collect()
     assert sorted(r.id for r in back) == list(range(100)) and all(r.folder == r.id % 10 for r in back)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_shard_rows_are_dealt_without_sorting(spark):
+    rows = spread(spark.range(100).coalesce(1), 4)
+    assert "RoundRobin" not in rows._jdf.queryExecution().toString()
+    assert rows.rdd.getNumPartitions() == 4 and sorted(r.id for r in rows.collect()) == list(range(100))
