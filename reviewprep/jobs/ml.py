@@ -53,9 +53,16 @@ def train_helpfulness(spark: SparkSession, data_dir: str, labelled: DataFrame |
 
 
 def _report(spark: SparkSession, model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The per-split quality report as a small table (the metrics are a few values per split)."""
-    report = helpfulness.evaluate(helpfulness.score(model, rows))
-    return spark.createDataFrame(report.collect(), report.schema)
+    """The per-split quality report as a small table (the metrics are a few values per split).
+
+    Its metrics take several passes, so the scores are kept meanwhile and each text is read once.
+    """
+    scored = helpfulness.score(model, rows).select("split", helpfulness.LABEL, "prediction", "rawPrediction").persist()
+    try:
+        report = helpfulness.evaluate(scored)
+        return spark.createDataFrame(report.collect(), report.schema)
+    finally:
+        scored.unpersist()
 
 
 def helpfulness_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
