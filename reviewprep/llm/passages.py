@@ -24,6 +24,10 @@ WINDOW = 4
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents meet by two seeds that start at least so many words apart, since many share short phrases.
 LEAST_SPREAD = 12
+#: Seeds so far apart lie in few short lines. Those that many documents have must be, or all these would meet.
+WIDE_SPREAD = 32
+#: Before all others, every so many seeds bring documents together.
+FIRST_SEEDS = 8
 #: Cost of a word, in either text, that a chain passes over from one seed to the next.
 GAP_COST = 0.05
 #: Of common windows in a row, every so many is a link of the chain.
@@ -91,8 +95,12 @@ def alignment(a: np.ndarray, b: np.ndarray, open_end: bool = False) -> np.ndarra
     Costs are kept as differences between neighbours, a bit for each word of ``a``, so that one step of
     whole-number arithmetic handles a word of ``b`` (Myers' bit-vector algorithm).
     """
-    if len(a) == len(b) and (a == b).all():
-        return np.ones((len(a), 3), int)
+    if len(a) == len(b):
+        equal = a == b
+        if np.count_nonzero(equal) >= len(a) - (not open_end):  # with one changed word no other alignment is as good
+            steps = np.ones((len(a), 3), int)
+            steps[:, 2] = equal
+            return steps
     own, other = a.tolist(), b.tolist()
     places: dict[int, int] = {}
     for i, word in enumerate(own):
@@ -276,15 +284,28 @@ def common_passages(first: Text, second: Text, least_words: int, least_equal: fl
     return kept
 
 
+def _seeds_left(members: DataFrame) -> DataFrame:
+    """The seeds in which an open place has an earlier document left to meet."""
+    left = members.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"))
+    return stored(left.where("last > first").select("seed"), "seeds-left")
+
+
 def _unfinished(members: DataFrame) -> DataFrame:
     """The members of seeds in which an open place has an earlier document left to meet."""
-    left = members.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"))
-    left = stored(left.where("last > first").select("seed"), "seeds-left")
+    left = _seeds_left(members)
     out = stored(members.join(left, "seed"), "open-seeds")
     discard(members, left)
     return out
 
 
+def _settled(members: DataFrame, passages: DataFrame) -> DataFrame:
+    """``members`` with those places closed that lie in a passage of their document."""
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    inside = F.exists("spans", lambda s: (s.start <= F.col("at")) & (F.col("at") < s.end))
+    settled = members.join(spans, "doc_id", "left").withColumn("open", F.col("open") & ~F.coalesce(inside, F.lit(False))).drop("spans")
+    return stored(settled, "settled-seeds")
+
+
 def whole_copies(docs: DataFrame) -> DataFrame:
     """Documents whose whole text an earlier one has: doc_id, ``hash`` of the text, source_id (the first to have it)."""
     hashes = docs.select("doc_id", F.sha2("text", 256).alias("hash"))
@@ -304,11 +325,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     A copy of a whole text gets one passage, from the first document that has the text, and is then left out:
     whatever else it shares, that document shares too.
 
-    Each seed that documents share is paired with three of those after it: the next and those with the
-    least and the largest hash. Changed words are in few other documents, so copies mostly agree in
+    Each seed that documents share is paired with up to four of those after it: the next, those with the
+    least and the largest hash, and the next that is `WIDE_SPREAD` words away. Changed words are in few other documents, so copies mostly agree in
     these pairs. In each round the documents that have a pair meet the first of them, later several of
-    them. Pairs inside a passage that was found are settled; the others go on until they have met all
-    documents before them. A passage is thus found though others have parts of it.
+    them. Pairs inside a passage that was found are settled. After two rounds only wide pairs go on, until they have
+    met all documents before them: a passage without changes always has one, a short common line does not.
+    A changed passage may be missed if many documents have its close pairs and its wide ones are all changed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     copies = stored(whole_copies(docs), "whole-copies")
@@ -342,40 +364,53 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
                 columns = zip(*rows) if rows else [[]] * 7
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "equal" else pa.int64()) for n, c in zip(names, columns)], names)
 
-    # All seeds take more room than the texts, so they are found twice rather than stored.
-    found = docs.mapInArrow(find, "seed long, doc_id long, at int")
-    shared = found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = stored(shared.select("seed"), "shared-seeds")
-    members = stored(found.join(shared, "seed"), "shared-places")
-    discard(shared)
-    onward = Window.partitionBy("doc_id").orderBy("at").rangeBetween(LEAST_SPREAD, least_words)
-    partners = F.array(*[f("seed").over(onward) for f in (F.first, F.min, F.max)])
-    pairs = members.withColumn("partners", partners)
-    pairs = pairs.select("seed", "doc_id", "at", F.explode(F.array_distinct("partners")).alias("partner")).where("partner is not null")
-    pairs = stored(pairs.select(F.xxhash64("seed", "partner").alias("seed"), "doc_id", "at", F.lit(True).alias("open")), "seed-pairs")
-    discard(members)
-    members = _unfinished(pairs)
     source = docs.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
-    passages, compared = whole, None
+
+    def meet(members: DataFrame, hubs: DataFrame, compared: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Passages of the members with the hubs of their seeds, and all pairs of documents compared so far."""
+        pairs = members.join(hubs, "seed").where("(doc_id > hub and open) or (doc_id < hub and hub_open)")
+        pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("source_id")).distinct()
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["doc_id", "source_id"], "left_anti"), "passage-pairs")
+        met = source.join(pairs.select("source_id").distinct(), "source_id", "left_semi")
+        new = pairs.join(docs, "doc_id").join(met, "source_id").select("doc_id", "source_id", "text", "source_text")
+        new = new.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal double")
+        return stored(new, "found-passages"), pairs if compared is None else compared.union(pairs)
+
+    by_seed = Window.partitionBy("seed")
+    places = docs.mapInArrow(find, "seed long, doc_id long, at int").withColumn("first", F.min("doc_id").over(by_seed))
+    places = places.withColumn("last", F.max("doc_id").over(by_seed)).where("first < last").select("seed", "doc_id", "at", F.lit(True).alias("open"))
+    places = stored(places, "shared-places")
+    by_place = Window.partitionBy("doc_id").orderBy("at")
+    onward, further = by_place.rangeBetween(LEAST_SPREAD, least_words), by_place.rangeBetween(WIDE_SPREAD, least_words)
+    place = F.struct("seed", F.col("at").alias("next"))
+
+    # Long copies agree in most pairs. A few pairs find them, and the many others are then not needed.
+    few = places.withColumn("partner", F.first("seed").over(onward)).where(F.col("partner").isNotNull() & (F.pmod("seed", F.lit(FIRST_SEEDS)) == 0))
+    few = stored(few.select(F.xxhash64("seed", "partner").alias("seed"), "doc_id", "open"), "first-pairs")
+    hubs = few.groupBy("seed").agg(F.min("doc_id").alias("hub"), F.lit(True).alias("hub_open"))
+    new, compared = meet(few, hubs, None)
+    passages = whole.union(new)
+    settled = _settled(places, new)
+    discard(few, places)
+    left = _seeds_left(settled)
+    pairs = settled.withColumn("partners", F.array(*[f(place).over(onward) for f in (F.first, F.min, F.max)], F.first(place).over(further)))
+    pairs = pairs.join(left, "seed").select("seed", "doc_id", "at", "open", F.explode(F.array_distinct("partners")).alias("partner"))
+    wide = (F.col("partner.next") - F.col("at") >= WIDE_SPREAD).alias("wide")
+    pairs = pairs.where("partner is not null").select(F.xxhash64("seed", "partner.seed").alias("seed"), "doc_id", "at", wide, "open")
+    pairs = stored(pairs, "seed-pairs")
+    discard(settled, left)
+    members = _unfinished(pairs)
     hubs_each = 1
     while not members.isEmpty():
         part = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each))
         hubs = members.groupBy("seed", part.alias("part")).agg(F.min("doc_id").alias("hub"), F.min_by("open", F.struct("doc_id", ~F.col("open"))).alias("hub_open"))
         hubs = stored(hubs.drop("part"), "seed-hubs")
-        pairs = members.join(hubs, "seed").where("(doc_id > hub and open) or (doc_id < hub and hub_open)")
-        pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("source_id")).distinct()
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["doc_id", "source_id"], "left_anti"), "passage-pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        new = pairs.join(docs, "doc_id").join(source, "source_id").select("doc_id", "source_id", "text", "source_text")
-        new = stored(new.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal double"), "found-passages")
+        new, compared = meet(members, hubs, compared)
         passages = passages.union(new)
-        # A hub has met all that have its seed.
-        before, members = members, members.join(hubs.select("seed", F.col("hub").alias("doc_id")), ["seed", "doc_id"], "left_anti")
-        spans = new.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        inside = F.exists("spans", lambda s: (s.start <= F.col("at")) & (F.col("at") < s.end))
-        settled = members.join(spans, "doc_id", "left").withColumn("open", F.col("open") & ~F.coalesce(inside, F.lit(False))).drop("spans")
-        settled = stored(settled, "settled-seeds")
-        discard(before, hubs)
+        # A hub has met all that have its seed. Short lines have had their chance after two rounds.
+        rest = members if hubs_each == 1 else members.where("wide")
+        settled = _settled(rest.join(hubs.select("seed", F.col("hub").alias("doc_id")), ["seed", "doc_id"], "left_anti"), new)
+        discard(members, hubs)
         members = _unfinished(settled)
         hubs_each *= 4
     discard(docs)

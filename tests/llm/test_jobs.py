@@ -172,3 +172,20 @@ def test_whole_copies_come_from_the_first_document_with_the_text(spark):
     rows = [(5, text), (3, text), (9, text), (9, text), (None, text), (4, short), (6, short), (7, f"own {shared}"), (8, None), (2, None), (3, "other")]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).distinct().collect()
     assert sorted(tuple(r) for r in found) == [(5, 0, 70, 3, 0, 70, 1.0), (7, 1, 61, 3, 0, 60, 1.0), (9, 0, 70, 3, 0, 70, 1.0)]
+
+
+def test_a_short_line_of_many_documents_does_not_bring_them_all_together(spark, monkeypatch):
+    # Made-up words: 80 documents with nothing in common but a line of 20 words.
+    line = " ".join(f"line{i}" for i in range(20))
+    rows = [(d, " ".join(f"w{d}x{i}" for i in range(60)) + f"\n{line}\n" + " ".join(f"w{d}y{i}" for i in range(60))) for d in range(80)]
+    compared, stored = [], passages.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "passage-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages, "stored", counted)
+    assert passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).isEmpty()
+    assert 0 < sum(compared) < 8 * len(rows)
