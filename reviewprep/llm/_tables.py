@@ -18,9 +18,9 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` holding about ``max_bytes`` of text, at least a row each."""
-    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+def slices(batch: pa.RecordBatch, *columns: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` holding about ``max_bytes`` of text in ``columns``, at least a row each."""
+    sizes = sum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64) for column in columns)
     part = np.cumsum(sizes, dtype=np.int64) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):

@@ -159,7 +159,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: dict[int, float], leas
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text_b"):
+            for part in slices(batch, "text_a", "text_b"):
                 yield part.select(["a", "b"]).filter(pa.array(similarity(part["text_a"], part["text_b"], weights) >= least))
 
     of = lambda end: texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reviewprep.llm import passages, token_files
+from reviewprep.llm._tables import slices
 from reviewprep.llm.packing import first_fit_decreasing
 from reviewprep.llm.tokens import default_tokenizer, encoder
 from reviewprep.llm.words import windows, word_hashes
@@ -109,3 +110,7 @@ def test_chains_rise_in_both_texts_and_use_each_seed_once():
     assert [(0, 50), (9, 59), (18, 68)] in found and [(27, 5), (36, 14)] in found
 
 
+def test_slices_are_small_though_only_one_of_their_columns_is_long():
+    batch = pa.RecordBatch.from_pydict({"text": ["a"] * 10, "source_text": ["b" * 99] * 10})
+    parts = list(slices(batch, "text", "source_text", max_bytes=200))
+    assert sum(p.num_rows for p in parts) == 10 and max(p.num_rows for p in parts) <= 2
