@@ -1,9 +1,10 @@
 """Passages that documents share, also with small changes, by collinear chaining.
 
-Seeds are windows of four words; of every four neighbouring windows the one with the least hash is
-used, so any seven equal words hold a common seed. Documents that share two seeds close together meet,
-and their texts are compared: the windows that both have are chained in the order of both texts, at a cost for gaps,
-and the words between and around them are aligned one by one.
+Documents meet by what they have in common, first by long runs of equal words, of which a short common line
+has none. For what is left, seeds are windows of four words; of every four neighbouring windows the one with
+the least hash is used, so any seven equal words hold a common seed. Documents that share two seeds close
+together meet too. Their texts are compared: the windows that both have are chained in the order of both
+texts, at a cost for gaps, and the words between and around them are aligned one by one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewprep.llm._tables import slices
@@ -24,24 +25,25 @@ WINDOW = 4
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents meet by two seeds that start at least so many words apart, since many share short phrases.
 LEAST_SPREAD = 12
-#: Seeds so far apart lie in few short lines. Those that many documents have must be, or all these would meet.
+#: Seeds so far apart lie in few short lines.
 WIDE_SPREAD = 32
-#: Before all others, every so many seeds bring documents together.
-FIRST_SEEDS = 8
 #: Cost of a word, in either text, that a chain passes over from one seed to the next.
 GAP_COST = 0.05
 #: Of common windows in a row, every so many is a link of the chain.
 LINK_WORDS = 16
 
 
-def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of each seed, the number of its text, and the word it starts at."""
-    hashes, at, bounds = windows(*word_hashes(texts), SEED_WORDS)
-    if len(hashes) < WINDOW:
+def seeds(texts: pa.Array, size: int = SEED_WORDS, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each seed of ``size`` words, the number of its text, and the word it starts at.
+
+    Texts that have ``size + window - 1`` words in a row in common have a common seed there.
+    """
+    hashes, at, bounds = windows(*word_hashes(texts), size)
+    if len(hashes) < window:
         return hashes[:0], at[:0], at[:0]
-    least = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW).argmin(axis=1) + np.arange(len(hashes) - WINDOW + 1)
+    least = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1) + np.arange(len(hashes) - window + 1)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    inside = text[: len(least)] == text[WINDOW - 1 :]
+    inside = text[: len(least)] == text[window - 1 :]
     chosen = np.unique(least[inside])
     first_word = at[np.minimum(bounds[:-1], len(at) - 1)]
     return hashes[chosen], text[chosen], at[chosen] - first_word[text[chosen]]
@@ -284,26 +286,27 @@ def common_passages(first: Text, second: Text, least_words: int, least_equal: fl
     return kept
 
 
-def _seeds_left(members: DataFrame) -> DataFrame:
-    """The seeds in which an open place has an earlier document left to meet."""
-    left = members.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"))
-    return stored(left.where("last > first").select("seed"), "seeds-left")
+def _with_spans(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """``docs`` with the places of their passages in ``spans``, null if there are none."""
+    return docs.join(passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "doc_id", "left")
 
 
-def _unfinished(members: DataFrame) -> DataFrame:
-    """The members of seeds in which an open place has an earlier document left to meet."""
-    left = _seeds_left(members)
-    out = stored(members.join(left, "seed"), "open-seeds")
-    discard(members, left)
-    return out
+def _inside(spans: list[dict[str, int]] | None, starts: np.ndarray, size: int) -> np.ndarray:
+    """Which of the windows of ``size`` words at ``starts`` lie in one of the spans."""
+    inside = np.zeros(len(starts), bool)
+    for span in spans or []:
+        inside |= (span["start"] <= starts) & (starts + size <= span["end"])
+    return inside
 
 
-def _settled(members: DataFrame, passages: DataFrame) -> DataFrame:
-    """``members`` with those places closed that lie in a passage of their document."""
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    inside = F.exists("spans", lambda s: (s.start <= F.col("at")) & (F.col("at") < s.end))
-    settled = members.join(spans, "doc_id", "left").withColumn("open", F.col("open") & ~F.coalesce(inside, F.lit(False))).drop("spans")
-    return stored(settled, "settled-seeds")
+def _shared(places: DataFrame, name: str, **more: Column) -> DataFrame:
+    """The places whose seed is open in a document after the first that has it, with that ``first`` document.
+
+    ``more`` are further columns over the places of each seed.
+    """
+    by_seed = Window.partitionBy("seed")
+    places = places.withColumns({"first": F.min("doc_id").over(by_seed), "last": F.max(F.when(F.col("open"), F.col("doc_id"))).over(by_seed)} | more)
+    return stored(places.where("first < last").drop("last"), name)
 
 
 def whole_copies(docs: DataFrame) -> DataFrame:
@@ -325,12 +328,15 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     A copy of a whole text gets one passage, from the first document that has the text, and is then left out:
     whatever else it shares, that document shares too.
 
-    Each seed that documents share is paired with up to four of those after it: the next, those with the
-    least and the largest hash, and the next that is `WIDE_SPREAD` words away. Changed words are in few other documents, so copies mostly agree in
-    these pairs. In each round the documents that have a pair meet the first of them, later several of
-    them. Pairs inside a passage that was found are settled. After two rounds only wide pairs go on, until they have
-    met all documents before them: a passage without changes always has one, a short common line does not.
-    A changed passage may be missed if many documents have its close pairs and its wide ones are all changed.
+    Every window of ``least_words`` words that an earlier document has word for word is in a passage. It holds a
+    seed of two thirds of its words, by which documents meet the first that has it. Where that one lacks the words
+    around the seed, the hashes of whole windows name the first document that has them.
+
+    Passages with a change every few words are found by pairs of short seeds: each seed that documents share is
+    paired with up to four of those after it, the next, those with the least and the largest hash, and the next
+    that is `WIDE_SPREAD` words away. Changed words are in few other documents, so copies mostly agree in these
+    pairs. Documents meet the first that has a pair and, where that finds nothing, the last one before them. Such
+    a passage may be missed if other documents have all of its pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     copies = stored(whole_copies(docs), "whole-copies")
@@ -341,17 +347,40 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
     whole = stored(whole.where(F.col("end") >= least_words), "copied-texts")
     docs = stored(docs.join(copies, same, "left_anti"), "different-texts")
     discard(copies)
+    run = least_words * 2 // 3
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found, text, at = seeds(part["text"])
+                found, text, at = seeds(part["text"], run, least_words - run + 1)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(at, pa.int32())], ["seed", "doc_id", "at"])
 
+    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, bounds = word_hashes(part["text"])
+                for n, (doc, places, spans) in enumerate(zip(part["doc_id"].to_pylist(), part["places"].to_pylist(), part["spans"].to_pylist())):
+                    text = Text(words[bounds[n] : bounds[n + 1]])
+                    starts = np.unique(np.add.outer(places, np.arange(run - least_words, 1)))
+                    starts = starts[(starts >= 0) & (starts + least_words <= len(text.words))]
+                    found = span_hashes(text.words, starts, starts + least_words).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(starts), doc)), pa.array(~_inside(spans, starts, least_words))], ["seed", "doc_id", "open"])
+
+    def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found, text, at = seeds(part["text"])
+                still_open, bounds = np.ones(len(found), bool), np.searchsorted(text, np.arange(part.num_rows + 1))
+                for n, spans in enumerate(part["spans"].to_pylist()):
+                    if spans:
+                        still_open[bounds[n] : bounds[n + 1]] = ~_inside(spans, at[bounds[n] : bounds[n + 1]], 1)
+                columns = [pa.array(found.view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(at, pa.int32()), pa.array(still_open)]
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc_id", "at", "open"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "equal"]
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", "source_text"):
                 # Many documents meet the same source, which may be long: its words are hashed once.
                 different = part["source_text"].dictionary_encode()
                 source, ids = different.indices.to_numpy(), part["source_id"].to_pylist()
@@ -365,56 +394,49 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_equal: float
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "equal" else pa.int64()) for n, c in zip(names, columns)], names)
 
     source = docs.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
-
-    def meet(members: DataFrame, hubs: DataFrame, compared: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """Passages of the members with the hubs of their seeds, and all pairs of documents compared so far."""
-        pairs = members.join(hubs, "seed").where("(doc_id > hub and open) or (doc_id < hub and hub_open)")
-        pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("source_id")).distinct()
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["doc_id", "source_id"], "left_anti"), "passage-pairs")
-        met = source.join(pairs.select("source_id").distinct(), "source_id", "left_semi")
-        new = pairs.join(docs, "doc_id").join(met, "source_id").select("doc_id", "source_id", "text", "source_text")
+    compared: list[DataFrame] = []
+
+    def meet(pairs: DataFrame) -> DataFrame:
+        """Passages of the pairs of documents that have not been compared before."""
+        pairs = pairs.distinct()
+        for earlier in compared:
+            pairs = pairs.join(earlier, ["doc_id", "source_id"], "left_anti")
+        compared.append(stored(pairs, "passage-pairs"))
+        met = source.join(compared[-1].select("source_id").distinct(), "source_id", "left_semi")
+        new = compared[-1].join(docs, "doc_id").join(met, "source_id").select("doc_id", "source_id", "text", "source_text")
         new = new.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal double")
-        return stored(new, "found-passages"), pairs if compared is None else compared.union(pairs)
-
-    by_seed = Window.partitionBy("seed")
-    places = docs.mapInArrow(find, "seed long, doc_id long, at int").withColumn("first", F.min("doc_id").over(by_seed))
-    places = places.withColumn("last", F.max("doc_id").over(by_seed)).where("first < last").select("seed", "doc_id", "at", F.lit(True).alias("open"))
-    places = stored(places, "shared-places")
+        return stored(new, "found-passages")
+
+    def with_first(members: DataFrame) -> DataFrame:
+        return members.where("open and doc_id > first").select("doc_id", F.col("first").alias("source_id"))
+
+    # Long runs of equal words: few seeds find them, and short common lines have none.
+    runs = _shared(docs.mapInArrow(find_runs, "seed long, doc_id long, at int").withColumn("open", F.lit(True)), "shared-runs")
+    found = meet(with_first(runs))
+    # The first document with a run may lack the words around it. Then whole windows name the first that has them.
+    around = F.exists("spans", lambda s: (s.start <= F.greatest(F.col("at") + run - least_words, F.lit(0))) & (F.col("at") + least_words <= s.end))
+    left = _with_spans(runs.where("doc_id > first"), found).where(~F.coalesce(around, F.lit(False))).select("seed").distinct()
+    places = runs.join(left, "seed", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    whole_windows = _shared(_with_spans(docs.join(places, "doc_id"), found).mapInArrow(find_windows, "seed long, doc_id long, open boolean"), "shared-windows")
+    discard(runs)
+    found = found.union(meet(with_first(whole_windows)))
+    discard(whole_windows)
+
+    # What is left are passages with a change every few words.
+    places = _shared(_with_spans(docs, found).mapInArrow(find_seeds, "seed long, doc_id long, at int, open boolean"), "shared-places")
     by_place = Window.partitionBy("doc_id").orderBy("at")
     onward, further = by_place.rangeBetween(LEAST_SPREAD, least_words), by_place.rangeBetween(WIDE_SPREAD, least_words)
-    place = F.struct("seed", F.col("at").alias("next"))
-
-    # Long copies agree in most pairs. A few pairs find them, and the many others are then not needed.
-    few = places.withColumn("partner", F.first("seed").over(onward)).where(F.col("partner").isNotNull() & (F.pmod("seed", F.lit(FIRST_SEEDS)) == 0))
-    few = stored(few.select(F.xxhash64("seed", "partner").alias("seed"), "doc_id", "open"), "first-pairs")
-    hubs = few.groupBy("seed").agg(F.min("doc_id").alias("hub"), F.lit(True).alias("hub_open"))
-    new, compared = meet(few, hubs, None)
-    passages = whole.union(new)
-    settled = _settled(places, new)
-    discard(few, places)
-    left = _seeds_left(settled)
-    pairs = settled.withColumn("partners", F.array(*[f(place).over(onward) for f in (F.first, F.min, F.max)], F.first(place).over(further)))
-    pairs = pairs.join(left, "seed").select("seed", "doc_id", "at", "open", F.explode(F.array_distinct("partners")).alias("partner"))
-    wide = (F.col("partner.next") - F.col("at") >= WIDE_SPREAD).alias("wide")
-    pairs = pairs.where("partner is not null").select(F.xxhash64("seed", "partner.seed").alias("seed"), "doc_id", "at", wide, "open")
-    pairs = stored(pairs, "seed-pairs")
-    discard(settled, left)
-    members = _unfinished(pairs)
-    hubs_each = 1
-    while not members.isEmpty():
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each))
-        hubs = members.groupBy("seed", part.alias("part")).agg(F.min("doc_id").alias("hub"), F.min_by("open", F.struct("doc_id", ~F.col("open"))).alias("hub_open"))
-        hubs = stored(hubs.drop("part"), "seed-hubs")
-        new, compared = meet(members, hubs, compared)
-        passages = passages.union(new)
-        # A hub has met all that have its seed. Short lines have had their chance after two rounds.
-        rest = members if hubs_each == 1 else members.where("wide")
-        settled = _settled(rest.join(hubs.select("seed", F.col("hub").alias("doc_id")), ["seed", "doc_id"], "left_anti"), new)
-        discard(members, hubs)
-        members = _unfinished(settled)
-        hubs_each *= 4
-    discard(docs)
-    return passages
+    pairs = places.withColumn("partners", F.array(*[f("seed").over(onward) for f in (F.first, F.min, F.max)], F.first("seed").over(further)))
+    pairs = pairs.select("seed", "doc_id", "at", "open", F.explode(F.array_distinct("partners")).alias("partner")).where("partner is not null")
+    before = F.max("doc_id").over(Window.partitionBy("seed").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1))
+    pairs = _shared(pairs.select(F.xxhash64("seed", "partner").alias("seed"), "doc_id", "at", "open"), "seed-pairs", before=before)
+    discard(places)
+    new = meet(with_first(pairs))
+    inside = F.exists("spans", lambda s: (s.start <= F.col("at")) & (F.col("at") < s.end))
+    again = _with_spans(pairs.where("open and before > first"), new).where(~F.coalesce(inside, F.lit(False)))
+    found = found.union(new).union(meet(again.select("doc_id", F.col("before").alias("source_id"))))
+    discard(pairs, docs, *compared)
+    return whole.union(found)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -189,3 +189,23 @@ def test_a_short_line_of_many_documents_does_not_bring_them_all_together(spark,
     monkeypatch.setattr(passages, "stored", counted)
     assert passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).isEmpty()
     assert 0 < sum(compared) < 8 * len(rows)
+
+
+def test_a_passage_is_found_though_many_earlier_documents_have_its_long_parts(spark, monkeypatch):
+    # Made-up words: 30 documents have one half of a passage and the start of the other, 30 more the reverse.
+    shared = [f"shared{i}" for i in range(50)]
+    own = lambda d, side: [f"w{d}{side}{i}" for i in range(60)]
+    parts = [shared[:45] if d % 2 else shared[5:] for d in range(60)] + [shared, shared]
+    rows = [(d, " ".join(own(d, "x") + part + own(d, "y"))) for d, part in enumerate(parts)]
+    compared, stored = [], passages.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "passage-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages, "stored", counted)
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).distinct().collect()
+    assert [tuple(r) for r in found] == [(61, 60, 110, 60, 60, 110, 1.0)]
+    assert sum(compared) < 8 * len(rows)
